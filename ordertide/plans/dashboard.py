@@ -115,3 +115,102 @@ def sales_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_star_schema(_lines(spark, tables_dir), fresh_dir(spark, "star")).fact
 
 
+
+
+# Reference SQL (DuckDB or Spark) over the tables registered as views under their
+# names; tests compare the jobs above with these statements.
+_METRICS_CTE = """
+WITH m AS (
+  SELECT event_date, region, product_category,
+         COUNT(DISTINCT order_id) AS order_count,
+         SUM(amount) AS total_revenue,
+         CAST(SUM(amount) AS DOUBLE) / COUNT(*) AS avg_order_value
+  FROM order_lines
+  WHERE order_id IS NOT NULL AND event_date IS NOT NULL AND amount IS NOT NULL
+  GROUP BY event_date, region, product_category
+)"""
+
+DAILY_SALES_METRICS_SQL = _METRICS_CTE + " SELECT * FROM m"
+
+KPI_SUMMARY_SQL = _METRICS_CTE + """
+SELECT CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(SUM(order_count) AS BIGINT) AS total_orders,
+       CASE WHEN SUM(order_count) = 0 THEN NULL
+            ELSE CAST(SUM(total_revenue) AS DOUBLE) / SUM(order_count) END AS avg_order_value
+FROM m"""
+
+DAILY_TREND_SQL = _METRICS_CTE + """
+SELECT event_date, CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS daily_revenue,
+       CAST(SUM(order_count) AS BIGINT) AS daily_orders
+FROM m GROUP BY event_date ORDER BY event_date"""
+
+REVENUE_BY_REGION_SQL = _METRICS_CTE + """
+SELECT region, CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS total_revenue FROM m GROUP BY region"""
+
+MONTHLY_REVENUE_TREND_SQL = _METRICS_CTE + """
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS month_start,
+       CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS month_revenue,
+       CAST(SUM(order_count) AS BIGINT) AS month_orders
+FROM m GROUP BY 1 ORDER BY 1"""
+
+SLICED_KPIS_SQL = _METRICS_CTE + """
+SELECT CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(SUM(order_count) AS BIGINT) AS total_orders,
+       CASE WHEN SUM(order_count) = 0 THEN NULL
+            ELSE CAST(SUM(total_revenue) AS DOUBLE) / SUM(order_count) END AS avg_order_value
+FROM m
+WHERE region IN ('us-west', 'us-east') AND product_category IN ('Electronics', 'Home & Kitchen')"""
+
+REVENUE_BY_PRODUCT_SQL = """
+WITH v AS (
+  SELECT l.order_id, l.product_sku, l.amount, c.category
+  FROM order_lines l LEFT JOIN product_catalog c ON l.product_sku = c.product_sku
+  WHERE l.order_id IS NOT NULL AND l.event_date IS NOT NULL AND l.amount IS NOT NULL
+)
+SELECT 'sku' AS level, product_sku AS product_key, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_revenue,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count
+FROM v GROUP BY product_sku
+UNION ALL
+SELECT 'category', category, CAST(SUM(amount) AS DECIMAL(28,2)), CAST(COUNT(DISTINCT order_id) AS BIGINT)
+FROM v GROUP BY category"""
+
+DRILL_DOWN_METRICS_SQL = """
+WITH v AS (
+  SELECT * FROM order_lines
+  WHERE order_id IS NOT NULL AND event_date IS NOT NULL AND amount IS NOT NULL
+)
+SELECT 0 AS grouping_level, CAST(NULL AS VARCHAR) AS region, CAST(NULL AS VARCHAR) AS product_category,
+       CAST(NULL AS DATE) AS event_date, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS total_revenue, CAST(SUM(amount) AS DOUBLE) / COUNT(*) AS avg_line_amount
+FROM v
+UNION ALL
+SELECT 1, region, NULL, NULL, COUNT(DISTINCT order_id), SUM(amount), CAST(SUM(amount) AS DOUBLE) / COUNT(*)
+FROM v GROUP BY region
+UNION ALL
+SELECT 2, region, product_category, NULL, COUNT(DISTINCT order_id), SUM(amount),
+       CAST(SUM(amount) AS DOUBLE) / COUNT(*)
+FROM v GROUP BY region, product_category
+UNION ALL
+SELECT 3, region, product_category, event_date, COUNT(DISTINCT order_id), SUM(amount),
+       CAST(SUM(amount) AS DOUBLE) / COUNT(*)
+FROM v GROUP BY region, product_category, event_date"""
+
+DATE_DIMENSION_SQL = """
+WITH b AS (SELECT MIN(event_date) AS lo, MAX(event_date) AS hi FROM order_lines),
+d AS (SELECT CAST(g.d AS DATE) AS date_key
+      FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
+      WHERE b.lo IS NOT NULL)
+SELECT date_key, CAST(year(date_key) AS INTEGER) AS year, CAST(month(date_key) AS INTEGER) AS month,
+       CAST(day(date_key) AS INTEGER) AS day, CAST(date_trunc('month', date_key) AS DATE) AS month_start,
+       CAST(isodow(date_key) AS INTEGER) AS day_of_week, isodow(date_key) >= 6 AS is_weekend
+FROM d"""
+
+ENRICH_SALES_SQL = """
+SELECT l.order_id, l.line_no, l.event_date, l.region, l.product_sku, l.product_category, l.quantity, l.amount,
+       c.category, c.subcategory, r.region_name, r.country
+FROM order_lines l
+LEFT JOIN product_catalog c ON l.product_sku = c.product_sku
+LEFT JOIN region_map r ON lower(trim(l.region)) = r.region_code"""
+
+SALES_STAR_SCHEMA_SQL = """
+SELECT order_id, line_no, event_date, region, product_sku, quantity, amount FROM order_lines"""

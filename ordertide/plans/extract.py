@@ -277,3 +277,42 @@ def read_partition_range_query(spark: SparkSession, tables_dir: str) -> DataFram
     done = catch_up_for_tables(spark, tables_dir)
     table = register_partitioned_folder(spark, "curated_orders", done.target)
     return read_partition_range(table, *DEFAULT_RANGE).select(*CURATED_COLUMNS)
+
+
+# Reference SQL over the tables registered as views under their names, with the
+# entry points' mark (2025-03-01) and clock (2025-04-21); tests compare the jobs
+# above with these statements.
+_CLEAN_CTE = """
+WITH c AS (
+  SELECT order_id, customer_id, CAST(amount AS DOUBLE) AS amount, upper(trim(status)) AS status,
+         created_at, updated_at, updated_at AS event_ts, CAST(timezone('UTC', updated_at) AS DATE) AS event_date,
+         TIMESTAMPTZ '2025-04-21 00:00:00+00' AS processed_at
+  FROM source_orders
+  WHERE updated_at > TIMESTAMPTZ '2025-03-01 00:00:00+00'
+    AND order_id IS NOT NULL AND amount IS NOT NULL AND amount >= 0
+)"""
+
+EXTRACT_AFTER_MARK_SQL = """
+SELECT order_id, customer_id, amount, status, created_at, updated_at
+FROM source_orders WHERE updated_at > TIMESTAMPTZ '2025-03-01 00:00:00+00'"""
+
+CLEAN_SOURCE_ORDERS_SQL = _CLEAN_CTE + " SELECT * FROM c"
+
+NEXT_HIGH_WATER_MARK_SQL = _CLEAN_CTE + """
+SELECT COALESCE(MAX(event_ts), TIMESTAMPTZ '2025-03-01 00:00:00+00') AS new_watermark FROM c"""
+
+EXTRACT_RUN_SUMMARY_SQL = _CLEAN_CTE + """
+SELECT TIMESTAMPTZ '2025-03-01 00:00:00+00' AS input_mark,
+       COALESCE(MAX(event_ts), TIMESTAMPTZ '2025-03-01 00:00:00+00') AS output_mark,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS rows_written
+FROM c"""
+
+EXTRACT_QUALITY_GATE_SQL = _CLEAN_CTE + """
+, b AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1),
+k AS (SELECT order_id, COUNT(*) AS n FROM b GROUP BY order_id),
+t AS (SELECT (SELECT COUNT(*) FROM b WHERE order_id IS NULL) AS null_order_ids,
+             (SELECT COUNT(*) FROM b WHERE amount < 0) AS negative_amounts,
+             (SELECT COUNT(*) FROM k WHERE n > 1) AS duplicate_orders)
+SELECT 'null_order_ids' AS "check", CAST(null_order_ids AS BIGINT) AS observed, null_order_ids = 0 AS passed FROM t
+UNION ALL SELECT 'negative_amounts', negative_amounts, negative_amounts = 0 FROM t
+UNION ALL SELECT 'duplicate_orders', duplicate_orders, duplicate_orders = 0 FROM t"""

@@ -365,3 +365,53 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
 
 def landing_file_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_file_audit(_lines(spark, tables_dir))
+
+
+# Reference SQL over the tables registered as views under their names; tests
+# compare the curated-table jobs above with these statements.
+MART_DAILY_SALES_SQL = """
+SELECT event_date, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS total_sales,
+       CAST(SUM(amount) AS DOUBLE) / COUNT(amount) AS avg_order_value
+FROM curated_sales GROUP BY event_date"""
+
+LIST_DUPLICATE_KEYS_SQL = """
+SELECT order_id, CAST(COUNT(*) AS BIGINT) AS duplicate_count
+FROM curated_sales GROUP BY order_id HAVING COUNT(*) > 1"""
+
+NULL_KEY_CHECK_SQL = """
+SELECT CAST(COUNT(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS null_order_ids,
+       COUNT(*) FILTER (WHERE order_id IS NULL) = 0 AS passed
+FROM curated_sales"""
+
+NEGATIVE_AMOUNT_CHECK_SQL = """
+SELECT CAST(COUNT(*) FILTER (WHERE amount < 0) AS BIGINT) AS invalid_amount_rows,
+       COUNT(*) FILTER (WHERE amount < 0) = 0 AS passed
+FROM curated_sales"""
+
+DUPLICATE_KEY_CHECK_SQL = """
+WITH d AS (SELECT order_id FROM curated_sales GROUP BY order_id HAVING COUNT(*) > 1)
+SELECT CAST(COUNT(*) AS BIGINT) AS duplicate_keys, COUNT(*) = 0 AS passed FROM d"""
+
+FRESHNESS_CHECK_SQL = """
+SELECT CAST(COUNT(*) FILTER (WHERE event_date = DATE '2025-03-31') AS BIGINT) AS daily_rows,
+       COUNT(*) FILTER (WHERE event_date = DATE '2025-03-31') > 0 AS passed
+FROM curated_sales"""
+
+ORDERS_ON_DATE_SQL = """
+SELECT order_id, customer_email, amount, event_ts, event_date, source_file, created_at, updated_at
+FROM curated_sales WHERE event_date = DATE '2025-03-31'"""
+
+WAREHOUSE_LOAD_GATE_SQL = """
+WITH k AS (
+  SELECT order_id, COUNT(*) AS n FROM curated_sales GROUP BY order_id
+), c AS (
+  SELECT (SELECT COUNT(*) FROM curated_sales WHERE event_date = DATE '2025-03-31') AS daily_rows,
+         (SELECT COUNT(*) FROM curated_sales WHERE order_id IS NULL) AS null_keys,
+         (SELECT COUNT(*) FROM k WHERE n > 1) AS duplicate_keys,
+         (SELECT COUNT(*) FROM curated_sales WHERE amount < 0) AS invalid_amounts
+)
+SELECT 'daily_rows' AS "check", CAST(daily_rows AS BIGINT) AS observed, daily_rows > 0 AS passed FROM c
+UNION ALL SELECT 'null_keys', null_keys, null_keys = 0 FROM c
+UNION ALL SELECT 'duplicate_keys', duplicate_keys, duplicate_keys = 0 FROM c
+UNION ALL SELECT 'invalid_amounts', invalid_amounts, invalid_amounts = 0 FROM c"""
