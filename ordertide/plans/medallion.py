@@ -41,7 +41,7 @@ from ordertide.sources.tables import (
     overwrite_table,
 )
 
-LATENESS = F.expr("INTERVAL 1 DAY")
+LATENESS = "INTERVAL 1 DAY"
 SILVER_COLUMNS = ("order_id", "customer_email", "amount", "event_ts", "event_date", "region", "product_sku", "source_file")
 BRONZE_COLUMNS = SALES_FIELDS + ("source_file", "ingestion_ts")
 ARRIVAL_ORDER = ("arrived_at", "source_file", "line_no", "position")
@@ -100,7 +100,7 @@ def file_bounds(candidates: DataFrame) -> DataFrame:
     earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("_day", F.max("_dmax").over(earlier_days).alias("_prev_days"))
     seen = F.greatest(F.col("_prev_in_day"), F.col("_prev_days"))
-    return files.join(days, "_day").select("source_file", (seen - LATENESS).alias("bound"))
+    return files.join(days, "_day").select("source_file", (seen - F.expr(LATENESS)).alias("bound"))
 
 
 def _with_bounds(candidates: DataFrame) -> DataFrame:

@@ -1,0 +1,76 @@
+"""Jobs over the sf0.001 tables against their reference SQL run in DuckDB."""
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+import pytest
+
+from ordertide.plans import dashboard, extract, warehouse
+
+TABLES = ("order_lines", "product_catalog", "region_map", "curated_sales", "source_orders")
+
+CASES = [
+    (dashboard.daily_sales_metrics, dashboard.DAILY_SALES_METRICS_SQL),
+    (dashboard.kpi_summary, dashboard.KPI_SUMMARY_SQL),
+    (dashboard.daily_trend, dashboard.DAILY_TREND_SQL),
+    (dashboard.dashboard_refresh, dashboard.DAILY_TREND_SQL),
+    (dashboard.revenue_by_region, dashboard.REVENUE_BY_REGION_SQL),
+    (dashboard.monthly_revenue_trend, dashboard.MONTHLY_REVENUE_TREND_SQL),
+    (dashboard.sliced_kpis, dashboard.SLICED_KPIS_SQL),
+    (dashboard.revenue_by_product, dashboard.REVENUE_BY_PRODUCT_SQL),
+    (dashboard.drill_down_metrics, dashboard.DRILL_DOWN_METRICS_SQL),
+    (dashboard.date_dimension, dashboard.DATE_DIMENSION_SQL),
+    (dashboard.enrich_sales, dashboard.ENRICH_SALES_SQL),
+    (dashboard.sales_star_schema, dashboard.SALES_STAR_SCHEMA_SQL),
+    (warehouse.mart_daily_sales_query, warehouse.MART_DAILY_SALES_SQL),
+    (warehouse.list_duplicate_keys_query, warehouse.LIST_DUPLICATE_KEYS_SQL),
+    (warehouse.null_key_check_query, warehouse.NULL_KEY_CHECK_SQL),
+    (warehouse.negative_amount_check_query, warehouse.NEGATIVE_AMOUNT_CHECK_SQL),
+    (warehouse.duplicate_key_check_query, warehouse.DUPLICATE_KEY_CHECK_SQL),
+    (warehouse.freshness_check_query, warehouse.FRESHNESS_CHECK_SQL),
+    (warehouse.orders_on_date_query, warehouse.ORDERS_ON_DATE_SQL),
+    (warehouse.warehouse_load_gate_query, warehouse.WAREHOUSE_LOAD_GATE_SQL),
+    (extract.extract_after_mark_query, extract.EXTRACT_AFTER_MARK_SQL),
+    (extract.clean_source_orders_query, extract.CLEAN_SOURCE_ORDERS_SQL),
+    (extract.next_high_water_mark_query, extract.NEXT_HIGH_WATER_MARK_SQL),
+    (extract.incremental_order_extract_query, extract.EXTRACT_RUN_SUMMARY_SQL),
+    (extract.extract_quality_gate_query, extract.EXTRACT_QUALITY_GATE_SQL),
+]
+
+
+def norm(v):
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    return v
+
+
+def key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def rows(values):
+    return sorted((tuple(norm(v) for v in r) for r in values), key=key)
+
+
+@pytest.fixture(scope="module")
+def duck(tables_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, tables_dir, duck, job, sql):
+    got = rows(job(spark, tables_dir).collect())
+    want = rows(duck.execute(sql).fetchall())
+    assert got == want
