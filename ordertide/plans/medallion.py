@@ -29,7 +29,6 @@ from pyspark.sql.types import StructType
 
 from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date
 from ordertide.operators import metrics
-from ordertide.operators.dimensional import bounded_broadcast
 from ordertide.operators.quality import QualityGateError, enforce, key_checks
 from ordertide.session import fresh_dir, load
 from ordertide.sources.landing import SALES_FIELDS, record_field_names, record_text_fields, text_schema
@@ -104,7 +103,10 @@ def file_bounds(candidates: DataFrame) -> DataFrame:
 
 
 def _with_bounds(candidates: DataFrame) -> DataFrame:
-    return candidates.join(bounded_broadcast(file_bounds(candidates)), "source_file")
+    """Attach each record's file bound.  The bounds hold one row per file; the
+    adaptive planner broadcasts them when their measured size is small and
+    shuffles both sides otherwise."""
+    return candidates.join(file_bounds(candidates), "source_file")
 
 
 def _is_late(bound: Column) -> Column:
@@ -229,8 +231,15 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "landing_lines")
 
 
+def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze written once as a work table, so the JSON is parsed a single time."""
+    path = f"{fresh_dir(spark, 'bronze')}/bronze"
+    append_table(bronze_records(_lines(spark, tables_dir), DEFAULT_INGESTION_TS), path)
+    return spark.read.parquet(path)
+
+
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver_from_bronze(bronze_records(_lines(spark, tables_dir), DEFAULT_INGESTION_TS))
+    return silver_from_bronze(_bronze(spark, tables_dir))
 
 
 def silver_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +247,7 @@ def silver_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_rows_dropped_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_rows(bronze_records(_lines(spark, tables_dir), DEFAULT_INGESTION_TS))
+    return late_rows(_bronze(spark, tables_dir))
 
 
 def silver_quality_gate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,9 +303,7 @@ def medallion_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = f"{fresh_dir(spark, 'bronze')}/bronze"
-    append_table(bronze_records(_lines(spark, tables_dir), DEFAULT_INGESTION_TS), path)
-    return spark.read.parquet(path).select(*BRONZE_COLUMNS)
+    return _bronze(spark, tables_dir).select(*BRONZE_COLUMNS)
 
 
 def infer_landing_schema_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,23 +71,23 @@ def record_text_fields(
     v = parse_json_value(F.col("line"))
     parsed = lines.select(*keep, "line", v.alias("_v")).where(F.col("_v").isNotNull())
     kind = F.schema_of_variant(F.col("_v"))
-
-    objects = parsed.where(kind.startswith("OBJECT")).select(
-        *keep, F.lit(0).alias("position"), F.from_json("line", schema).alias("_r")
-    )
-    arrays = (
-        parsed.where(kind.startswith("ARRAY"))
-        .select(
-            *keep,
-            F.from_json("line", "array<string>").alias("_texts"),
-            F.posexplode(F.try_variant_get(F.col("_v"), "$", "array<variant>")).alias("position", "_e"),
-        )
-        .where(F.schema_of_variant("_e").startswith("OBJECT"))
-        .select(*keep, "position", F.from_json(F.element_at("_texts", F.col("position") + 1), schema).alias("_r"))
-    )
-    return objects.unionByName(arrays).select(
-        *keep, F.col("position").cast("int").alias("position"), *[F.col(f"_r.{f}").alias(f) for f in fields]
+    is_object, is_array = kind.startswith("OBJECT"), kind.startswith("ARRAY")
+    # One scan and one generator: each line becomes a list of (element text,
+    # is-object flag); object lines are a one-element list.
+    texts = F.when(is_object, F.array(F.col("line"))).when(is_array, F.from_json("line", "array<string>"))
+    flags = F.when(is_object, F.array(F.lit(True))).when(
+        is_array,
+        F.transform(
+            F.try_variant_get(F.col("_v"), "$", "array<variant>"),
+            lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)),
+        ),
     )
+    elements = parsed.select(*keep, F.posexplode(F.arrays_zip(texts.alias("t"), flags.alias("o"))).alias("position", "_e"))
+    return elements.where(F.col("_e.o")).select(
+        *keep,
+        F.col("position").cast("int").alias("position"),
+        F.from_json(F.col("_e.t"), schema).alias("_r"),
+    ).select(*keep, "position", *[F.col(f"_r.{f}").alias(f) for f in fields])
 
 
 def record_field_names(lines: DataFrame, keep: Sequence[str] = ("source_file", "arrived_at")) -> DataFrame:
