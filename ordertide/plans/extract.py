@@ -27,6 +27,7 @@ from ordertide.session import checkpoint_root, fresh_dir, load
 from ordertide.sources.tables import append_partitioned, append_table, read_partition_range, register_partitioned_folder
 
 UTC = dt.timezone.utc
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=UTC)
 SOURCE_COLUMNS = ("order_id", "customer_id", "amount", "status", "created_at", "updated_at")
 EXTRACT_CHECKS = (
     ("null_order_ids", "null_key"),
@@ -110,13 +111,16 @@ class ExtractRun(NamedTuple):
 
 def run_incremental_extract(source: DataFrame, target: str, mark: dt.datetime, now: dt.datetime) -> ExtractRun:
     """One extract run; raises :class:`QualityGateError` before writing anything on failure."""
-    checkpoint_root(source.sparkSession)
+    spark = source.sparkSession
+    checkpoint_root(spark)
     batch = prepare_batch(source, mark, now).checkpoint(eager=True)
     enforce(extract_quality_gate(batch))
     append_partitioned(batch, target)
-    summary = run_summary(batch, mark)
-    row = summary.first()
-    out_mark = row["output_mark"].replace(tzinfo=UTC) if row["output_mark"].tzinfo is None else row["output_mark"]
+    row = run_summary(batch, mark).select(F.unix_micros("output_mark").alias("mark_us"), "rows_written").first()
+    out_mark = EPOCH + dt.timedelta(microseconds=int(row["mark_us"]))
+    summary = spark.createDataFrame(
+        [(mark, out_mark, int(row["rows_written"]))], "input_mark timestamp, output_mark timestamp, rows_written bigint"
+    )
     return ExtractRun(summary, mark, out_mark, int(row["rows_written"]))
 
 
@@ -159,10 +163,10 @@ def current_marks(spark: SparkSession, control: str, job: str, start: dt.datetim
 
 def run_times(source: DataFrame, first: dt.datetime) -> list[dt.datetime]:
     """Daily run times from ``first`` to the first run at or after the latest commit."""
-    latest = source.agg(F.max("updated_at")).first()[0]
-    if latest is None:
+    latest_us = source.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+    if latest_us is None:
         return [first]
-    latest = latest if latest.tzinfo else latest.replace(tzinfo=UTC)
+    latest = EPOCH + dt.timedelta(microseconds=int(latest_us))
     times = [first]
     while times[-1] < latest:
         times.append(times[-1] + dt.timedelta(days=1))

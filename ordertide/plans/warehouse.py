@@ -22,6 +22,7 @@ from ordertide.functions.columns import (
     normalize_email,
     parse_wallclock,
     text_to_double,
+    utc_date,
     variant_field,
     variant_text,
 )
@@ -215,9 +216,8 @@ def run_daily_catch_up(
         candidates = valid_staged(staged_sales(new_raw))
         if latest_path is not None:
             candidates = candidates.unionByName(spark.read.parquet(latest_path))
-        latest = latest_staged_per_order(candidates).checkpoint(eager=True)
         latest_path = f"{root}/latest/{now:%Y%m%d}"
-        overwrite_table(latest, latest_path)
+        overwrite_table(latest_staged_per_order(candidates), latest_path)
         out = f"{root}/curated_sales/{now:%Y%m%d}"
         overwrite_table(merge_upsert(current, spark.read.parquet(latest_path), now), out)
         current = spark.read.parquet(out)
@@ -327,8 +327,8 @@ def warehouse_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_daily_catchup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
-    last = lines.agg(F.max("arrived_at")).first()[0]
-    last_day = last.date() if last is not None else CATCH_UP_FIRST_DAY
+    last = lines.agg(F.max(utc_date("arrived_at"))).first()[0]
+    last_day = last if last is not None else CATCH_UP_FIRST_DAY
     out = run_daily_catch_up(
         spark, lines, _curated(spark, tables_dir), fresh_dir(spark, "warehouse-catch-up"), CATCH_UP_FIRST_DAY, last_day
     )
