@@ -282,7 +282,8 @@ def partitioned_curated_sales_query(spark: SparkSession, tables_dir: str) -> Dat
     name = f"sales_curated_{uuid.uuid4().hex[:8]}"
     schema = StructType.fromDDL("order_id string, customer_email string, amount double, event_date date")
     create_partitioned_table(spark, name, schema, location)
-    _silver(spark, tables_dir).select(*schema.fieldNames()).write.mode("append").insertInto(name)
+    rows = _silver(spark, tables_dir).select(*schema.fieldNames()).hint("rebalance", "event_date")
+    rows.write.mode("append").insertInto(name)
     return spark.table(name)
 
 
@@ -315,3 +316,30 @@ def infer_landing_schema_query(spark: SparkSession, tables_dir: str) -> DataFram
         fields = landing_schema_fields(lines, cutoff)
         evolve_stored_schema(spark, store, fields)
     return fields
+
+
+DELAY_BUCKETS = (("same day", 1), ("1 day", 2), ("2-3 days", 4), ("4-7 days", 8))
+
+
+def lateness_profile(bronze: DataFrame) -> DataFrame:
+    """How late valid records arrive, per arrival day and delay bucket.
+
+    The delay is the file's arrival time minus the record's event time.  Buckets
+    are ``same day`` (under one day), ``1 day``, ``2-3 days``, ``4-7 days`` and
+    ``8+ days``; records stamped after their file arrived fall in ``ahead``.
+    Records without an event time are counted as ``no event time``.  The
+    counts show how many records a given allowed lateness would drop.
+    """
+    c = silver_candidates(bronze)
+    delay_days = (F.unix_micros("arrived_at") - F.unix_micros("event_ts")) / F.lit(86_400_000_000)
+    bucket = F.when(F.col("event_ts").isNull(), F.lit("no event time")).when(delay_days < 0, F.lit("ahead"))
+    for name, upper in DELAY_BUCKETS:
+        bucket = bucket.when(delay_days < upper, F.lit(name))
+    bucket = bucket.otherwise(F.lit("8+ days"))
+    return c.groupBy(utc_date("arrived_at").alias("arrival_date"), bucket.alias("delay_bucket")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
+def lateness_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lateness_profile(_bronze(spark, tables_dir))

@@ -34,10 +34,11 @@ def append_table(df: DataFrame, path: str) -> None:
 def append_partitioned(df: DataFrame, path: str, by: str = "event_date") -> None:
     """Append rows to a folder partitioned by ``by`` (one directory per value).
 
-    Rows are first hash-partitioned on the partition column so each task writes
-    few partition directories instead of every task writing every date.
+    The ``rebalance`` hint clusters rows by the partition column, so each task
+    writes few directories, and lets adaptive execution split a date that holds
+    a large share of the rows across several tasks and files.
     """
-    df.repartition(by).write.mode("append").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("append").partitionBy(by).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

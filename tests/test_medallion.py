@@ -148,3 +148,15 @@ def test_schema_store_only_widens(spark, scratch_dir):
     second = medallion.evolve_stored_schema(spark, store, medallion.landing_schema_fields(lines, dt.datetime(2025, 3, 1, tzinfo=UTC)))
     assert first.fieldNames() == ["amount", "order_id"]
     assert second.fieldNames() == ["amount", "order_id", "region"]
+
+
+def test_lateness_profile_buckets(spark):
+    arrived = dt.datetime(2025, 1, 10, 12, tzinfo=UTC)
+    stamps = ["2025-01-10T11:00:00Z", "2025-01-09T11:00:00Z", "2025-01-07T12:00:00Z", "2025-01-01T00:00:00Z",
+              "2025-01-11T00:00:00Z", "n/a", "2025-01-03T12:00:00Z"]
+    rows = [(i, "s3a://d/a.json", i, arrived, json.dumps({"order_id": str(i), "amount": 1, "timestamp": s}))
+            for i, s in enumerate(stamps)]
+    rows.append((99, "s3a://d/a.json", 99, arrived, json.dumps({"order_id": None, "amount": 1, "timestamp": stamps[0]})))
+    lines = spark.createDataFrame(rows, LINES)
+    got = {r.delay_bucket: r.records for r in medallion.lateness_profile(medallion.bronze_records(lines, arrived)).collect()}
+    assert got == {"same day": 1, "1 day": 1, "2-3 days": 1, "8+ days": 1, "ahead": 1, "no event time": 1, "4-7 days": 1}
