@@ -118,10 +118,13 @@ def run_incremental_extract(source: DataFrame, target: str, mark: dt.datetime, n
     append_partitioned(batch, target)
     row = run_summary(batch, mark).select(F.unix_micros("output_mark").alias("mark_us"), "rows_written").first()
     out_mark = EPOCH + dt.timedelta(microseconds=int(row["mark_us"]))
-    summary = spark.createDataFrame(
-        [(mark, out_mark, int(row["rows_written"]))], "input_mark timestamp, output_mark timestamp, rows_written bigint"
+    rows = int(row["rows_written"])
+    summary = spark.range(1).select(
+        F.lit(mark).cast("timestamp").alias("input_mark"),
+        F.lit(out_mark).cast("timestamp").alias("output_mark"),
+        F.lit(rows).cast("bigint").alias("rows_written"),
     )
-    return ExtractRun(summary, mark, out_mark, int(row["rows_written"]))
+    return ExtractRun(summary, mark, out_mark, rows)
 
 
 def _as_of(source: DataFrame, t: dt.datetime) -> DataFrame:
@@ -142,8 +145,14 @@ CONTROL_SCHEMA = "job string, input_mark timestamp, output_mark timestamp, rows_
 
 def record_control_row(spark: SparkSession, control: str, job: str, run: ExtractRun, run_at: dt.datetime) -> None:
     """Append one control row after a successful run."""
-    row = [(job, run.input_mark, run.output_mark, run.rows_written, run_at)]
-    append_table(spark.createDataFrame(row, CONTROL_SCHEMA).coalesce(1), control)
+    row = spark.range(1).select(
+        F.lit(job).alias("job"),
+        F.lit(run.input_mark).cast("timestamp").alias("input_mark"),
+        F.lit(run.output_mark).cast("timestamp").alias("output_mark"),
+        F.lit(run.rows_written).cast("bigint").alias("rows_written"),
+        F.lit(run_at).cast("timestamp").alias("run_at"),
+    )
+    append_table(row, control)
 
 
 def current_marks(spark: SparkSession, control: str, job: str, start: dt.datetime) -> DataFrame:
