@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.columns import mean_of
+from ordertide.operators.filters import drop_null_rows
 
 DASHBOARD_KEYS = ("event_date", "region", "product_category")
 
 
 def valid_sales_lines(lines: DataFrame) -> DataFrame:
     """Line-level sales usable for metrics: order, date and amount all present."""
-    return lines.where(
-        F.col("order_id").isNotNull() & F.col("event_date").isNotNull() & F.col("amount").isNotNull()
-    )
+    return drop_null_rows(lines, ["order_id", "event_date", "amount"])
 
 
 def daily_sales_metrics(lines: DataFrame) -> DataFrame:

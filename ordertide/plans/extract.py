@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.columns import utc_date
 from ordertide.operators.dedup import dedup_by_key, latest_per_key
+from ordertide.operators.filters import drop_null_rows, keep_non_negative, rows_after_mark
 from ordertide.operators.quality import enforce, key_checks
 from ordertide.session import checkpoint_root, fresh_dir, load
 from ordertide.sources.tables import append_partitioned, append_table, read_partition_range, register_partitioned_folder
@@ -47,7 +48,7 @@ DEFAULT_RANGE = (dt.date(2025, 2, 1), dt.date(2025, 2, 14))
 
 def extract_after_mark(source: DataFrame, mark: dt.datetime) -> DataFrame:
     """The six order columns of rows committed strictly after ``mark`` (pushed to the scan)."""
-    return source.select(*SOURCE_COLUMNS).where(F.col("updated_at") > F.lit(mark))
+    return rows_after_mark(source.select(*SOURCE_COLUMNS), "updated_at", mark)
 
 
 def clean_source_orders(rows: DataFrame, now: dt.datetime) -> DataFrame:
@@ -55,18 +56,16 @@ def clean_source_orders(rows: DataFrame, now: dt.datetime) -> DataFrame:
 
     Keeps rows with an order id and a non-negative amount; repeated orders stay.
     """
-    return (
-        rows.withColumns(
-            {
-                "amount": F.col("amount").cast("double"),
-                "status": F.upper(F.trim("status")),
-                "event_ts": F.col("updated_at"),
-                "event_date": utc_date("updated_at"),
-                "processed_at": F.lit(now).cast("timestamp"),
-            }
-        )
-        .where(F.col("order_id").isNotNull() & F.col("amount").isNotNull() & (F.col("amount") >= 0))
+    typed = rows.withColumns(
+        {
+            "amount": F.col("amount").cast("double"),
+            "status": F.upper(F.trim("status")),
+            "event_ts": F.col("updated_at"),
+            "event_date": utc_date("updated_at"),
+            "processed_at": F.lit(now).cast("timestamp"),
+        }
     )
+    return keep_non_negative(drop_null_rows(typed, ["order_id", "amount"]), "amount")
 
 
 def latest_order_version(clean: DataFrame) -> DataFrame:

@@ -202,25 +202,35 @@ def landing_schema_fields(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
     )
 
 
-def evolve_stored_schema(spark: SparkSession, store: str, fields: DataFrame) -> StructType:
+def evolve_stored_schema(
+    spark: SparkSession, store: str, fields: DataFrame, inferred_until: dt.datetime | None = None
+) -> StructType:
     """Widen the stored text schema by any new field names; never drop or retype a column.
 
-    The store is a one-column Parquet table of ``StructType`` JSON snapshots;
-    the newest snapshot is the current schema.
+    The store is a small Parquet table of ``StructType`` JSON snapshots with
+    the arrival time up to which input was inspected; the newest snapshot is
+    the current schema.  Only field names (bounded by the schema's width) are
+    collected to the driver.
     """
     current: list[str] = []
+    latest = None
     try:
         latest = spark.read.parquet(store).orderBy(F.col("version").desc()).first()
-        if latest is not None:
-            current = [f.name for f in StructType.fromJson(json.loads(latest["schema"])).fields]
     except Exception:  # no stored schema yet
         latest = None
+    if latest is not None:
+        current = [f.name for f in StructType.fromJson(json.loads(latest["schema"])).fields]
     names = [r["field_name"] for r in fields.orderBy("first_seen_file", "field_name").select("field_name").collect()]
     widened = current + [n for n in names if n not in current]
     schema = text_schema(widened)
-    if widened != current:
+    if widened != current or inferred_until is not None:
         version = (latest["version"] + 1) if latest is not None else 1
-        append_table(spark.createDataFrame([(version, schema.json())], "version int, schema string"), store)
+        row = spark.range(1).select(
+            F.lit(version).cast("int").alias("version"),
+            F.lit(schema.json()).alias("schema"),
+            F.lit(inferred_until).cast("timestamp").alias("inferred_until"),
+        )
+        append_table(row, store)
     return schema
 
 

@@ -28,6 +28,7 @@ from ordertide.functions.columns import (
 )
 from ordertide.operators import metrics
 from ordertide.operators.dedup import latest_per_key
+from ordertide.operators.filters import rows_on_date
 from ordertide.operators.quality import (
     QualityGateError,
     duplicate_key_count,
@@ -140,6 +141,22 @@ def reconcile_layers(staged: DataFrame, curated: DataFrame, by: str = "event_dat
     )
 
 
+def unloaded_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Lines of files not yet loaded into ``root``'s raw or quarantine tables."""
+    loaded = []
+    for table in ("raw", "quarantine"):
+        try:
+            loaded.append(spark.read.parquet(f"{root}/{table}").select("source_file"))
+        except Exception:  # table not created yet
+            continue
+    if not loaded:
+        return lines
+    files = loaded[0]
+    for other in loaded[1:]:
+        files = files.unionByName(other)
+    return lines.join(files.distinct(), "source_file", "left_anti")
+
+
 class RefreshResult(NamedTuple):
     mart: DataFrame
     curated_path: str
@@ -159,14 +176,16 @@ def run_warehouse_refresh(
 ) -> RefreshResult:
     """Load, stage, upsert, then validate; the merged table is committed before the checks.
 
-    Raw records are appended to ``{root}/raw`` and malformed lines to
+    Files already loaded by an earlier run under ``root`` are skipped, so raw
+    holds each file once.  Raw records are appended to ``{root}/raw`` and malformed lines to
     ``{root}/quarantine``; the merged table is written to a new folder under
     ``{root}/curated_sales``.  The mart over it is published as the view
     ``mart_daily_sales``.  A failing check raises :class:`QualityGateError`
     after the commit (or is only reported when ``raise_on_failure`` is off).
     """
-    append_table(raw_variant_load(lines), f"{root}/raw")
-    append_table(quarantine_malformed_lines(lines), f"{root}/quarantine")
+    new_lines = unloaded_lines(spark, lines, root)
+    append_table(raw_variant_load(new_lines), f"{root}/raw")
+    append_table(quarantine_malformed_lines(new_lines), f"{root}/quarantine")
     raw = spark.read.parquet(f"{root}/raw")
     merged = merge_upsert(target, latest_staged_per_order(staged_sales(raw)), now)
     curated_path = f"{root}/curated_sales/{now:%Y%m%dT%H%M%S}"
@@ -305,7 +324,7 @@ def freshness_check_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_on_date_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _curated(spark, tables_dir).where(F.col("event_date") == F.lit(DEFAULT_TODAY))
+    return rows_on_date(_curated(spark, tables_dir), "event_date", DEFAULT_TODAY)
 
 
 def reconcile_staging_curated_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ them.  Every line is parsed once, on the executors.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,16 @@ def raw_records(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no
     )
 
 
+def add_lineage(df: DataFrame, loaded_at: dt.datetime | None = None, column: str = "ingestion_ts") -> DataFrame:
+    """Add the source file path (from file metadata) and a load time.
+
+    ``loaded_at`` fixes the load time for reproducible runs; without it the
+    query's current timestamp is used.
+    """
+    ts = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
+    return df.withColumns({"source_file": F.col("_metadata.file_path"), column: ts})
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines that are empty (``reason='empty'``) or not exactly one JSON value (``'malformed'``)."""
     empty = strip_ws(F.col("line")) == ""

@@ -58,6 +58,30 @@ def create_partitioned_table(
     )
 
 
+def create_table(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    location: str,
+    defaults: dict[str, str] | None = None,
+    replace: bool = False,
+) -> None:
+    """Create a typed Parquet table with optional column defaults (SQL expressions).
+
+    ``replace`` drops an existing table first, since Parquet tables do not
+    support ``CREATE OR REPLACE``; rows are only removed from a location the
+    table's own earlier creation used.
+    """
+    defaults = defaults or {}
+    cols = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "")
+        for f in schema.fields
+    )
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'")
+
+
 def register_partitioned_folder(spark: SparkSession, name: str, location: str, by: str = "event_date") -> DataFrame:
     """Expose an existing partitioned Parquet folder as a table and discover its partitions."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

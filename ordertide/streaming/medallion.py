@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date
-from ordertide.sources.landing import SALES_FIELDS, record_text_fields, text_schema
+from ordertide.plans.medallion import MedallionRun, evolve_stored_schema, landing_schema_fields, publish_gold
+from ordertide.sources.landing import SALES_FIELDS, malformed_lines, raw_records, record_text_fields, text_schema
+from ordertide.sources.tables import cluster_table
 
 SILVER_COLUMNS = ("order_id", "customer_email", "amount", "event_ts", "event_date", "region", "product_sku", "source_file")
 SILVER_SCHEMA = StructType.fromDDL(
@@ -168,3 +170,82 @@ def run_streaming_gold(spark: SparkSession, silver_path: str, gold_path: str, ch
         batch.write.mode("overwrite").parquet(gold_path)
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(replace_gold).option("checkpointLocation", checkpoint))
+
+
+def run_raw_variant_load(
+    spark: SparkSession,
+    landing_dir: str,
+    raw_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    files_per_batch: int = 1000,
+) -> None:
+    """Warehouse ingestion as two file streams over the landing folder.
+
+    Every JSON record is appended to ``raw_path`` as ``(record variant,
+    source_file, loaded_at)`` with arrays unwrapped, and every empty or
+    malformed line to ``quarantine_path``, so loading continues past bad input.
+    ``loaded_at`` is the file's arrival (modification) time as UTC wall-clock
+    time.  Each stream keeps its own checkpoint, so every file is loaded once
+    across restarts.
+    """
+    lines = read_landing_stream(spark, landing_dir, files_per_batch)
+    raw = raw_records(lines, keep=("source_file", "arrived_at")).select(
+        "record", "source_file", F.col("arrived_at").cast("timestamp_ntz").alias("loaded_at")
+    )
+    _run(raw.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/raw").option("path", raw_path))
+    bad = malformed_lines(read_landing_stream(spark, landing_dir, files_per_batch)).select("source_file", "line", "reason")
+    _run(
+        bad.writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .option("path", quarantine_path)
+    )
+
+
+def new_landing_fields(spark: SparkSession, landing_dir: str, store: str) -> list[str]:
+    """Widen the stored text schema with fields of files modified since the last inference.
+
+    Only files newer than the stored ``inferred_until`` time are read
+    (``modifiedAfter`` prunes the listing), so each inference reads new input
+    only.  Returns the widened field list.
+    """
+    since = None
+    try:
+        last = spark.read.parquet(store).agg(F.max("inferred_until")).first()[0]
+        since = last
+    except Exception:  # nothing stored yet
+        pass
+    reader = spark.read.format("text").option("recursiveFileLookup", "true")
+    if since is not None:
+        reader = reader.option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S"))
+    lines = reader.load(landing_dir).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+    fields = landing_schema_fields(lines, dt.datetime.max.replace(tzinfo=dt.timezone.utc))
+    until = lines.agg(F.max("arrived_at")).first()[0]
+    schema = evolve_stored_schema(spark, store, fields, inferred_until=until)
+    return schema.fieldNames()
+
+
+def run_medallion_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    ingestion_ts: dt.datetime,
+    files: int = 4,
+) -> MedallionRun:
+    """The medallion job on streams: schema, bronze, silver, gate, gold, clustered silver.
+
+    Bronze and silver resume from their checkpoints under ``root/_chk``; the
+    gate raises :class:`QualityGateError` before gold is touched; silver is
+    finally rewritten clustered by ``order_id`` into ``root/silver_clustered``.
+    """
+    fields = new_landing_fields(spark, landing_dir, f"{root}/schema") or list(SALES_FIELDS)
+    run_bronze(spark, landing_dir, f"{root}/bronze", f"{root}/_chk/bronze", ingestion_ts, fields)
+    all_fields = list(dict.fromkeys(list(SALES_FIELDS) + fields))
+    run_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_chk/silver", all_fields)
+    checks = publish_gold(spark, f"{root}/silver", root)
+    cluster_table(spark.read.parquet(f"{root}/silver"), f"{root}/silver_clustered", "order_id", files)
+    return MedallionRun(f"{root}/gold", f"{root}/silver", f"{root}/silver_clustered", checks)

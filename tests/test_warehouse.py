@@ -51,3 +51,20 @@ def test_reconcile_layers_shares_null_dates(spark):
     rows = {r.event_date: r for r in warehouse.reconcile_layers(staged, curated).collect()}
     assert (rows[None].staged_rows, rows[None].curated_rows, rows[None].difference) == (2, 1, 1)
     assert rows[dt.date(2025, 1, 2)].difference == -1
+
+
+def test_refresh_rerun_loads_files_once(spark, scratch_dir):
+    rows = [(1, "s3a://d/1.json", 1, dt.datetime(2025, 1, 1, 9, tzinfo=UTC),
+             '{"order_id": "a", "amount": 1, "timestamp": "2025-01-01 08:00:00"}'),
+            (2, "s3a://d/1.json", 2, dt.datetime(2025, 1, 1, 9, tzinfo=UTC), "{broken")]
+    lines = spark.createDataFrame(rows, LINES)
+    target = spark.createDataFrame([], TARGET)
+    first = warehouse.run_warehouse_refresh(spark, lines, target, scratch_dir, dt.datetime(2025, 1, 2),
+                                            dt.date(2025, 1, 1))
+    again = warehouse.run_warehouse_refresh(spark, lines, spark.read.parquet(first.curated_path), scratch_dir,
+                                            dt.datetime(2025, 1, 3), dt.date(2025, 1, 1))
+    assert spark.read.parquet(f"{scratch_dir}/raw").count() == 1
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1
+    row = spark.read.parquet(again.curated_path).first()
+    assert row.created_at == dt.datetime(2025, 1, 2) and row.updated_at == dt.datetime(2025, 1, 3)
+    assert [c[0] for c in again.checks] == ["daily_rows", "null_keys", "duplicate_keys", "invalid_amounts"]
