@@ -43,20 +43,6 @@ def parse_json_value(text: str | Column) -> Column:
     return F.when(v.isNotNull() & well_ended, v)
 
 
-def variant_kind(v: str | Column) -> Column:
-    """Coarse JSON type of a VARIANT: object, array, string, number, boolean, null."""
-    s = F.schema_of_variant(_c(v))
-    return (
-        F.when(_c(v).isNull(), F.lit(None))
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", "null")
-        .otherwise("number")
-    )
-
-
 def variant_field(v: str | Column, name: str) -> Column:
     """Field ``name`` of an object VARIANT (case-sensitive); SQL null when absent."""
     return F.try_variant_get(_c(v), f"$.{name}", "variant")
@@ -104,11 +90,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(micros_per_day)).cast("int"))
 
 
-def money_sum(x: str | Column) -> Column:
-    """Exact sum of double amounts at six decimal places."""
-    return F.sum(_c(x).cast("decimal(28,6)"))
-
-
 def cents(x: str | Column) -> Column:
     """Round half-even to cents and return a double."""
     return F.bround(_c(x), 2).cast("double")

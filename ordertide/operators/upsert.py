@@ -9,8 +9,6 @@ instead of being hashed into one shuffle partition.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +82,3 @@ def merge_update(target: DataFrame, source: DataFrame, now: dt.datetime, key: st
 def merge_insert(target: DataFrame, source: DataFrame, now: dt.datetime, key: str = "order_id") -> DataFrame:
     """Only the insert branch: target unchanged plus one row per new source key."""
     return merge_upsert(target, source, now, key, update=False)
-
-
-def target_columns() -> Sequence[str]:
-    return TARGET_COLUMNS

@@ -55,7 +55,6 @@ LOAD_GATE_CHECKS = (
     ("duplicate_keys", "duplicate_key"),
     ("invalid_amounts", "negative_amount"),
 )
-STAGED_COLUMNS = ("order_id", "customer_email", "amount", "event_ts", "event_date", "source_file", "loaded_at")
 
 
 def raw_variant_load(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ reading from: a rewrite (compaction, clustering, upsert) goes to a new folder.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,12 +120,3 @@ def cluster_table(df: DataFrame, path: str, key: str, files: int) -> None:
         .write.mode("overwrite")
         .parquet(path)
     )
-
-
-def input_files(df: DataFrame) -> DataFrame:
-    """Distinct data files behind a DataFrame read from files."""
-    return df.select(F.input_file_name().alias("file")).distinct()
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

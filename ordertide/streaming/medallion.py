@@ -29,7 +29,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
 from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date
 from ordertide.plans.medallion import MedallionRun, evolve_stored_schema, landing_schema_fields, publish_gold
@@ -37,15 +37,23 @@ from ordertide.sources.landing import SALES_FIELDS, malformed_lines, raw_records
 from ordertide.sources.tables import cluster_table
 
 SILVER_COLUMNS = ("order_id", "customer_email", "amount", "event_ts", "event_date", "region", "product_sku", "source_file")
-SILVER_SCHEMA = StructType.fromDDL(
-    "order_id string, customer_email string, amount double, event_ts timestamp, event_date date, "
-    "region string, product_sku string, source_file string"
+SILVER_SCHEMA = StructType(
+    [
+        StructField("order_id", StringType()),
+        StructField("customer_email", StringType()),
+        StructField("amount", DoubleType()),
+        StructField("event_ts", TimestampType()),
+        StructField("event_date", DateType()),
+        StructField("region", StringType()),
+        StructField("product_sku", StringType()),
+        StructField("source_file", StringType()),
+    ]
 )
 
 
 def bronze_schema(fields: Sequence[str] = SALES_FIELDS) -> StructType:
-    base = text_schema(fields)
-    return StructType(base.fields + StructType.fromDDL("source_file string, ingestion_ts timestamp").fields)
+    lineage = [StructField("source_file", StringType()), StructField("ingestion_ts", TimestampType())]
+    return StructType(text_schema(fields).fields + lineage)
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
