@@ -18,9 +18,28 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Characters removed as outer white space.
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: str | Column) -> Column:
     """Remove outer white space (spaces, tabs, line breaks), unlike ``trim``."""
-    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    return F.btrim(_c(col), F.lit(_WHITE_SPACE))
+
+
+def json_kind(text: str | Column) -> Column:
+    """Kind of JSON text from its first significant character: object, array, string or scalar.
+
+    Only meaningful for text that parses as JSON; it avoids walking the parsed
+    value to find its type.
+    """
+    first = F.substring(strip_ws(text), 1, 1)
+    return (
+        F.when(first == "{", F.lit("object"))
+        .when(first == "[", F.lit("array"))
+        .when(first == '"', F.lit("string"))
+        .otherwise(F.lit("scalar"))
+    )
 
 
 def parse_json_value(text: str | Column) -> Column:
@@ -28,16 +47,16 @@ def parse_json_value(text: str | Column) -> Column:
 
     ``try_parse_json`` already rejects truncated text and repeated field names;
     this also rejects text after the value (``{"a": 1} junk``) by checking that
-    the trimmed text ends where a value of the parsed kind must end.
+    the trimmed text ends where a value of its kind must end.
     """
     t = _c(text)
     v = F.try_parse_json(t)
     body = strip_ws(t)
-    kind = F.schema_of_variant(v)
+    kind = json_kind(t)
     well_ended = (
-        F.when(kind.startswith("OBJECT"), body.endswith("}"))
-        .when(kind.startswith("ARRAY"), body.endswith("]"))
-        .when(kind == "STRING", body.endswith('"'))
+        F.when(kind == "object", body.endswith("}"))
+        .when(kind == "array", body.endswith("]"))
+        .when(kind == "string", body.endswith('"'))
         .otherwise(body.rlike(_JSON_SCALAR))
     )
     return F.when(v.isNotNull() & well_ended, v)
@@ -73,10 +92,25 @@ def normalize_email(col: str | Column) -> Column:
     return F.lower(F.trim(_c(col)))
 
 
+# A time of day followed by a zone designator (Z, UTC or a numeric offset).
+_ZONED = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\s*(Z|UTC|[+-][0-9]{1,2}(:?[0-9]{2})?)$"
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+
+
 def parse_instant(text: str | Column) -> Column:
-    """Timestamp text as an instant: ``Z`` and offsets honoured, zone-less text in the
-    session zone (UTC in every job), date-only text at midnight, anything else null."""
-    return F.try_to_timestamp(_c(text))
+    """Timestamp text as an instant, independent of the session time zone.
+
+    ``Z`` and numeric offsets are honoured; zone-less and date-only text is
+    taken as UTC (date-only at midnight); anything else (``n/a``, epoch digits)
+    is null.
+    """
+    t = F.trim(_c(text))
+    utc_text = (
+        F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00Z")))
+        .when(t.rlike(_ZONED), t)
+        .otherwise(F.concat(t, F.lit("Z")))
+    )
+    return F.try_to_timestamp(utc_text)
 
 
 def parse_wallclock(text: str | Column) -> Column:
@@ -90,6 +124,13 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(micros_per_day)).cast("int"))
 
 
+def utc_wallclock(ts: str | Column) -> Column:
+    """An instant as UTC wall-clock time (``timestamp_ntz``), whatever the session time zone."""
+    seconds = (F.unix_micros(_c(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=seconds)
+
+
 def cents(x: str | Column) -> Column:
     """Round half-even to cents and return a double."""
     return F.bround(_c(x), 2).cast("double")

@@ -50,7 +50,7 @@ def merge_upsert(
     ``update``/``insert`` switch either branch off.  The result only depends
     on the inputs and ``now``, so rerunning with the same clock is idempotent.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = F.lit(now.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     cols = list(TARGET_COLUMNS)
     null_keys = target.where(F.col(key).isNull()).select(*cols)
     keyed = target.where(F.col(key).isNotNull()).select(*cols)

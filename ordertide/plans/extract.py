@@ -170,13 +170,13 @@ def current_marks(spark: SparkSession, control: str, job: str, start: dt.datetim
 
 
 def run_times(source: DataFrame, first: dt.datetime) -> list[dt.datetime]:
-    """Daily run times from ``first`` to the first run at or after the latest commit."""
+    """Daily run times from ``first`` up to the first run strictly after the latest commit."""
     latest_us = source.agg(F.max(F.unix_micros("updated_at"))).first()[0]
     if latest_us is None:
         return [first]
     latest = EPOCH + dt.timedelta(microseconds=int(latest_us))
     times = [first]
-    while times[-1] < latest:
+    while times[-1] <= latest:
         times.append(times[-1] + dt.timedelta(days=1))
     return times
 

@@ -23,6 +23,7 @@ from ordertide.functions.columns import (
     parse_wallclock,
     text_to_double,
     utc_date,
+    utc_wallclock,
     variant_field,
     variant_text,
 )
@@ -63,7 +64,7 @@ def raw_variant_load(lines: DataFrame) -> DataFrame:
     ``loaded_at`` is the file's arrival time as UTC wall-clock time.
     """
     recs = raw_records(lines, keep=("source_file", "arrived_at"))
-    return recs.select("record", "source_file", F.col("arrived_at").cast("timestamp_ntz").alias("loaded_at"))
+    return recs.select("record", "source_file", utc_wallclock("arrived_at").alias("loaded_at"))
 
 
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
@@ -77,10 +78,10 @@ def staged_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` lists extra input columns passed through unchanged.
     """
     r = F.col("record")
-    is_object = F.schema_of_variant(r).startswith("OBJECT")
 
     def text(name: str):
-        return F.when(is_object, variant_text(variant_field(r, name)))
+        # a field path on an array or scalar record is null, so no type check is needed
+        return variant_text(variant_field(r, name))
 
     am = variant_field(r, "amount")
     am_kind = F.schema_of_variant(am)
@@ -95,7 +96,7 @@ def staged_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         text("order_id").alias("order_id"),
         normalize_email(text("customer_email")).alias("customer_email"),
-        F.when(is_object, amount).alias("amount"),
+        amount.alias("amount"),
         event_ts.alias("event_ts"),
         F.to_date(event_ts).alias("event_date"),
         "source_file",
@@ -368,7 +369,7 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
         F.posexplode_outer(elems).alias("position", "record"),
     )
     staged = staged_sales(
-        exploded.withColumn("loaded_at", F.col("arrived_at").cast("timestamp_ntz")),
+        exploded.withColumn("loaded_at", utc_wallclock("arrived_at")),
         keep=("arrived_at", "_bad", "position"),
     )
     is_valid = F.col("order_id").isNotNull() & is_finite("amount") & (F.col("amount") >= 0)

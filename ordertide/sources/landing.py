@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ordertide.functions.columns import parse_json_value, strip_ws
+from ordertide.functions.columns import json_kind, parse_json_value, strip_ws
 
 # Top-level fields of a landed sales record, in the order bronze keeps them.
 SALES_FIELDS = ("order_id", "customer_email", "amount", "timestamp", "region", "product_sku", "channel", "note")
@@ -29,9 +29,9 @@ def text_schema(fields: Sequence[str]) -> StructType:
 
 
 def json_elements(v: Column) -> Column:
-    """Records of a parsed line: the elements of an array, else the value itself."""
-    is_array = F.schema_of_variant(v).startswith("ARRAY")
-    return F.when(is_array, F.try_variant_get(v, "$", "array<variant>")).otherwise(F.array(v))
+    """Records of a parsed value: the elements of an array, else the value itself."""
+    elements = F.try_variant_get(v, "$", "array<variant>")
+    return F.when(elements.isNotNull(), elements).otherwise(F.array(v))
 
 
 def raw_records(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no", "arrived_at")) -> DataFrame:
@@ -81,8 +81,8 @@ def record_text_fields(
     schema = text_schema(fields)
     v = parse_json_value(F.col("line"))
     parsed = lines.select(*keep, "line", v.alias("_v")).where(F.col("_v").isNotNull())
-    kind = F.schema_of_variant(F.col("_v"))
-    is_object, is_array = kind.startswith("OBJECT"), kind.startswith("ARRAY")
+    kind = json_kind(F.col("line"))
+    is_object, is_array = kind == "object", kind == "array"
     # One scan and one generator: each line becomes a list of (element text,
     # is-object flag); object lines are a one-element list.
     texts = F.when(is_object, F.array(F.col("line"))).when(is_array, F.from_json("line", "array<string>"))

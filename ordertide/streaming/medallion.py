@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
-from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date
+from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date, utc_wallclock
 from ordertide.plans.medallion import MedallionRun, evolve_stored_schema, landing_schema_fields, publish_gold
 from ordertide.sources.landing import SALES_FIELDS, malformed_lines, raw_records, record_text_fields, text_schema
 from ordertide.sources.tables import cluster_table
@@ -199,7 +199,7 @@ def run_raw_variant_load(
     """
     lines = read_landing_stream(spark, landing_dir, files_per_batch)
     raw = raw_records(lines, keep=("source_file", "arrived_at")).select(
-        "record", "source_file", F.col("arrived_at").cast("timestamp_ntz").alias("loaded_at")
+        "record", "source_file", utc_wallclock("arrived_at").alias("loaded_at")
     )
     _run(raw.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/raw").option("path", raw_path))
     bad = malformed_lines(read_landing_stream(spark, landing_dir, files_per_batch)).select("source_file", "line", "reason")
