@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def drop_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,3 +35,16 @@ def rows_after_mark(df: DataFrame, cursor: str, after: dt.datetime) -> DataFrame
 def rows_on_date(df: DataFrame, column: str, day: dt.date) -> DataFrame:
     """One day's rows; a null date never matches."""
     return df.where(F.col(column) == F.lit(day))
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, decided after ``df``'s own projections.
+
+    A plain ``where`` on columns derived from VARIANT or JSON values is pushed
+    by the optimizer below the projections that derive them, so every
+    expression is evaluated twice (once to filter, once to output).  Emitting
+    the kept rows through a generator evaluates them once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    empty = F.array().cast(ArrayType(StructType(df.schema.fields)))
+    return df.select(F.inline(F.when(condition, F.array(row)).otherwise(empty)))

@@ -29,7 +29,7 @@ from ordertide.functions.columns import (
 )
 from ordertide.operators import metrics
 from ordertide.operators.dedup import latest_per_key
-from ordertide.operators.filters import rows_on_date
+from ordertide.operators.filters import keep_rows, rows_on_date
 from ordertide.operators.quality import (
     QualityGateError,
     duplicate_key_count,
@@ -107,7 +107,7 @@ def staged_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def valid_staged(staged: DataFrame) -> DataFrame:
     """Rows eligible for the upsert: a key and a finite amount of at least 0."""
-    return staged.where(F.col("order_id").isNotNull() & is_finite("amount") & (F.col("amount") >= 0))
+    return keep_rows(staged, F.col("order_id").isNotNull() & is_finite("amount") & (F.col("amount") >= 0))
 
 
 def latest_staged_per_order(staged: DataFrame) -> DataFrame:

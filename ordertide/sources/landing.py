@@ -29,9 +29,18 @@ def text_schema(fields: Sequence[str]) -> StructType:
 
 
 def json_elements(v: Column) -> Column:
-    """Records of a parsed value: the elements of an array, else the value itself."""
+    """Records of a parsed value: the elements of an array, else the value itself;
+    no records when the value is null (unparseable text).
+
+    Lines are exploded rather than filtered so the optimizer cannot push a
+    filter below the parse and parse every line twice.
+    """
     elements = F.try_variant_get(v, "$", "array<variant>")
-    return F.when(elements.isNotNull(), elements).otherwise(F.array(v))
+    return (
+        F.when(v.isNull(), F.array().cast("array<variant>"))
+        .when(elements.isNotNull(), elements)
+        .otherwise(F.array(v))
+    )
 
 
 def raw_records(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no", "arrived_at")) -> DataFrame:
@@ -41,7 +50,7 @@ def raw_records(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no
     any other valid JSON value is one record; empty and malformed lines give
     nothing (see :func:`malformed_lines`).
     """
-    parsed = lines.select(*keep, parse_json_value(F.col("line")).alias("_v")).where(F.col("_v").isNotNull())
+    parsed = lines.select(*keep, parse_json_value(F.col("line")).alias("_v"))
     return parsed.select(*keep, F.posexplode(json_elements(F.col("_v"))).alias("position", "record")).select(
         *keep, F.col("position").cast("int").alias("position"), "record"
     )
@@ -80,9 +89,10 @@ def record_text_fields(
     """
     schema = text_schema(fields)
     v = parse_json_value(F.col("line"))
-    parsed = lines.select(*keep, "line", v.alias("_v")).where(F.col("_v").isNotNull())
+    parsed = lines.select(*keep, "line", v.alias("_v"))
     kind = json_kind(F.col("line"))
-    is_object, is_array = kind == "object", kind == "array"
+    valid = F.col("_v").isNotNull()
+    is_object, is_array = valid & (kind == "object"), valid & (kind == "array")
     # One scan and one generator: each line becomes a list of (element text,
     # is-object flag); object lines are a one-element list.
     texts = F.when(is_object, F.array(F.col("line"))).when(is_array, F.from_json("line", "array<string>"))
@@ -104,7 +114,7 @@ def record_text_fields(
 def record_field_names(lines: DataFrame, keep: Sequence[str] = ("source_file", "arrived_at")) -> DataFrame:
     """One row per (record, top-level field name) for JSON-object records."""
     v = parse_json_value(F.col("line"))
-    parsed = lines.select(*keep, v.alias("_v")).where(F.col("_v").isNotNull())
+    parsed = lines.select(*keep, v.alias("_v"))
     objs = parsed.select(*keep, F.explode(json_elements(F.col("_v"))).alias("_e")).where(
         F.schema_of_variant("_e").startswith("OBJECT")
     )
