@@ -41,7 +41,7 @@ from ordertide.operators.quality import (
     rows_on_date_count,
 )
 from ordertide.operators.upsert import TARGET_COLUMNS, merge_insert, merge_update, merge_upsert
-from ordertide.session import fresh_dir, load
+from ordertide.session import fresh_dir, load, spread_small_input
 from ordertide.sources.landing import json_elements, malformed_lines, raw_records
 from ordertide.sources.tables import append_table, overwrite_table, publish_view
 
@@ -362,7 +362,7 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
     are summed per file with a single map-side-combined aggregation.
     """
     v = parse_json_value(F.col("line"))
-    parsed = lines.select("source_file", "arrived_at", v.alias("_v"))
+    parsed = spread_small_input(lines).select("source_file", "arrived_at", v.alias("_v"))
     elems = F.when(F.col("_v").isNull(), F.array().cast("array<variant>")).otherwise(json_elements(F.col("_v")))
     exploded = parsed.select(
         "source_file", "arrived_at", F.col("_v").isNull().alias("_bad"),

@@ -39,3 +39,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/ordertide/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned batch input over all cores before CPU-heavy parsing.
+
+    Large inputs (many files or row groups) already split into at least as many
+    tasks as there are cores and are returned unchanged, so no shuffle is added
+    at scale; a small input read as one or two splits is round-robin
+    repartitioned so JSON parsing does not run on a single core.  Streaming
+    inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

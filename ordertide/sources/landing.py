@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ordertide.functions.columns import json_kind, parse_json_value, strip_ws
+from ordertide.operators.filters import keep_rows
+from ordertide.session import spread_small_input
 
 # Top-level fields of a landed sales record, in the order bronze keeps them.
 SALES_FIELDS = ("order_id", "customer_email", "amount", "timestamp", "region", "product_sku", "channel", "note")
@@ -50,7 +52,7 @@ def raw_records(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no
     any other valid JSON value is one record; empty and malformed lines give
     nothing (see :func:`malformed_lines`).
     """
-    parsed = lines.select(*keep, parse_json_value(F.col("line")).alias("_v"))
+    parsed = spread_small_input(lines).select(*keep, parse_json_value(F.col("line")).alias("_v"))
     return parsed.select(*keep, F.posexplode(json_elements(F.col("_v"))).alias("position", "record")).select(
         *keep, F.col("position").cast("int").alias("position"), "record"
     )
@@ -71,7 +73,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     empty = strip_ws(F.col("line")) == ""
     bad = parse_json_value(F.col("line")).isNull()
     reason = F.when(empty, F.lit("empty")).when(bad, F.lit("malformed"))
-    return lines.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return keep_rows(spread_small_input(lines).select("*", reason.alias("reason")), F.col("reason").isNotNull())
 
 
 def record_text_fields(
@@ -89,7 +91,7 @@ def record_text_fields(
     """
     schema = text_schema(fields)
     v = parse_json_value(F.col("line"))
-    parsed = lines.select(*keep, "line", v.alias("_v"))
+    parsed = spread_small_input(lines).select(*keep, "line", v.alias("_v"))
     kind = json_kind(F.col("line"))
     valid = F.col("_v").isNotNull()
     is_object, is_array = valid & (kind == "object"), valid & (kind == "array")
@@ -114,7 +116,7 @@ def record_text_fields(
 def record_field_names(lines: DataFrame, keep: Sequence[str] = ("source_file", "arrived_at")) -> DataFrame:
     """One row per (record, top-level field name) for JSON-object records."""
     v = parse_json_value(F.col("line"))
-    parsed = lines.select(*keep, v.alias("_v"))
+    parsed = spread_small_input(lines).select(*keep, v.alias("_v"))
     objs = parsed.select(*keep, F.explode(json_elements(F.col("_v"))).alias("_e")).where(
         F.schema_of_variant("_e").startswith("OBJECT")
     )
