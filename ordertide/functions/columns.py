@@ -45,12 +45,17 @@ def json_kind(text: str | Column) -> Column:
 def parse_json_value(text: str | Column) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT, else null.
 
-    ``try_parse_json`` already rejects truncated text and repeated field names;
-    this also rejects text after the value (``{"a": 1} junk``) by checking that
-    the trimmed text ends where a value of its kind must end.
+    The text is parsed once, wrapped in brackets: it holds exactly one value
+    when the wrapped text is an array of exactly one element.  That rejects
+    truncated text, repeated field names and any second value or junk after
+    the first (``{"a": 1} junk``), which a bare parse would ignore.  The last
+    character is also checked against the value's kind, so bracket tricks in
+    the text cannot pose as one value.
     """
     t = _c(text)
-    v = F.try_parse_json(t)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    single = first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     body = strip_ws(t)
     kind = json_kind(t)
     well_ended = (
@@ -59,7 +64,7 @@ def parse_json_value(text: str | Column) -> Column:
         .when(kind == "string", body.endswith('"'))
         .otherwise(body.rlike(_JSON_SCALAR))
     )
-    return F.when(v.isNotNull() & well_ended, v)
+    return F.when(single & well_ended, first)
 
 
 def variant_field(v: str | Column, name: str) -> Column:

@@ -46,3 +46,10 @@ def test_json_value_rejects_trailing_text_and_repeated_keys(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     ok = [r.ok for r in df.select(parse_json_value("t").isNotNull().alias("ok")).collect()]
     assert ok == [True, False, False, True, False, True, True, False, True, False]
+
+
+def test_json_value_rejects_second_values(spark):
+    texts = ['{"a": 1} {"b": 2}', '{"a": 1},{"b": 2}', '"s" "t"', "1] [2", '[{"a": 1}] [2]', "null", " [] "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    ok = [r.ok for r in df.select(parse_json_value("t").isNotNull().alias("ok")).collect()]
+    assert ok == [False, False, False, False, False, True, True]
