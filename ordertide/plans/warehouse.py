@@ -157,6 +157,18 @@ def unloaded_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
     return lines.join(files.distinct(), "source_file", "left_anti")
 
 
+def load_landed_files(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Append records of files not loaded before to ``root/raw`` and their bad lines to
+    ``root/quarantine``; return the whole raw table.
+
+    Rerunning with the same files adds nothing, so each file is loaded once.
+    """
+    new_lines = unloaded_lines(spark, lines, root)
+    append_table(raw_variant_load(new_lines), f"{root}/raw")
+    append_table(quarantine_malformed_lines(new_lines), f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/raw")
+
+
 class RefreshResult(NamedTuple):
     mart: DataFrame
     curated_path: str
@@ -183,10 +195,7 @@ def run_warehouse_refresh(
     ``mart_daily_sales``.  A failing check raises :class:`QualityGateError`
     after the commit (or is only reported when ``raise_on_failure`` is off).
     """
-    new_lines = unloaded_lines(spark, lines, root)
-    append_table(raw_variant_load(new_lines), f"{root}/raw")
-    append_table(quarantine_malformed_lines(new_lines), f"{root}/quarantine")
-    raw = spark.read.parquet(f"{root}/raw")
+    raw = load_landed_files(spark, lines, root)
     merged = merge_upsert(target, latest_staged_per_order(staged_sales(raw)), now)
     curated_path = f"{root}/curated_sales/{now:%Y%m%dT%H%M%S}"
     overwrite_table(merged, curated_path)
@@ -260,12 +269,21 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_sales(raw_variant_load(_lines(spark, tables_dir)))
 
 
+def _load_twice(spark: SparkSession, tables_dir: str) -> str:
+    """Load all landed files into a fresh raw table, then rerun the load (which adds nothing)."""
+    root = fresh_dir(spark, "raw-load")
+    lines = _lines(spark, tables_dir)
+    for _ in range(2):
+        load_landed_files(spark, lines, root)
+    return root
+
+
 def raw_variant_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_variant_load(_lines(spark, tables_dir))
+    return spark.read.parquet(f"{_load_twice(spark, tables_dir)}/raw")
 
 
 def quarantine_malformed_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_malformed_lines(_lines(spark, tables_dir))
+    return spark.read.parquet(f"{_load_twice(spark, tables_dir)}/quarantine")
 
 
 def staged_sales_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,3 +31,10 @@ def test_staging_keeps_every_record(spark):
 def test_file_audit(spark):
     r = warehouse.landing_file_audit(lines(spark)).first()
     assert (r.lines, r.records, r.rejected_lines, r.valid_records) == (10, 5, 5, 1)
+
+
+def test_load_landed_files_once(spark, scratch_dir):
+    for _ in range(2):
+        raw = warehouse.load_landed_files(spark, lines(spark), scratch_dir)
+    assert raw.count() == 5
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 5
