@@ -239,8 +239,12 @@ def run_daily_catch_up(
         new_lines = lines.where(F.col("arrived_at") < F.lit(now_utc))
         if loaded_until is not None:
             new_lines = new_lines.where(F.col("arrived_at") >= F.lit(loaded_until))
-        new_raw = raw_variant_load(new_lines)
-        append_table(new_raw, raw_path)
+        append_table(raw_variant_load(new_lines), raw_path)
+        # this run's records, read back from the raw table instead of parsing the lines again
+        new_raw = spark.read.parquet(raw_path).where(F.col("loaded_at") < F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
+        if loaded_until is not None:
+            start = F.lit(loaded_until.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+            new_raw = new_raw.where(F.col("loaded_at") >= start)
         candidates = valid_staged(staged_sales(new_raw))
         if latest_path is not None:
             candidates = candidates.unionByName(spark.read.parquet(latest_path))
