@@ -187,6 +187,22 @@ class CatchUp(NamedTuple):
     runs: list[ExtractRun]
 
 
+def last_run(spark: SparkSession, control: str, job: str) -> tuple[dt.datetime, dt.datetime] | None:
+    """``(run_at, output_mark)`` of the job's latest stored run, or None before the first run."""
+    try:
+        rows = spark.read.schema(CONTROL_SCHEMA).parquet(control)
+    except Exception:  # the control table does not exist before the first run
+        return None
+    row = (
+        rows.where(F.col("job") == job)
+        .agg(F.max(F.unix_micros("run_at")).alias("at"), F.max(F.unix_micros("output_mark")).alias("mark"))
+        .first()
+    )
+    if row is None or row["at"] is None:
+        return None
+    return EPOCH + dt.timedelta(microseconds=int(row["at"])), EPOCH + dt.timedelta(microseconds=int(row["mark"]))
+
+
 def run_catch_up(
     spark: SparkSession,
     source: DataFrame,
@@ -200,8 +216,14 @@ def run_catch_up(
 
     Run ``k`` sees only versions committed at or before ``times[k]``; its
     clock is ``times[k]``; a control row is stored after each successful run.
+    After a crash, calling it again resumes: runs already recorded in the
+    control table are skipped and the stored mark is used.
     """
     mark = start
+    done = last_run(spark, control, job)
+    if done is not None:
+        last_at, mark = done
+        times = [t for t in times if t > last_at]
     runs = []
     for t in times:
         run = run_incremental_extract(_as_of(source, t), target, mark, t)

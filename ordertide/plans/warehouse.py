@@ -212,6 +212,17 @@ def run_warehouse_refresh(
     return RefreshResult(mart, curated_path, checks, failure)
 
 
+REPLAY_CONTROL_SCHEMA = "run_day date, clock timestamp_ntz, latest_path string, curated_path string"
+
+
+def _last_replay_run(spark: SparkSession, control: str):
+    try:
+        rows = spark.read.schema(REPLAY_CONTROL_SCHEMA).parquet(control)
+    except Exception:  # no run recorded yet
+        return None
+    return rows.orderBy(F.col("run_day").desc()).first()
+
+
 def run_daily_catch_up(
     spark: SparkSession,
     lines: DataFrame,
@@ -227,12 +238,21 @@ def run_daily_catch_up(
     and merges the whole staging history into the current target.  The latest
     valid row per order over the history is carried between runs (``max_by``
     is associative), so each run stages only its new lines.
+
+    A control row is stored after each run; calling the function again after
+    a crash resumes after the last recorded run.  A crash between a run's raw
+    append and its control row repeats that run's raw rows, which are exact
+    copies and change neither the latest rows nor the merge.
     """
-    raw_path = f"{root}/raw"
-    latest_path = None
-    current = target
+    raw_path, control = f"{root}/raw", f"{root}/control"
+    latest_path, current, loaded_until, out = None, target, None, None
     day = first_day
-    loaded_until = None
+    done = _last_replay_run(spark, control)
+    if done is not None:
+        day = done["run_day"] + dt.timedelta(days=1)
+        latest_path, out = done["latest_path"], done["curated_path"]
+        current = spark.read.parquet(out)
+        loaded_until = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
     while day <= last_day:
         now = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         now_utc = now.replace(tzinfo=dt.timezone.utc)
@@ -241,10 +261,9 @@ def run_daily_catch_up(
             new_lines = new_lines.where(F.col("arrived_at") >= F.lit(loaded_until))
         append_table(raw_variant_load(new_lines), raw_path)
         # this run's records, read back from the raw table instead of parsing the lines again
-        new_raw = spark.read.parquet(raw_path).where(F.col("loaded_at") < F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
+        new_raw = spark.read.parquet(raw_path).where(F.col("loaded_at") < _ntz(now))
         if loaded_until is not None:
-            start = F.lit(loaded_until.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
-            new_raw = new_raw.where(F.col("loaded_at") >= start)
+            new_raw = new_raw.where(F.col("loaded_at") >= _ntz(loaded_until))
         candidates = valid_staged(staged_sales(new_raw))
         if latest_path is not None:
             candidates = candidates.unionByName(spark.read.parquet(latest_path))
@@ -253,11 +272,21 @@ def run_daily_catch_up(
         out = f"{root}/curated_sales/{now:%Y%m%d}"
         overwrite_table(merge_upsert(current, spark.read.parquet(latest_path), now), out)
         current = spark.read.parquet(out)
+        record = spark.range(1).select(
+            F.lit(day).alias("run_day"), _ntz(now).alias("clock"),
+            F.lit(latest_path).alias("latest_path"), F.lit(out).alias("curated_path"),
+        )
+        append_table(record, control)
         loaded_until = now_utc
         day += dt.timedelta(days=1)
     return out
 
 
+def _ntz(t: dt.datetime):
+    """A wall-clock literal (``timestamp_ntz``) built from text, independent of time zones."""
+    return F.lit(t.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 # Table-level entry points ---------------------------------------------------------
 
 

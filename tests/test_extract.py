@@ -73,3 +73,14 @@ def test_jdbc_filter_is_pushed(spark, capsys):
     df.explain()
     plan = capsys.readouterr().out
     assert "GreaterThan(updated_at,2025-01-10" in plan
+
+
+def test_catch_up_resumes_after_interruption(spark, scratch_dir):
+    src = source(spark, [(1, "5.00", "paid", t(1), t(1, 5)), (2, "6.00", "paid", t(2), t(2, 5)),
+                         (3, "7.00", "paid", t(3), t(3, 5))])
+    start = dt.datetime(2024, 12, 31, tzinfo=UTC)
+    first = extract.run_catch_up(spark, src, f"{scratch_dir}/o", f"{scratch_dir}/c", "job", start, [t(2), t(3)])
+    rest = extract.run_catch_up(spark, src, f"{scratch_dir}/o", f"{scratch_dir}/c", "job", start, [t(2), t(3), t(4)])
+    assert [r.rows_written for r in first.runs] == [1, 1]
+    assert [r.rows_written for r in rest.runs] == [1] and rest.runs[0].input_mark == t(2, 5)
+    assert sorted(r.order_id for r in extract.read_curated_orders(spark, f"{scratch_dir}/o").collect()) == [1, 2, 3]

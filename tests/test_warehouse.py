@@ -68,3 +68,19 @@ def test_refresh_rerun_loads_files_once(spark, scratch_dir):
     row = spark.read.parquet(again.curated_path).first()
     assert row.created_at == dt.datetime(2025, 1, 2) and row.updated_at == dt.datetime(2025, 1, 3)
     assert [c[0] for c in again.checks] == ["daily_rows", "null_keys", "duplicate_keys", "invalid_amounts"]
+
+
+def test_replay_resumes(spark, scratch_dir):
+    def at(d):
+        return dt.datetime(2025, 1, d, 9, tzinfo=UTC)
+
+    rows = [(d, f"s3a://d/{d}.json", 1, at(d), '{"order_id": "k%d", "amount": %d}' % (d, d)) for d in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, LINES)
+    target = spark.createDataFrame([], TARGET)
+    warehouse.run_daily_catch_up(spark, lines, target, scratch_dir, dt.date(2025, 1, 1), dt.date(2025, 1, 2))
+    out = warehouse.run_daily_catch_up(spark, lines, target, scratch_dir, dt.date(2025, 1, 1), dt.date(2025, 1, 3))
+    got = {r.order_id: r for r in spark.read.parquet(out).collect()}
+    assert set(got) == {"k1", "k2", "k3"}
+    assert got["k1"].created_at == dt.datetime(2025, 1, 2) and got["k3"].created_at == dt.datetime(2025, 1, 4)
+    assert all(r.updated_at == dt.datetime(2025, 1, 4) for r in got.values())
+    assert spark.read.parquet(f"{scratch_dir}/raw").count() == 3
