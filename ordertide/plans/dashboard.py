@@ -117,7 +117,7 @@ def sales_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB or Spark) over the tables registered as views under their
+# Checking SQL (DuckDB or Spark) over the tables registered as views under their
 # names; tests compare the jobs above with these statements.
 _METRICS_CTE = """
 WITH m AS (

@@ -313,7 +313,7 @@ def read_partition_range_query(spark: SparkSession, tables_dir: str) -> DataFram
     return read_partition_range(table, *DEFAULT_RANGE).select(*CURATED_COLUMNS)
 
 
-# Reference SQL over the tables registered as views under their names, with the
+# Checking SQL over the tables registered as views under their names, with the
 # entry points' mark (2025-03-01) and clock (2025-04-21); tests compare the jobs
 # above with these statements.
 _CLEAN_CTE = """

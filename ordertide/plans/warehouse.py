@@ -437,7 +437,7 @@ def landing_file_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_file_audit(_lines(spark, tables_dir))
 
 
-# Reference SQL over the tables registered as views under their names; tests
+# Checking SQL over the tables registered as views under their names; tests
 # compare the curated-table jobs above with these statements.
 MART_DAILY_SALES_SQL = """
 SELECT event_date, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count,

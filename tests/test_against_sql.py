@@ -1,4 +1,4 @@
-"""Jobs over the sf0.001 tables against their reference SQL run in DuckDB."""
+"""Jobs over the sf0.001 tables against their checking SQL run in DuckDB."""
 
 import datetime as dt
 import decimal
@@ -70,7 +70,7 @@ def duck(tables_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables_dir, duck, job, sql):
+def test_job_matches_checking_sql(spark, tables_dir, duck, job, sql):
     got = rows(job(spark, tables_dir).collect())
     want = rows(duck.execute(sql).fetchall())
     assert got == want

@@ -1,4 +1,4 @@
-"""Silver semantics against a brute-force reference on small landed files built here.
+"""Silver semantics against a brute-force model on small landed files built here.
 
 All records are made up for the tests.
 """

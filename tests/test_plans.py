@@ -45,3 +45,13 @@ def test_no_python_udfs(spark, tables_dir, job, capsys):
     plan = plan_of(job(spark, tables_dir), capsys)
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_trend_is_oldest_first_and_staged_days_newest_first(spark, tables_dir):
+    trend = [r.event_date for r in dashboard.daily_trend(spark, tables_dir).collect()]
+    assert trend == sorted(trend)
+    months = [r.month_start for r in dashboard.monthly_revenue_trend(spark, tables_dir).collect()]
+    assert months == sorted(months)
+    days = [r.event_date for r in warehouse.staged_rows_by_day_query(spark, tables_dir).collect()]
+    assert days[0] is None
+    assert days[1:] == sorted(days[1:], reverse=True)
