@@ -2,8 +2,10 @@
 
 Parquet has no MERGE, so the merge is a pure transform that produces the
 whole new table; the caller writes it to a new folder and switches readers to
-it.  Target rows with a null key can never match, so they bypass the join
-instead of being hashed into one shuffle partition.
+it.  Target rows with a null key can never match, so they bypass the joins
+instead of being hashed into one shuffle partition; updates are a left join
+from the target (skewed target keys can be split by adaptive execution) and
+inserts an anti join against the de-duplicated target keys.
 """
 
 from __future__ import annotations
@@ -56,22 +58,39 @@ def merge_upsert(
     keyed = target.where(F.col(key).isNotNull()).select(*cols)
     src = _source_payload(source, key)
 
-    # One full outer join: each side is shuffled once on the key.
-    joined = keyed.join(src, keyed[key] == src["_s_key"], "full_outer")
-    in_target = F.col(key).isNotNull()
-    in_source = F.col("_s_present").isNotNull()
-    take_source = ~in_target | (in_source & F.lit(update))
-    touched = in_target & in_source & F.lit(update)
-    merged = joined.select(
-        F.coalesce(F.col(key), F.col("_s_key")).alias(key),
-        *[F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in PAYLOAD_COLUMNS],
-        F.when(in_target, F.col("created_at")).otherwise(now_col).alias("created_at"),
-        F.when(touched | ~in_target, now_col).otherwise(F.col("updated_at")).alias("updated_at"),
-        in_target.alias("_in_target"),
-    )
-    if not insert:
-        merged = merged.where(F.col("_in_target"))
-    return null_keys.unionByName(merged.drop("_in_target")).select(*cols)
+    parts = [null_keys]
+    if update:
+        # Left join from the target side: adaptive execution can split a key
+        # that holds a large share of the target, which a full outer join
+        # could not do.  The source holds one row per key.
+        joined = keyed.join(src, keyed[key] == src["_s_key"], "left")
+        matched = F.col("_s_present").isNotNull()
+        parts.append(
+            joined.select(
+                key,
+                *[F.when(matched, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in PAYLOAD_COLUMNS],
+                "created_at",
+                F.when(matched, now_col).otherwise(F.col("updated_at")).alias("updated_at"),
+            )
+        )
+    else:
+        parts.append(keyed)
+    if insert:
+        # Target keys are de-duplicated (combined map-side) before the anti join.
+        held = keyed.select(F.col(key).alias("_t_key")).distinct()
+        new = src.join(held, src["_s_key"] == held["_t_key"], "left_anti")
+        parts.append(
+            new.select(
+                F.col("_s_key").alias(key),
+                *[F.col(f"_s_{c}").alias(c) for c in PAYLOAD_COLUMNS],
+                now_col.alias("created_at"),
+                now_col.alias("updated_at"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*cols)
 
 
 def merge_update(target: DataFrame, source: DataFrame, now: dt.datetime, key: str = "order_id") -> DataFrame:
