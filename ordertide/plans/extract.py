@@ -25,7 +25,13 @@ from ordertide.operators.dedup import dedup_by_key, latest_per_key
 from ordertide.operators.filters import drop_null_rows, keep_non_negative, rows_after_mark
 from ordertide.operators.quality import enforce, key_checks
 from ordertide.session import checkpoint_root, fresh_dir, load
-from ordertide.sources.tables import append_partitioned, append_table, read_partition_range, register_partitioned_folder
+from ordertide.sources.tables import (
+    append_partitioned,
+    append_table,
+    read_if_exists,
+    read_partition_range,
+    register_partitioned_folder,
+)
 
 UTC = dt.timezone.utc
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=UTC)
@@ -156,9 +162,8 @@ def record_control_row(spark: SparkSession, control: str, job: str, run: Extract
 
 def current_marks(spark: SparkSession, control: str, job: str, start: dt.datetime) -> DataFrame:
     """Per job: greatest stored output mark (``start`` when none) and number of runs."""
-    try:
-        rows = spark.read.schema(CONTROL_SCHEMA).parquet(control)
-    except Exception:  # the control table does not exist before the first run
+    rows = read_if_exists(spark, control, CONTROL_SCHEMA)
+    if rows is None:
         rows = spark.createDataFrame([], CONTROL_SCHEMA)
     seed = spark.createDataFrame([(job,)], "job string")
     per_job = rows.groupBy("job").agg(F.max("output_mark").alias("_m"), F.count(F.lit(1)).alias("runs"))
@@ -189,9 +194,8 @@ class CatchUp(NamedTuple):
 
 def last_run(spark: SparkSession, control: str, job: str) -> tuple[dt.datetime, dt.datetime] | None:
     """``(run_at, output_mark)`` of the job's latest stored run, or None before the first run."""
-    try:
-        rows = spark.read.schema(CONTROL_SCHEMA).parquet(control)
-    except Exception:  # the control table does not exist before the first run
+    rows = read_if_exists(spark, control, CONTROL_SCHEMA)
+    if rows is None:
         return None
     row = (
         rows.where(F.col("job") == job)

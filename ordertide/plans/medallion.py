@@ -38,6 +38,7 @@ from ordertide.sources.tables import (
     compact_table,
     create_partitioned_table,
     overwrite_table,
+    read_if_exists,
 )
 
 LATENESS = "INTERVAL 1 DAY"
@@ -171,11 +172,9 @@ def run_medallion_batch(
     """
     bronze_path = f"{root}/bronze"
     new = bronze_records(lines, ingestion_ts)
-    try:
-        seen = spark.read.parquet(bronze_path).select("source_file").distinct()
-        new = new.join(seen, "source_file", "left_anti")
-    except Exception:  # no bronze table yet
-        pass
+    existing = read_if_exists(spark, bronze_path)
+    if existing is not None:
+        new = new.join(existing.select("source_file").distinct(), "source_file", "left_anti")
     append_table(new, bronze_path)
     silver_path = f"{root}/silver"
     overwrite_table(silver_from_bronze(spark.read.parquet(bronze_path)), silver_path)
@@ -187,10 +186,8 @@ def run_medallion_batch(
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
     """The gold table, or an empty one with gold's schema when it was never published."""
-    try:
-        return spark.read.parquet(gold_path)
-    except Exception:  # gold not written (gate failed on the first run)
-        return spark.createDataFrame([], GOLD_SCHEMA)
+    gold = read_if_exists(spark, gold_path)
+    return gold if gold is not None else spark.createDataFrame([], GOLD_SCHEMA)
 
 
 def landing_schema_fields(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -213,11 +210,8 @@ def evolve_stored_schema(
     collected to the driver.
     """
     current: list[str] = []
-    latest = None
-    try:
-        latest = spark.read.parquet(store).orderBy(F.col("version").desc()).first()
-    except Exception:  # no stored schema yet
-        latest = None
+    stored = read_if_exists(spark, store)
+    latest = None if stored is None else stored.orderBy(F.col("version").desc()).first()
     if latest is not None:
         current = [f.name for f in StructType.fromJson(json.loads(latest["schema"])).fields]
     names = [r["field_name"] for r in fields.orderBy("first_seen_file", "field_name").select("field_name").collect()]

@@ -43,7 +43,7 @@ from ordertide.operators.quality import (
 from ordertide.operators.upsert import TARGET_COLUMNS, merge_insert, merge_update, merge_upsert
 from ordertide.session import fresh_dir, load, spread_small_input
 from ordertide.sources.landing import json_elements, malformed_lines, raw_records
-from ordertide.sources.tables import append_table, overwrite_table, publish_view
+from ordertide.sources.tables import append_table, overwrite_table, publish_view, read_if_exists
 
 # Clock and calendar day used by the table-level entry points.
 DEFAULT_NOW = dt.datetime(2025, 4, 15)
@@ -145,10 +145,9 @@ def unloaded_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
     """Lines of files not yet loaded into ``root``'s raw or quarantine tables."""
     loaded = []
     for table in ("raw", "quarantine"):
-        try:
-            loaded.append(spark.read.parquet(f"{root}/{table}").select("source_file"))
-        except Exception:  # table not created yet
-            continue
+        existing = read_if_exists(spark, f"{root}/{table}")
+        if existing is not None:
+            loaded.append(existing.select("source_file"))
     if not loaded:
         return lines
     files = loaded[0]
@@ -216,11 +215,8 @@ REPLAY_CONTROL_SCHEMA = "run_day date, clock timestamp_ntz, latest_path string,
 
 
 def _last_replay_run(spark: SparkSession, control: str):
-    try:
-        rows = spark.read.schema(REPLAY_CONTROL_SCHEMA).parquet(control)
-    except Exception:  # no run recorded yet
-        return None
-    return rows.orderBy(F.col("run_day").desc()).first()
+    rows = read_if_exists(spark, control, REPLAY_CONTROL_SCHEMA)
+    return None if rows is None else rows.orderBy(F.col("run_day").desc()).first()
 
 
 def run_daily_catch_up(

@@ -34,7 +34,7 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date, utc_wallclock
 from ordertide.plans.medallion import MedallionRun, evolve_stored_schema, landing_schema_fields, publish_gold
 from ordertide.sources.landing import SALES_FIELDS, malformed_lines, raw_records, record_text_fields, text_schema
-from ordertide.sources.tables import cluster_table
+from ordertide.sources.tables import cluster_table, read_if_exists
 
 SILVER_COLUMNS = ("order_id", "customer_email", "amount", "event_ts", "event_date", "region", "product_sku", "source_file")
 SILVER_SCHEMA = StructType(
@@ -217,12 +217,8 @@ def new_landing_fields(spark: SparkSession, landing_dir: str, store: str) -> lis
     (``modifiedAfter`` prunes the listing), so each inference reads new input
     only.  Returns the widened field list.
     """
-    since = None
-    try:
-        last = spark.read.parquet(store).agg(F.max("inferred_until")).first()[0]
-        since = last
-    except Exception:  # nothing stored yet
-        pass
+    stored = read_if_exists(spark, store)
+    since = None if stored is None else stored.agg(F.max("inferred_until")).first()[0]
     reader = spark.read.format("text").option("recursiveFileLookup", "true")
     if since is not None:
         reader = reader.option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S"))
