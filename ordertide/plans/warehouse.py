@@ -375,7 +375,9 @@ def orders_on_date_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_staging_curated_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = _staged(spark, tables_dir)
+    # staging is read twice (counts and upsert), so the raw layer is stored first
+    raw = load_landed_files(spark, _lines(spark, tables_dir), fresh_dir(spark, "reconcile"))
+    staged = staged_sales(raw)
     merged = merge_upsert(_curated(spark, tables_dir), latest_staged_per_order(staged), DEFAULT_NOW)
     return reconcile_layers(staged, merged)
 

@@ -218,10 +218,11 @@ def new_landing_fields(spark: SparkSession, landing_dir: str, store: str) -> lis
     only.  Returns the widened field list.
     """
     stored = read_if_exists(spark, store)
-    since = None if stored is None else stored.agg(F.max("inferred_until")).first()[0]
+    since_us = None if stored is None else stored.agg(F.max(F.unix_micros("inferred_until"))).first()[0]
     reader = spark.read.format("text").option("recursiveFileLookup", "true")
-    if since is not None:
-        reader = reader.option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S"))
+    if since_us is not None:
+        since = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(since_us))
+        reader = reader.option("timeZone", "UTC").option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S"))
     lines = reader.load(landing_dir).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
