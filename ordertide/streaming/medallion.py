@@ -16,10 +16,10 @@ backlog and stops, which is how a scheduled job uses it.  At scale, choose the
 RocksDB state store provider and size ``spark.sql.shuffle.partitions`` before
 the first run, since the checkpoint fixes the number of state partitions.
 
-Spark drops a row as late when its event time is at or before the watermark;
-the batch functions in :mod:`ordertide.plans.medallion` state the bound as
-strictly earlier.  The two differ only for a record exactly one day behind the
-running maximum.
+Spark drops a row as late when its event time is at or before the watermark,
+while a record is late only when it is *more* than the allowed delay behind;
+the watermark delay therefore carries one extra millisecond, which makes the
+two agree for timestamps of millisecond precision.
 """
 
 from __future__ import annotations
@@ -149,7 +149,9 @@ def run_silver(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(bronze_path)
     )
-    clean = clean_bronze(bronze).withWatermark("event_ts", delay)
+    # Spark drops rows at or before the watermark; one extra millisecond makes
+    # that "strictly more than ``delay`` behind" for millisecond timestamps.
+    clean = clean_bronze(bronze).withWatermark("event_ts", f"{delay} 1 millisecond")
     dedup = clean.dropDuplicatesWithinWatermark(["order_id"]) if bounded else clean.dropDuplicates(["order_id"])
     _run(
         dedup.select(*SILVER_COLUMNS)

@@ -35,3 +35,13 @@ def test_late_and_duplicate_records(spark, scratch_dir, bounded, expected):
     assert got == expected
     run_silver(spark, bronze, silver, chk, bounded=bounded)
     assert sorted(r.order_id for r in spark.read.parquet(silver).collect()) == expected
+
+
+def test_record_exactly_one_day_behind_is_kept(spark, scratch_dir):
+    bronze, silver, chk = f"{scratch_dir}/bronze", f"{scratch_dir}/silver", f"{scratch_dir}/chk"
+    batches = [[("a", "2024-01-10 00:00:00")],
+               [("edge", "2024-01-09 00:00:00"), ("over", "2024-01-08 23:59:59.999")]]
+    for k, rows in enumerate(batches):
+        write_batch(spark, bronze, k, rows)
+        run_silver(spark, bronze, silver, chk)
+    assert sorted(r.order_id for r in spark.read.parquet(silver).collect()) == ["a", "edge"]
