@@ -13,7 +13,7 @@ import datetime as dt
 import warnings
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.columns import (
@@ -431,6 +431,31 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_records_audit(lines: DataFrame) -> DataFrame:
+    """Per landed file: raw records, and records that are exact copies of a record in an earlier file.
+
+    Records are compared by a hash of their canonical JSON (VARIANT objects keep
+    fields in key order).  Copies are first counted per (record, file), which
+    collapses repeats map-side, so a record re-sent in many files costs one row
+    per file, not per copy; files are ordered by arrival time, then path.
+    """
+    recs = raw_records(lines, keep=("source_file", "arrived_at")).select(
+        "source_file", "arrived_at", F.sha2(F.to_json("record"), 256).alias("_h")
+    )
+    per_file = recs.groupBy("_h", "source_file", "arrived_at").agg(F.count(F.lit(1)).alias("_n"))
+    first = Window.partitionBy("_h").orderBy("arrived_at", "source_file")
+    ranked = per_file.withColumn("_later", F.row_number().over(first) > 1)
+    return ranked.groupBy("source_file").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.sum("_n").cast("bigint").alias("records"),
+        F.sum(F.when(F.col("_later"), F.col("_n")).otherwise(0)).cast("bigint").alias("resent_records"),
+    )
+
+
+def resent_records_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resent_records_audit(_lines(spark, tables_dir))
+
+
 def landing_file_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_file_audit(_lines(spark, tables_dir))
 

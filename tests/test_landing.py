@@ -38,3 +38,31 @@ def test_load_landed_files_once(spark, scratch_dir):
         raw = warehouse.load_landed_files(spark, lines(spark), scratch_dir)
     assert raw.count() == 5
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 5
+
+
+def test_resent_records_audit_matches_brute_force(spark):
+    import json as _json
+
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, "f1", 1, at, '{"order_id": "a", "amount": 1}'),
+        (2, "f1", 2, at, '{"order_id": "a", "amount": 1}'),
+        (3, "f2", 1, at + dt.timedelta(hours=1), '{"amount": 1, "order_id": "a"}'),
+        (4, "f2", 2, at + dt.timedelta(hours=1), '[{"order_id": "b"}, {"order_id": "a", "amount": 1}]'),
+        (5, "f3", 1, at + dt.timedelta(hours=2), '{"order_id": "b"}'),
+        (6, "f3", 2, at + dt.timedelta(hours=2), 'broken'),
+    ]
+    got = {r.source_file: (r.records, r.resent_records)
+           for r in warehouse.resent_records_audit(spark.createDataFrame(rows, LINES)).collect()}
+    first_file, want = {}, {}
+    for _, f, _, _, line in rows:
+        try:
+            v = _json.loads(line)
+        except ValueError:
+            continue
+        for rec in (v if isinstance(v, list) else [v]):
+            key = _json.dumps(rec, sort_keys=True)
+            first_file.setdefault(key, f)
+            n, resent = want.get(f, (0, 0))
+            want[f] = (n + 1, resent + (first_file[key] != f))
+    assert got == want
