@@ -45,6 +45,22 @@ def json_elements(v: Column) -> Column:
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its parsed value ``_v`` (null when the text is not exactly one JSON value).
+
+    Jobs that need both the records and the rejected lines of the same input
+    parse once with this and derive both from the result.
+    """
+    return spread_small_input(lines).select("*", parse_json_value(F.col("line")).alias("_v"))
+
+
+def records_of(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Records of already parsed lines (see :func:`raw_records`)."""
+    return parsed.select(*keep, F.posexplode(json_elements(F.col("_v"))).alias("position", "record")).select(
+        *keep, F.col("position").cast("int").alias("position"), "record"
+    )
+
+
 def raw_records(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no", "arrived_at")) -> DataFrame:
     """One row per record as a VARIANT, with its array ``position`` (0 for non-array lines).
 
@@ -53,9 +69,7 @@ def raw_records(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no
     nothing (see :func:`malformed_lines`).
     """
     parsed = spread_small_input(lines).select(*keep, parse_json_value(F.col("line")).alias("_v"))
-    return parsed.select(*keep, F.posexplode(json_elements(F.col("_v"))).alias("position", "record")).select(
-        *keep, F.col("position").cast("int").alias("position"), "record"
-    )
+    return records_of(parsed, keep)
 
 
 def add_lineage(df: DataFrame, loaded_at: dt.datetime | None = None, column: str = "ingestion_ts") -> DataFrame:
@@ -68,12 +82,16 @@ def add_lineage(df: DataFrame, loaded_at: dt.datetime | None = None, column: str
     return df.withColumns({"source_file": F.col("_metadata.file_path"), column: ts})
 
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejected lines of already parsed lines (see :func:`malformed_lines`)."""
+    empty = strip_ws(F.col("line")) == ""
+    reason = F.when(empty, F.lit("empty")).when(F.col("_v").isNull(), F.lit("malformed"))
+    return keep_rows(parsed.select("*", reason.alias("reason")), F.col("reason").isNotNull()).drop("_v")
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines that are empty (``reason='empty'``) or not exactly one JSON value (``'malformed'``)."""
-    empty = strip_ws(F.col("line")) == ""
-    bad = parse_json_value(F.col("line")).isNull()
-    reason = F.when(empty, F.lit("empty")).when(bad, F.lit("malformed"))
-    return keep_rows(spread_small_input(lines).select("*", reason.alias("reason")), F.col("reason").isNotNull())
+    return rejects_of(parse_lines(lines))
 
 
 def record_text_fields(
