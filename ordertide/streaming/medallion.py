@@ -79,25 +79,39 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_batch:
 _CURRENT_WATERMARK_CONF = ("spark.sql.streaming.statefulOperator.allowMultiple", "false")
 
 
-def _run(writer, spark: SparkSession | None = None) -> None:
+def _run(writer, spark: SparkSession | None = None, confs: dict[str, str] | None = None) -> None:
+    """Start a backlog run with ``confs`` in force at query start, then wait for it.
+
+    The query copies the session at start, so the settings stay with it while
+    the caller's session is restored right away.
+    """
+    previous = {}
     if spark is not None:
-        key, value = _CURRENT_WATERMARK_CONF
-        previous = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-        try:
-            query = writer.trigger(availableNow=True).start()
-        finally:
-            if previous is None:
+        for key, value in (confs or {}).items():
+            previous[key] = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        for key, value in previous.items():
+            if value is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, previous)
-    else:
-        query = writer.trigger(availableNow=True).start()
+                spark.conf.set(key, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _stateful_confs(state_partitions: int | None) -> dict[str, str]:
+    key, value = _CURRENT_WATERMARK_CONF
+    confs = {key: value}
+    if state_partitions is not None:
+        # fixed by the checkpoint on the first run; later runs keep the stored number
+        confs["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return confs
+
+
 def run_bronze(
     spark: SparkSession,
     landing_dir: str,
@@ -142,8 +156,14 @@ def run_silver(
     delay: str = "1 day",
     bounded: bool = False,
     files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> None:
-    """Clean, watermark and deduplicate new bronze rows into silver."""
+    """Clean, watermark and deduplicate new bronze rows into silver.
+
+    ``state_partitions`` sets the number of dedup state partitions on the first
+    run (the session's shuffle partitions otherwise); size it for the number of
+    distinct orders expected.
+    """
     bronze = (
         spark.readStream.schema(bronze_schema(fields))
         .option("maxFilesPerTrigger", files_per_batch)
@@ -159,10 +179,13 @@ def run_silver(
         .option("checkpointLocation", checkpoint)
         .option("path", silver_path),
         spark,
+        _stateful_confs(state_partitions),
     )
 
 
-def run_streaming_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str) -> None:
+def run_streaming_gold(
+    spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str, state_partitions: int | None = None
+) -> None:
     """Maintain the daily aggregate from the silver stream.
 
     Silver holds one row per order, so the distinct order count per day is the
@@ -179,7 +202,11 @@ def run_streaming_gold(spark: SparkSession, silver_path: str, gold_path: str, ch
     def replace_gold(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(gold_path)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(replace_gold).option("checkpointLocation", checkpoint))
+    _run(
+        agg.writeStream.outputMode("complete").foreachBatch(replace_gold).option("checkpointLocation", checkpoint),
+        spark,
+        _stateful_confs(state_partitions),
+    )
 
 
 def run_raw_variant_load(
@@ -242,6 +269,7 @@ def run_medallion_stream(
     root: str,
     ingestion_ts: dt.datetime,
     files: int = 4,
+    state_partitions: int | None = None,
 ) -> MedallionRun:
     """The medallion job on streams: schema, bronze, silver, gate, gold, clustered silver.
 
@@ -252,7 +280,8 @@ def run_medallion_stream(
     fields = new_landing_fields(spark, landing_dir, f"{root}/schema") or list(SALES_FIELDS)
     run_bronze(spark, landing_dir, f"{root}/bronze", f"{root}/_chk/bronze", ingestion_ts, fields)
     all_fields = list(dict.fromkeys(list(SALES_FIELDS) + fields))
-    run_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_chk/silver", all_fields)
+    run_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_chk/silver", all_fields,
+               state_partitions=state_partitions)
     checks = publish_gold(spark, f"{root}/silver", root)
     cluster_table(spark.read.parquet(f"{root}/silver"), f"{root}/silver_clustered", "order_id", files)
     return MedallionRun(f"{root}/gold", f"{root}/silver", f"{root}/silver_clustered", checks)
