@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import dimensional, metrics
 from ordertide.session import fresh_dir, load
-from ordertide.sources.tables import overwrite_table, publish_view
+from ordertide.sources.tables import publish_view, write_table
 
 # Slicer selection used by the table-level KPI slice: two regions and two
 # categories as they are stored in order_lines.
@@ -105,9 +105,9 @@ class StarSchema(NamedTuple):
 def build_star_schema(lines: DataFrame, out_dir: str) -> StarSchema:
     """Write product, region and date dimensions under ``out_dir``; return the fact."""
     paths = {k: f"{out_dir}/{k}_dim" for k in ("product", "region", "date")}
-    overwrite_table(dimensional.product_dimension(lines), paths["product"])
-    overwrite_table(dimensional.region_dimension(lines), paths["region"])
-    overwrite_table(dimensional.date_dimension(lines), paths["date"])
+    write_table(dimensional.product_dimension(lines), paths["product"])
+    write_table(dimensional.region_dimension(lines), paths["region"])
+    write_table(dimensional.date_dimension(lines), paths["date"])
     return StarSchema(dimensional.sales_fact(lines), paths["product"], paths["region"], paths["date"])
 
 

@@ -37,8 +37,13 @@ from ordertide.sources.tables import (
     cluster_table,
     compact_table,
     create_partitioned_table,
-    overwrite_table,
+    commit_version,
+    current_version,
+    new_version_path,
+    publish_version,
+    read_current,
     read_if_exists,
+    write_table,
 )
 
 LATENESS = "INTERVAL 1 DAY"
@@ -153,19 +158,29 @@ class MedallionRun(NamedTuple):
 
 
 def publish_gold(spark: SparkSession, silver_path: str, root: str, *, filtered: bool = False) -> list[tuple[str, int, bool]]:
-    """Gate silver, then replace gold; a failing check raises and leaves gold untouched."""
+    """Gate silver, then replace gold (a new version of ``root/gold``, schema included).
+
+    A failing check raises before anything is written, so gold stays as it was.
+    """
     silver = spark.read.parquet(silver_path)
     if filtered:
         silver = drop_invalid_silver(silver)
     checks = enforce(silver_quality_gate(silver))
-    overwrite_table(metrics.daily_sales(silver), f"{root}/gold")
+    publish_version(metrics.daily_sales(silver), f"{root}/gold")
     return checks
 
 
+def cluster_version(spark: SparkSession, silver_path: str, table_root: str, files: int) -> str:
+    """Write silver clustered by ``order_id`` as a new version of ``table_root``."""
+    number, path = new_version_path(spark, table_root)
+    cluster_table(spark.read.parquet(silver_path), path, "order_id", files)
+    return commit_version(spark, table_root, number, path)
+
+
 def run_medallion_batch(
     spark: SparkSession, lines: DataFrame, root: str, ingestion_ts: dt.datetime, *, filtered: bool = False
 ) -> MedallionRun:
-    """Bronze append, silver rebuild, gate, gold overwrite, clustered silver copy.
+    """Bronze append, silver rebuild, gate, gold replacement, clustered silver copy.
 
     Files already in bronze are not appended again, so a rerun with no new
     files leaves bronze and silver unchanged.
@@ -176,17 +191,15 @@ def run_medallion_batch(
     if existing is not None:
         new = new.join(existing.select("source_file").distinct(), "source_file", "left_anti")
     append_table(new, bronze_path)
-    silver_path = f"{root}/silver"
-    overwrite_table(silver_from_bronze(spark.read.parquet(bronze_path)), silver_path)
+    silver_path = publish_version(silver_from_bronze(spark.read.parquet(bronze_path)), f"{root}/silver")
     checks = publish_gold(spark, silver_path, root, filtered=filtered)
-    clustered = f"{root}/silver_clustered"
-    cluster_table(spark.read.parquet(silver_path), clustered, "order_id", DEFAULT_FILES)
-    return MedallionRun(f"{root}/gold", silver_path, clustered, checks)
+    clustered = cluster_version(spark, silver_path, f"{root}/silver_clustered", DEFAULT_FILES)
+    return MedallionRun(current_version(spark, f"{root}/gold"), silver_path, clustered, checks)
 
 
-def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    """The gold table, or an empty one with gold's schema when it was never published."""
-    gold = read_if_exists(spark, gold_path)
+def read_gold(spark: SparkSession, gold_root: str) -> DataFrame:
+    """The current gold table, or an empty one with gold's schema when it was never published."""
+    gold = read_current(spark, gold_root)
     return gold if gold is not None else spark.createDataFrame([], GOLD_SCHEMA)
 
 
@@ -265,7 +278,7 @@ def null_date_check_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_daily_sales_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'gold')}/gold"
-    overwrite_table(metrics.daily_sales(_silver(spark, tables_dir)), path)
+    write_table(metrics.daily_sales(_silver(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
 

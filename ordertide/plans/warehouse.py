@@ -43,7 +43,7 @@ from ordertide.operators.quality import (
 from ordertide.operators.upsert import TARGET_COLUMNS, merge_insert, merge_update, merge_upsert
 from ordertide.session import fresh_dir, load, spread_small_input
 from ordertide.sources.landing import json_elements, malformed_lines, raw_records
-from ordertide.sources.tables import append_table, overwrite_table, publish_view, read_if_exists
+from ordertide.sources.tables import append_table, publish_version, publish_view, read_if_exists, write_table
 
 # Clock and calendar day used by the table-level entry points.
 DEFAULT_NOW = dt.datetime(2025, 4, 15)
@@ -196,8 +196,7 @@ def run_warehouse_refresh(
     """
     raw = load_landed_files(spark, lines, root)
     merged = merge_upsert(target, latest_staged_per_order(staged_sales(raw)), now)
-    curated_path = f"{root}/curated_sales/{now:%Y%m%dT%H%M%S}"
-    overwrite_table(merged, curated_path)
+    curated_path = publish_version(merged, f"{root}/curated_sales")
     curated = spark.read.parquet(curated_path)
     mart = publish_view(metrics.mart_daily_sales(curated), "mart_daily_sales")
     failure = None
@@ -263,10 +262,8 @@ def run_daily_catch_up(
         candidates = valid_staged(staged_sales(new_raw))
         if latest_path is not None:
             candidates = candidates.unionByName(spark.read.parquet(latest_path))
-        latest_path = f"{root}/latest/{now:%Y%m%d}"
-        overwrite_table(latest_staged_per_order(candidates), latest_path)
-        out = f"{root}/curated_sales/{now:%Y%m%d}"
-        overwrite_table(merge_upsert(current, spark.read.parquet(latest_path), now), out)
+        latest_path = publish_version(latest_staged_per_order(candidates), f"{root}/latest")
+        out = publish_version(merge_upsert(current, spark.read.parquet(latest_path), now), f"{root}/curated_sales")
         current = spark.read.parquet(out)
         record = spark.range(1).select(
             F.lit(day).alias("run_day"), _ntz(now).alias("clock"),
@@ -326,7 +323,7 @@ def latest_staged_per_order_query(spark: SparkSession, tables_dir: str) -> DataF
 def merge_upsert_curated_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = merge_upsert(_curated(spark, tables_dir), latest_staged_per_order(_staged(spark, tables_dir)), DEFAULT_NOW)
     path = f"{fresh_dir(spark, 'curated-sales')}/curated_sales"
-    overwrite_table(merged, path)
+    write_table(merged, path)
     return spark.read.parquet(path)
 
 

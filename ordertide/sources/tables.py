@@ -1,12 +1,15 @@
 """Parquet table readers and writers.
 
-Tables are plain Parquet folders.  Writers never overwrite the folder a job is
-reading from: a rewrite (compaction, clustering, upsert) goes to a new folder.
+Tables are plain Parquet folders.  Nothing is ever overwritten or deleted: new
+tables are written to new folders, appends add files, and a table that a job
+replaces (gold, silver, an upserted target) gets a new version folder plus one
+row in an append-only version log that readers follow.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +36,60 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | No
         raise
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a table's data and schema."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a new table; fails rather than replacing anything already at ``path``."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+VERSION_LOG = "_versions"
+_VERSION_SCHEMA = "version bigint, path string"
+
+
+def new_version_path(spark: SparkSession, table_root: str) -> tuple[int, str]:
+    """Number and folder for the next version of the table kept under ``table_root``.
+
+    The folder name also carries a random suffix, so a version written by a
+    run that crashed before committing never collides with a later one.
+    """
+    log = read_if_exists(spark, f"{table_root}/{VERSION_LOG}", _VERSION_SCHEMA)
+    last = None if log is None else log.agg(F.max("version")).first()[0]
+    number = (last or 0) + 1
+    return number, f"{table_root}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, table_root: str, number: int, path: str) -> str:
+    """Make the written folder ``path`` the current version (one row appended to the log)."""
+    row = spark.range(1).select(F.lit(number).cast("bigint").alias("version"), F.lit(path).alias("path"))
+    append_table(row, f"{table_root}/{VERSION_LOG}")
+    return path
+
+
+def publish_version(df: DataFrame, table_root: str) -> str:
+    """Replace a table's contents and schema by writing a new version folder.
+
+    Readers take the current version (:func:`current_version`); earlier
+    versions stay on disk until an operator removes them, so nothing is ever
+    deleted by the job and a failed write leaves the current version intact.
+    """
+    spark = df.sparkSession
+    number, path = new_version_path(spark, table_root)
+    write_table(df, path)
+    return commit_version(spark, table_root, number, path)
+
+
+def current_version(spark: SparkSession, table_root: str) -> str | None:
+    """Folder of the table's current version, or None before the first version."""
+    log = read_if_exists(spark, f"{table_root}/{VERSION_LOG}", _VERSION_SCHEMA)
+    if log is None:
+        return None
+    row = log.orderBy(F.col("version").desc()).select("path").first()
+    return None if row is None else row["path"]
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The table's current version, or None before the first version."""
+    path = current_version(spark, table_root)
+    return None if path is None else spark.read.parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -114,7 +168,7 @@ def compact_table(df: DataFrame, path: str, files: int) -> None:
     """
     if files < 1:
         raise ValueError("files must be positive")
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    df.repartition(files).write.mode("errorifexists").parquet(path)
 
 
 def cluster_table(df: DataFrame, path: str, key: str, files: int) -> None:
@@ -129,6 +183,6 @@ def cluster_table(df: DataFrame, path: str, key: str, files: int) -> None:
     (
         df.repartitionByRange(files, F.col(key).asc_nulls_first())
         .sortWithinPartitions(F.col(key).asc_nulls_first())
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )

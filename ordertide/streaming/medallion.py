@@ -32,9 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
 from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date, utc_wallclock
-from ordertide.plans.medallion import MedallionRun, evolve_stored_schema, landing_schema_fields, publish_gold
+from ordertide.plans.medallion import (
+    MedallionRun,
+    cluster_version,
+    evolve_stored_schema,
+    landing_schema_fields,
+    publish_gold,
+)
 from ordertide.sources.landing import SALES_FIELDS, malformed_lines, raw_records, record_text_fields, text_schema
-from ordertide.sources.tables import cluster_table, read_if_exists
+from ordertide.sources.tables import current_version, publish_version, read_if_exists
 
 SILVER_COLUMNS = ("order_id", "customer_email", "amount", "event_ts", "event_date", "region", "product_sku", "source_file")
 SILVER_SCHEMA = StructType(
@@ -200,7 +206,7 @@ def run_streaming_gold(
     )
 
     def replace_gold(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(gold_path)
+        publish_version(batch, gold_path)
 
     _run(
         agg.writeStream.outputMode("complete").foreachBatch(replace_gold).option("checkpointLocation", checkpoint),
@@ -283,5 +289,5 @@ def run_medallion_stream(
     run_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_chk/silver", all_fields,
                state_partitions=state_partitions)
     checks = publish_gold(spark, f"{root}/silver", root)
-    cluster_table(spark.read.parquet(f"{root}/silver"), f"{root}/silver_clustered", "order_id", files)
-    return MedallionRun(f"{root}/gold", f"{root}/silver", f"{root}/silver_clustered", checks)
+    clustered = cluster_version(spark, f"{root}/silver", f"{root}/silver_clustered", files)
+    return MedallionRun(current_version(spark, f"{root}/gold"), f"{root}/silver", clustered, checks)

@@ -29,3 +29,29 @@ def test_partitioned_table_created_once(spark, scratch_dir):
 def test_publish_view(spark):
     publish_view(spark.range(3), "three_rows")
     assert spark.sql("select count(*) from three_rows").first()[0] == 3
+
+
+def test_versions_replace_without_deleting(spark, scratch_dir):
+    import os
+
+    from ordertide.sources.tables import current_version, publish_version, read_current
+
+    root = f"{scratch_dir}/gold"
+    assert read_current(spark, root) is None
+    first = publish_version(spark.range(3), root)
+    second = publish_version(spark.range(5).withColumnRenamed("id", "n"), root)
+    assert current_version(spark, root) == second
+    current = read_current(spark, root)
+    assert current.count() == 5 and current.columns == ["n"]
+    assert os.path.isdir(first.removeprefix("file:")) and spark.read.parquet(first).count() == 3
+
+
+def test_new_tables_never_replace(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from ordertide.sources.tables import write_table
+
+    write_table(spark.range(2), f"{scratch_dir}/t")
+    with pytest.raises(AnalysisException):
+        write_table(spark.range(2), f"{scratch_dir}/t")
