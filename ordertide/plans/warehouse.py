@@ -10,6 +10,7 @@ report a failure without undoing it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import warnings
 from typing import NamedTuple
 
@@ -254,17 +255,24 @@ def run_daily_catch_up(
         new_lines = lines.where(F.col("arrived_at") < F.lit(now_utc))
         if loaded_until is not None:
             new_lines = new_lines.where(F.col("arrived_at") >= F.lit(loaded_until))
-        append_table(raw_variant_load(new_lines), raw_path)
+        loaded = raw_variant_load(new_lines)
+        append_table(loaded, raw_path)
         # this run's records, read back from the raw table instead of parsing the lines again
-        new_raw = spark.read.parquet(raw_path).where(F.col("loaded_at") < _ntz(now))
+        new_raw = spark.read.schema(loaded.schema).parquet(raw_path).where(F.col("loaded_at") < _ntz(now))
         if loaded_until is not None:
             new_raw = new_raw.where(F.col("loaded_at") >= _ntz(loaded_until))
         candidates = valid_staged(staged_sales(new_raw))
         if latest_path is not None:
-            candidates = candidates.unionByName(spark.read.parquet(latest_path))
-        latest_path = publish_version(latest_staged_per_order(candidates), f"{root}/latest")
-        out = publish_version(merge_upsert(current, spark.read.parquet(latest_path), now), f"{root}/curated_sales")
-        current = spark.read.parquet(out)
+            candidates = candidates.unionByName(spark.read.schema(candidates.schema).parquet(latest_path))
+        # per-run folders; the control row below records which ones are current
+        run_id = f"{now:%Y%m%d}-{uuid.uuid4().hex[:8]}"
+        latest_path = f"{root}/latest/{run_id}"
+        latest = latest_staged_per_order(candidates)
+        write_table(latest, latest_path)
+        merged = merge_upsert(current, spark.read.schema(latest.schema).parquet(latest_path), now)
+        out = f"{root}/curated_sales/{run_id}"
+        write_table(merged, out)
+        current = spark.read.schema(merged.schema).parquet(out)
         record = spark.range(1).select(
             F.lit(day).alias("run_day"), _ntz(now).alias("clock"),
             F.lit(latest_path).alias("latest_path"), F.lit(out).alias("curated_path"),
