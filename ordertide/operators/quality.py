@@ -9,9 +9,9 @@ driver, when :func:`enforce` decides whether the job may continue.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -77,7 +77,7 @@ def _check_rows(totals: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFra
     )
 
 
-def key_checks(
+def key_check_totals(
     df: DataFrame,
     key: str,
     checks: Sequence[tuple[str, str]],
@@ -85,14 +85,17 @@ def key_checks(
     amount: str | None = None,
     date_column: str | None = None,
     today: dt.date | None = None,
+    extra: dict[str, tuple[Column, Callable[[Column], Column]]] | None = None,
 ) -> DataFrame:
-    """Evaluate named checks in one pass and return them in the given order.
+    """One row with the observed count of each named check, plus ``extra`` totals.
 
     Supported check kinds (``(name, kind)``): ``null_key``, ``null_date``,
     ``negative_amount``, ``duplicate_key`` and ``rows_today``.  Everything is
-    first aggregated per key (map-side combined), then summed globally.
+    first aggregated per key (map-side combined), then totalled globally.
+    ``extra`` maps a name to a per-key aggregate and the function that totals
+    it, so a job can get other figures (row count, a maximum) from the same pass.
     """
-    kinds = dict(checks)
+    extra = extra or {}
     per_key_aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
     if date_column is not None:
         per_key_aggs.append(F.count_if(F.col(date_column).isNull()).alias("_null_date"))
@@ -100,25 +103,58 @@ def key_checks(
             per_key_aggs.append(F.count_if(F.col(date_column) == F.lit(today)).alias("_today"))
     if amount is not None:
         per_key_aggs.append(F.count_if(F.col(amount) < 0).alias("_neg"))
+    per_key_aggs += [agg.alias(f"_x_{name}") for name, (agg, _) in extra.items()]
     per_key = df.groupBy(key).agg(*per_key_aggs)
 
     totals: list[Column] = []
     for name, kind in checks:
         if kind == "null_key":
-            totals.append(F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)).alias(name))
+            total = F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0))
         elif kind == "null_date":
-            totals.append(F.sum("_null_date").alias(name))
+            total = F.sum("_null_date")
         elif kind == "negative_amount":
-            totals.append(F.sum("_neg").alias(name))
+            total = F.sum("_neg")
         elif kind == "duplicate_key":
-            totals.append(F.count_if(F.col("_n") > 1).alias(name))
+            total = F.count_if(F.col("_n") > 1)
         elif kind == "rows_today":
-            totals.append(F.sum("_today").alias(name))
+            total = F.sum("_today")
         else:
             raise ValueError(f"unknown check kind {kind!r}")
-    agg = per_key.agg(*totals).select(*[F.coalesce(F.col(n), F.lit(0)).alias(n) for n, _ in checks])
-    rules = [(n, "positive" if kinds[n] == "rows_today" else "zero") for n, _ in checks]
-    return _check_rows(agg, rules)
+        totals.append(F.coalesce(total, F.lit(0)).cast("bigint").alias(name))
+    totals += [combine(F.col(f"_x_{name}")).alias(name) for name, (_, combine) in extra.items()]
+    return per_key.agg(*totals)
+
+
+def check_rule(kind: str) -> str:
+    """``positive`` for checks that pass above zero, ``zero`` for those that pass at zero."""
+    return "positive" if kind == "rows_today" else "zero"
+
+
+def key_checks(
+    df: DataFrame,
+    key: str,
+    checks: Sequence[tuple[str, str]],
+    *,
+    amount: str | None = None,
+    date_column: str | None = None,
+    today: dt.date | None = None,
+) -> DataFrame:
+    """Evaluate named checks in one pass; ``(check, observed, passed)`` rows in the given order."""
+    totals = key_check_totals(df, key, checks, amount=amount, date_column=date_column, today=today)
+    return _check_rows(totals, [(n, check_rule(kind)) for n, kind in checks])
+
+
+def enforce_totals(totals: Row, checks: Sequence[tuple[str, str]]) -> list[tuple[str, int, bool]]:
+    """Judge checks from an already collected totals row; raise on the first failure, in order."""
+    rows = []
+    for name, kind in checks:
+        observed = int(totals[name])
+        passed = observed > 0 if check_rule(kind) == "positive" else observed == 0
+        rows.append((name, observed, passed))
+    for name, observed, passed in rows:
+        if not passed:
+            raise QualityGateError(name, observed)
+    return rows
 
 
 def enforce(check_rows: DataFrame) -> list[tuple[str, int, bool]]:

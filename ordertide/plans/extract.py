@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.columns import utc_date
 from ordertide.operators.dedup import dedup_by_key, latest_per_key
 from ordertide.operators.filters import drop_null_rows, keep_non_negative, rows_after_mark
-from ordertide.operators.quality import enforce, key_checks
+from ordertide.operators.quality import enforce_totals, key_check_totals, key_checks
 from ordertide.session import checkpoint_root, fresh_dir, load
 from ordertide.sources.tables import (
     append_partitioned,
@@ -115,15 +115,23 @@ class ExtractRun(NamedTuple):
 
 
 def run_incremental_extract(source: DataFrame, target: str, mark: dt.datetime, now: dt.datetime) -> ExtractRun:
-    """One extract run; raises :class:`QualityGateError` before writing anything on failure."""
+    """One extract run; raises :class:`QualityGateError` before writing anything on failure.
+
+    The checks and the run's output mark and row count come from one pass over
+    the materialized batch.
+    """
     spark = source.sparkSession
     checkpoint_root(spark)
     batch = prepare_batch(source, mark, now).checkpoint(eager=True)
-    enforce(extract_quality_gate(batch))
+    extra = {
+        "_mark_us": (F.max(F.unix_micros("event_ts")), F.max),
+        "_rows": (F.count(F.lit(1)), F.sum),
+    }
+    totals = key_check_totals(batch, "order_id", EXTRACT_CHECKS, amount="amount", extra=extra).first()
+    enforce_totals(totals, EXTRACT_CHECKS)
     append_partitioned(batch, target)
-    row = run_summary(batch, mark).select(F.unix_micros("output_mark").alias("mark_us"), "rows_written").first()
-    out_mark = EPOCH + dt.timedelta(microseconds=int(row["mark_us"]))
-    rows = int(row["rows_written"])
+    out_mark = mark if totals["_mark_us"] is None else EPOCH + dt.timedelta(microseconds=int(totals["_mark_us"]))
+    rows = int(totals["_rows"] or 0)
     summary = spark.range(1).select(
         F.lit(mark).cast("timestamp").alias("input_mark"),
         F.lit(out_mark).cast("timestamp").alias("output_mark"),
