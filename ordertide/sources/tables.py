@@ -9,6 +9,7 @@ row in an append-only version log that readers follow.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -46,15 +47,15 @@ _VERSION_SCHEMA = "version bigint, path string"
 
 
 def new_version_path(spark: SparkSession, table_root: str) -> tuple[int, str]:
-    """Number and folder for the next version of the table kept under ``table_root``.
+    """Number and folder for a new version of the table kept under ``table_root``.
 
-    The folder name also carries a random suffix, so a version written by a
-    run that crashed before committing never collides with a later one.
+    Versions are numbered by the writer's clock in nanoseconds (one writer per
+    table), so no read of the log is needed before writing; the folder name
+    also carries a random suffix, so a version written by a run that crashed
+    before committing never collides with a later one.
     """
-    log = read_if_exists(spark, f"{table_root}/{VERSION_LOG}", _VERSION_SCHEMA)
-    last = None if log is None else log.agg(F.max("version")).first()[0]
-    number = (last or 0) + 1
-    return number, f"{table_root}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+    number = time.time_ns()
+    return number, f"{table_root}/v{number}-{uuid.uuid4().hex[:8]}"
 
 
 def commit_version(spark: SparkSession, table_root: str, number: int, path: str) -> str:
