@@ -151,16 +151,29 @@ def enforce_totals(totals: Row, checks: Sequence[tuple[str, str]]) -> list[tuple
         observed = int(totals[name])
         passed = observed > 0 if check_rule(kind) == "positive" else observed == 0
         rows.append((name, observed, passed))
-    for name, observed, passed in rows:
-        if not passed:
-            raise QualityGateError(name, observed)
+    failure = first_failure(rows)
+    if failure is not None:
+        raise failure
     return rows
 
 
-def enforce(check_rows: DataFrame) -> list[tuple[str, int, bool]]:
-    """Collect the (few) check rows and raise on the first failing one, in order."""
-    rows = [(r["check"], int(r["observed"]), bool(r["passed"])) for r in check_rows.collect()]
+def collect_checks(check_rows: DataFrame) -> list[tuple[str, int, bool]]:
+    """The (few) ``(check, observed, passed)`` rows, in order."""
+    return [(r["check"], int(r["observed"]), bool(r["passed"])) for r in check_rows.collect()]
+
+
+def first_failure(rows: Sequence[tuple[str, int, bool]]) -> QualityGateError | None:
+    """The error for the first failing check, in order, or None when all pass."""
     for name, observed, passed in rows:
         if not passed:
-            raise QualityGateError(name, observed)
+            return QualityGateError(name, observed)
+    return None
+
+
+def enforce(check_rows: DataFrame) -> list[tuple[str, int, bool]]:
+    """Collect the check rows and raise on the first failing one, in order."""
+    rows = collect_checks(check_rows)
+    failure = first_failure(rows)
+    if failure is not None:
+        raise failure
     return rows

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.columns import (
     is_finite,
-    parse_json_value,
     normalize_email,
+    parse_json_value,
     parse_wallclock,
     text_to_double,
     utc_date,
@@ -33,8 +33,9 @@ from ordertide.operators.dedup import latest_per_key
 from ordertide.operators.filters import keep_rows, rows_on_date
 from ordertide.operators.quality import (
     QualityGateError,
+    collect_checks,
     duplicate_key_count,
-    enforce,
+    first_failure,
     key_checks,
     list_duplicate_keys,
     negative_count,
@@ -190,7 +191,7 @@ def run_warehouse_refresh(
 
     Files already loaded by an earlier run under ``root`` are skipped, so raw
     holds each file once.  Raw records are appended to ``{root}/raw`` and malformed lines to
-    ``{root}/quarantine``; the merged table is written to a new folder under
+    ``{root}/quarantine``; the merged table is written as a new version of
     ``{root}/curated_sales``.  The mart over it is published as the view
     ``mart_daily_sales``.  A failing check raises :class:`QualityGateError`
     after the commit (or is only reported when ``raise_on_failure`` is off).
@@ -200,14 +201,10 @@ def run_warehouse_refresh(
     curated_path = publish_version(merged, f"{root}/curated_sales")
     curated = spark.read.parquet(curated_path)
     mart = publish_view(metrics.mart_daily_sales(curated), "mart_daily_sales")
-    failure = None
-    checks: list[tuple[str, int, bool]] = []
-    try:
-        checks = enforce(warehouse_load_gate(curated, today))
-    except QualityGateError as err:
-        failure = err
-        if raise_on_failure:
-            raise
+    checks = collect_checks(warehouse_load_gate(curated, today))
+    failure = first_failure(checks)
+    if failure is not None and raise_on_failure:
+        raise failure
     return RefreshResult(mart, curated_path, checks, failure)
 
 

@@ -84,3 +84,25 @@ def test_replay_resumes(spark, scratch_dir):
     assert got["k1"].created_at == dt.datetime(2025, 1, 2) and got["k3"].created_at == dt.datetime(2025, 1, 4)
     assert all(r.updated_at == dt.datetime(2025, 1, 4) for r in got.values())
     assert spark.read.parquet(f"{scratch_dir}/raw").count() == 3
+
+
+def test_failed_checks_are_reported_after_the_commit(spark, scratch_dir):
+    from ordertide.operators.quality import QualityGateError
+
+    rows = [(1, "s3a://d/1.json", 1, dt.datetime(2025, 1, 1, 9, tzinfo=UTC),
+             '{"order_id": "a", "amount": 1, "timestamp": "2025-01-01 08:00:00"}')]
+    lines = spark.createDataFrame(rows, LINES)
+    target = spark.createDataFrame([(None, "n@x", Decimal("1.00"), None, None, "f0", OLD, OLD)], TARGET)
+    result = warehouse.run_warehouse_refresh(spark, lines, target, f"{scratch_dir}/r", dt.datetime(2025, 1, 2),
+                                             dt.date(2025, 1, 1), raise_on_failure=False)
+    assert result.checks == [("daily_rows", 1, True), ("null_keys", 1, False), ("duplicate_keys", 0, True),
+                             ("invalid_amounts", 0, True)]
+    assert result.failure.check == "null_keys"
+    assert spark.read.parquet(result.curated_path).count() == 2
+    try:
+        warehouse.run_warehouse_refresh(spark, lines, target, f"{scratch_dir}/s", dt.datetime(2025, 1, 2),
+                                        dt.date(2025, 1, 1))
+        raised = None
+    except QualityGateError as err:
+        raised = err
+    assert raised is not None and raised.check == "null_keys"
