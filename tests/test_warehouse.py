@@ -106,3 +106,9 @@ def test_failed_checks_are_reported_after_the_commit(spark, scratch_dir):
     except QualityGateError as err:
         raised = err
     assert raised is not None and raised.check == "null_keys"
+
+
+def test_load_gate_on_empty_table_fails_only_freshness(spark):
+    rows = warehouse.warehouse_load_gate(spark.createDataFrame([], TARGET), dt.date(2025, 1, 1)).collect()
+    assert [(r.check, r.observed, r.passed) for r in rows] == [
+        ("daily_rows", 0, False), ("null_keys", 0, True), ("duplicate_keys", 0, True), ("invalid_amounts", 0, True)]
