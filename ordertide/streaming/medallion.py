@@ -62,6 +62,30 @@ def bronze_schema(fields: Sequence[str] = SALES_FIELDS) -> StructType:
     return StructType(text_schema(fields).fields + lineage)
 
 
+def stream_json_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """Newly arrived line-delimited JSON files as a stream of typed records with their file.
+
+    For landing folders whose record schema is fixed in advance; each file is
+    read once (offsets in the query's checkpoint).  Malformed lines give rows of
+    nulls, as Spark's JSON reader does in permissive mode.
+    """
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
+        .json(path)
+        .withColumn("source_file", F.col("_metadata.file_path"))
+    )
+
+
+def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """New rows of a Parquet table written by another stream, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Landed lines as a stream with their file path and the file's modification time."""
     raw = (
@@ -85,11 +109,12 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_batch:
 _CURRENT_WATERMARK_CONF = ("spark.sql.streaming.statefulOperator.allowMultiple", "false")
 
 
-def _run(writer, spark: SparkSession | None = None, confs: dict[str, str] | None = None) -> None:
-    """Start a backlog run with ``confs`` in force at query start, then wait for it.
+def run_available_now(writer, spark: SparkSession | None = None, confs: dict[str, str] | None = None) -> None:
+    """Process the stream's backlog and stop (``trigger(availableNow=True)``); raise its error.
 
-    The query copies the session at start, so the settings stay with it while
-    the caller's session is restored right away.
+    ``confs`` are in force when the query starts; the query copies the session
+    at start, so the settings stay with it while the caller's session is
+    restored right away.
     """
     previous = {}
     if spark is not None:
@@ -131,7 +156,9 @@ def run_bronze(
     lines = read_landing_stream(spark, landing_dir, files_per_batch)
     recs = record_text_fields(lines, fields, keep=("source_file", "arrived_at"))
     out = recs.select(*fields, "source_file", F.lit(ingestion_ts).cast("timestamp").alias("ingestion_ts"))
-    _run(out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_path))
+    run_available_now(
+        out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_path)
+    )
 
 
 def clean_bronze(bronze: DataFrame) -> DataFrame:
@@ -170,16 +197,12 @@ def run_silver(
     run (the session's shuffle partitions otherwise); size it for the number of
     distinct orders expected.
     """
-    bronze = (
-        spark.readStream.schema(bronze_schema(fields))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(bronze_path)
-    )
+    bronze = stream_table(spark, bronze_path, bronze_schema(fields), files_per_batch)
     # Spark drops rows at or before the watermark; one extra millisecond makes
     # that "strictly more than ``delay`` behind" for millisecond timestamps.
     clean = clean_bronze(bronze).withWatermark("event_ts", f"{delay} 1 millisecond")
     dedup = clean.dropDuplicatesWithinWatermark(["order_id"]) if bounded else clean.dropDuplicates(["order_id"])
-    _run(
+    run_available_now(
         dedup.select(*SILVER_COLUMNS)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -198,7 +221,7 @@ def run_streaming_gold(
     number of rows; the running counts and sums are kept in the checkpoint and
     the complete result replaces the gold table after every batch.
     """
-    silver = spark.readStream.schema(SILVER_SCHEMA).parquet(silver_path)
+    silver = stream_table(spark, silver_path, SILVER_SCHEMA)
     agg = silver.groupBy("event_date").agg(
         F.count("order_id").alias("order_count"),
         F.sum("amount").alias("total_sales"),
@@ -208,7 +231,7 @@ def run_streaming_gold(
     def replace_gold(batch: DataFrame, _epoch: int) -> None:
         publish_version(batch, gold_path)
 
-    _run(
+    run_available_now(
         agg.writeStream.outputMode("complete").foreachBatch(replace_gold).option("checkpointLocation", checkpoint),
         spark,
         _stateful_confs(state_partitions),
@@ -236,9 +259,11 @@ def run_raw_variant_load(
     raw = raw_records(lines, keep=("source_file", "arrived_at")).select(
         "record", "source_file", utc_wallclock("arrived_at").alias("loaded_at")
     )
-    _run(raw.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/raw").option("path", raw_path))
+    run_available_now(
+        raw.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/raw").option("path", raw_path)
+    )
     bad = malformed_lines(read_landing_stream(spark, landing_dir, files_per_batch)).select("source_file", "line", "reason")
-    _run(
+    run_available_now(
         bad.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .option("path", quarantine_path)

@@ -45,3 +45,31 @@ def test_record_exactly_one_day_behind_is_kept(spark, scratch_dir):
         write_batch(spark, bronze, k, rows)
         run_silver(spark, bronze, silver, chk)
     assert sorted(r.order_id for r in spark.read.parquet(silver).collect()) == ["a", "edge"]
+
+
+def test_json_file_stream_reads_each_file_once(spark, scratch_dir):
+    import os
+
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from ordertide.streaming.medallion import run_available_now, stream_json_files
+
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    schema = StructType([StructField("order_id", StringType()), StructField("amount", StringType())])
+    out, chk = f"{scratch_dir}/out", f"{scratch_dir}/chk"
+
+    def run():
+        run_available_now(stream_json_files(spark, landing, schema).writeStream.format("parquet")
+             .option("checkpointLocation", chk).option("path", out))
+
+    with open(f"{landing}/a.json", "w") as fh:
+        fh.write('{"order_id": "1", "amount": "2"}\n{"order_id": "2"}\n')
+    run()
+    with open(f"{landing}/b.json", "w") as fh:
+        fh.write('{"order_id": "3", "amount": "4"}\n')
+    run()
+    run()
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.order_id for r in rows) == ["1", "2", "3"]
+    assert {r.source_file.rsplit("/", 1)[-1] for r in rows} == {"a.json", "b.json"}
