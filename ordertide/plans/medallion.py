@@ -29,8 +29,9 @@ from pyspark.sql.types import StructType
 
 from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date
 from ordertide.operators import metrics
+from ordertide.operators.dimensional import bounded_broadcast
 from ordertide.operators.quality import QualityGateError, enforce, key_checks
-from ordertide.session import fresh_dir, load
+from ordertide.session import checkpoint_root, fresh_dir, load
 from ordertide.sources.landing import SALES_FIELDS, record_field_names, record_text_fields, text_schema
 from ordertide.sources.tables import (
     append_table,
@@ -108,11 +109,22 @@ def file_bounds(candidates: DataFrame) -> DataFrame:
     return files.join(days, "_day").select("source_file", (seen - F.expr(LATENESS)).alias("bound"))
 
 
+# Up to this many landed files, the per-file bounds (about 100 bytes a file)
+# are broadcast so the records are never shuffled by file; beyond it both
+# sides are shuffled and adaptive execution splits files holding many records.
+FILE_BOUNDS_BROADCAST_LIMIT = 5_000_000
+
+
 def _with_bounds(candidates: DataFrame) -> DataFrame:
-    """Attach each record's file bound.  The bounds hold one row per file; the
-    adaptive planner broadcasts them when their measured size is small and
-    shuffles both sides otherwise."""
-    return candidates.join(file_bounds(candidates), "source_file")
+    """Attach each record's file bound.
+
+    The bounds (one row per file) are computed once and kept with a reliable
+    checkpoint, so checking their size before broadcasting them costs no second
+    pass over the records.
+    """
+    checkpoint_root(candidates.sparkSession)
+    bounds = file_bounds(candidates).checkpoint(eager=True)
+    return candidates.join(bounded_broadcast(bounds, FILE_BOUNDS_BROADCAST_LIMIT), "source_file")
 
 
 def _is_late(bound: Column) -> Column:
