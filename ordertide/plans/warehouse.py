@@ -165,8 +165,9 @@ def load_landed_files(spark: SparkSession, lines: DataFrame, root: str) -> DataF
     Rerunning with the same files adds nothing, so each file is loaded once.
     """
     new_lines = unloaded_lines(spark, lines, root)
-    append_table(raw_variant_load(new_lines), f"{root}/raw")
-    append_table(quarantine_malformed_lines(new_lines), f"{root}/quarantine")
+    if read_if_exists(spark, f"{root}/raw") is None or not new_lines.isEmpty():
+        append_table(raw_variant_load(new_lines), f"{root}/raw")
+        append_table(quarantine_malformed_lines(new_lines), f"{root}/quarantine")
     return spark.read.parquet(f"{root}/raw")
 
 
