@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 import pytest
@@ -60,17 +61,32 @@ def rows(values):
     return sorted((tuple(norm(v) for v in r) for r in values), key=key)
 
 
-@pytest.fixture(scope="module")
-def duck(tables_dir):
+def duck_over(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(tables_dir):
+    return duck_over(tables_dir)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_checking_sql(spark, tables_dir, duck, job, sql):
     got = rows(job(spark, tables_dir).collect())
     want = rows(duck.execute(sql).fetchall())
     assert got == want
+
+
+ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd-rows copy of the tables")
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_checking_sql_on_odd_rows(spark, job, sql):
+    got = rows(job(spark, ODD).collect())
+    want = rows(duck_over(ODD).execute(sql).fetchall())
+    assert got == want
