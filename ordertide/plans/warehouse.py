@@ -247,27 +247,38 @@ def run_daily_catch_up(
         latest_path, out = done["latest_path"], done["curated_path"]
         current = spark.read.parquet(out)
         loaded_until = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+    # Arrival days (bounded by the calendar): a run whose day saw no arrivals
+    # loads nothing and keeps the previous latest rows; it still merges.
+    arrival_days = {r[0] for r in lines.select(utc_date("arrived_at")).distinct().collect()}
     while day <= last_day:
         now = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         now_utc = now.replace(tzinfo=dt.timezone.utc)
-        new_lines = lines.where(F.col("arrived_at") < F.lit(now_utc))
-        if loaded_until is not None:
-            new_lines = new_lines.where(F.col("arrived_at") >= F.lit(loaded_until))
-        loaded = raw_variant_load(new_lines)
-        append_table(loaded, raw_path)
-        # this run's records, read back from the raw table instead of parsing the lines again
-        new_raw = spark.read.schema(loaded.schema).parquet(raw_path).where(F.col("loaded_at") < _ntz(now))
-        if loaded_until is not None:
-            new_raw = new_raw.where(F.col("loaded_at") >= _ntz(loaded_until))
-        candidates = valid_staged(staged_sales(new_raw))
-        if latest_path is not None:
-            candidates = candidates.unionByName(spark.read.schema(candidates.schema).parquet(latest_path))
-        # per-run folders; the control row below records which ones are current
         run_id = f"{now:%Y%m%d}-{uuid.uuid4().hex[:8]}"
-        latest_path = f"{root}/latest/{run_id}"
-        latest = latest_staged_per_order(candidates)
-        write_table(latest, latest_path)
-        merged = merge_upsert(current, spark.read.schema(latest.schema).parquet(latest_path), now)
+        has_new = any(d <= day for d in arrival_days) if loaded_until is None else day in arrival_days
+        if has_new or latest_path is None:
+            new_lines = lines.where(F.col("arrived_at") < F.lit(now_utc))
+            if loaded_until is not None:
+                new_lines = new_lines.where(F.col("arrived_at") >= F.lit(loaded_until))
+            loaded = raw_variant_load(new_lines)
+            append_table(loaded, raw_path)
+            # this run's records, read back from the raw table instead of parsing the lines again
+            new_raw = spark.read.schema(loaded.schema).parquet(raw_path).where(F.col("loaded_at") < _ntz(now))
+            if loaded_until is not None:
+                new_raw = new_raw.where(F.col("loaded_at") >= _ntz(loaded_until))
+            candidates = valid_staged(staged_sales(new_raw))
+            if latest_path is not None:
+                candidates = candidates.unionByName(spark.read.schema(candidates.schema).parquet(latest_path))
+            # per-run folders; the control row below records which ones are current
+            latest_path = f"{root}/latest/{run_id}"
+            latest = latest_staged_per_order(candidates)
+            write_table(latest, latest_path)
+            latest_schema = latest.schema
+        else:
+            latest_schema = None
+        latest_rows = spark.read.parquet(latest_path) if latest_schema is None else (
+            spark.read.schema(latest_schema).parquet(latest_path)
+        )
+        merged = merge_upsert(current, latest_rows, now)
         out = f"{root}/curated_sales/{run_id}"
         write_table(merged, out)
         current = spark.read.schema(merged.schema).parquet(out)
