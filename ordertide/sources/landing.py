@@ -94,27 +94,18 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return rejects_of(parse_lines(lines))
 
 
-def record_text_fields(
-    lines: DataFrame,
-    fields: Sequence[str] = SALES_FIELDS,
-    keep: Sequence[str] = ("source_file", "line_no", "arrived_at"),
-) -> DataFrame:
-    """One row per JSON-object record with the listed top-level fields as text.
+def object_record_texts(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no", "arrived_at")) -> DataFrame:
+    """JSON text of every object record, with its ``position`` (0 for object lines).
 
-    Strings are kept exactly; numbers and booleans become their JSON text and
-    nested values JSON text; absent fields and JSON null are null.  Object
-    lines are one record; each object element of an array line is one record
-    (``position`` is its index).  Empty, malformed and non-object values give
-    no row.  Field names match case-sensitively.
+    Object lines are one record; each object element of an array line is one
+    record.  Empty, malformed and non-object values give no row.  One scan and
+    one generator: each line becomes a list of (element text, is-object flag).
     """
-    schema = text_schema(fields)
     v = parse_json_value(F.col("line"))
     parsed = spread_small_input(lines).select(*keep, "line", v.alias("_v"))
     kind = json_kind(F.col("line"))
     valid = F.col("_v").isNotNull()
     is_object, is_array = valid & (kind == "object"), valid & (kind == "array")
-    # One scan and one generator: each line becomes a list of (element text,
-    # is-object flag); object lines are a one-element list.
     texts = F.when(is_object, F.array(F.col("line"))).when(is_array, F.from_json("line", "array<string>"))
     flags = F.when(is_object, F.array(F.lit(True))).when(
         is_array,
@@ -125,17 +116,29 @@ def record_text_fields(
     )
     elements = parsed.select(*keep, F.posexplode(F.arrays_zip(texts.alias("t"), flags.alias("o"))).alias("position", "_e"))
     return elements.where(F.col("_e.o")).select(
-        *keep,
-        F.col("position").cast("int").alias("position"),
-        F.from_json(F.col("_e.t"), schema).alias("_r"),
-    ).select(*keep, "position", *[F.col(f"_r.{f}").alias(f) for f in fields])
+        *keep, F.col("position").cast("int").alias("position"), F.col("_e.t").alias("text")
+    )
 
 
-def record_field_names(lines: DataFrame, keep: Sequence[str] = ("source_file", "arrived_at")) -> DataFrame:
-    """One row per (record, top-level field name) for JSON-object records."""
-    v = parse_json_value(F.col("line"))
-    parsed = spread_small_input(lines).select(*keep, v.alias("_v"))
-    objs = parsed.select(*keep, F.explode(json_elements(F.col("_v"))).alias("_e")).where(
-        F.schema_of_variant("_e").startswith("OBJECT")
+def record_text_fields(
+    lines: DataFrame,
+    fields: Sequence[str] = SALES_FIELDS,
+    keep: Sequence[str] = ("source_file", "line_no", "arrived_at"),
+) -> DataFrame:
+    """One row per JSON-object record with the listed top-level fields as text.
+
+    Strings are kept exactly; numbers and booleans become their JSON text and
+    nested values JSON text; absent fields and JSON null are null.  Object
+    lines are one record; each object element of an array line is one record
+    (``position`` is its index).  Empty, malformed and non-object values give
+    no row.  Field names match case-sensitively.
+    """
+    records = object_record_texts(lines, keep).select(
+        *keep, "position", F.from_json("text", text_schema(fields)).alias("_r")
     )
-    return objs.select(*keep, F.explode(F.json_object_keys(F.to_json("_e"))).alias("field_name"))
+    return records.select(*keep, "position", *[F.col(f"_r.{f}").alias(f) for f in fields])
+
+
+def record_field_names(lines: DataFrame, keep: Sequence[str] = ("source_file", "arrived_at")) -> DataFrame:
+    """One row per (object record, top-level field name)."""
+    return object_record_texts(lines, keep).select(*keep, F.explode(F.json_object_keys("text")).alias("field_name"))
