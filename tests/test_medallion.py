@@ -54,7 +54,7 @@ def parse_ts(text):
     return None
 
 
-def brute_force_silver(rows):
+def brute_force_silver(rows, late=None):
     records = []
     for _, name, line_no, arrived, line in rows:
         try:
@@ -85,6 +85,8 @@ def brute_force_silver(rows):
             if ev is not None:
                 batch_max = ev if batch_max is None else max(batch_max, ev)
             if ev is not None and bound is not None and ev < bound:
+                if late is not None:
+                    late.add((name, line_no, pos, oid, ev, bound))
                 continue
             if oid in taken:
                 continue
@@ -160,3 +162,15 @@ def test_lateness_profile_buckets(spark):
     lines = spark.createDataFrame(rows, LINES)
     got = {r.delay_bucket: r.records for r in medallion.lateness_profile(medallion.bronze_records(lines, arrived)).collect()}
     assert got == {"same day": 1, "1 day": 1, "2-3 days": 1, "8+ days": 1, "ahead": 1, "no event time": 1, "4-7 days": 1}
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_late_rows_match_brute_force(spark, seed):
+    rows = build_lines(seed, files=15)
+    lines = spark.createDataFrame(rows, LINES)
+    late = set()
+    brute_force_silver(rows, late)
+    got = {(r.source_file, r.line_no, r.position, r.order_id, r.event_ts.replace(tzinfo=UTC),
+            r.bound.replace(tzinfo=UTC))
+           for r in medallion.late_rows(medallion.bronze_records(lines, dt.datetime(2025, 4, 1, tzinfo=UTC))).collect()}
+    assert got == late and len(late) > 0
