@@ -48,7 +48,9 @@ from ordertide.sources.tables import (
 )
 
 LATENESS = "INTERVAL 1 DAY"
-SILVER_COLUMNS = ("order_id", "customer_email", "amount", "event_ts", "event_date", "region", "product_sku", "source_file")
+SILVER_COLUMNS = (
+    "order_id", "customer_email", "amount", "event_ts", "event_date", "region", "product_sku", "source_file",
+)
 BRONZE_COLUMNS = SALES_FIELDS + ("source_file", "ingestion_ts")
 ARRIVAL_ORDER = ("arrived_at", "source_file", "line_no", "position")
 SILVER_CHECKS = (
@@ -169,7 +171,9 @@ class MedallionRun(NamedTuple):
     checks: list[tuple[str, int, bool]]
 
 
-def publish_gold(spark: SparkSession, silver_path: str, root: str, *, filtered: bool = False) -> list[tuple[str, int, bool]]:
+def publish_gold(
+    spark: SparkSession, silver_path: str, root: str, *, filtered: bool = False
+) -> list[tuple[str, int, bool]]:
     """Gate silver, then replace gold (a new version of ``root/gold``, schema included).
 
     A failing check raises before anything is written, so gold stays as it was.

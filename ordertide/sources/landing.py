@@ -114,7 +114,8 @@ def object_record_texts(lines: DataFrame, keep: Sequence[str] = ("source_file",
             lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)),
         ),
     )
-    elements = parsed.select(*keep, F.posexplode(F.arrays_zip(texts.alias("t"), flags.alias("o"))).alias("position", "_e"))
+    pairs = F.arrays_zip(texts.alias("t"), flags.alias("o"))
+    elements = parsed.select(*keep, F.posexplode(pairs).alias("position", "_e"))
     return elements.where(F.col("_e.o")).select(
         *keep, F.col("position").cast("int").alias("position"), F.col("_e.t").alias("text")
     )
