@@ -1,4 +1,4 @@
-"""Incremental extract marks, gate and JDBC pushdown on small source rows built here."""
+"""Incremental extract marks, gate and JDBC pushdown on small source rows made up for the tests."""
 
 import datetime as dt
 import os

@@ -1,4 +1,4 @@
-"""Latest-wins upsert cases on a small target and staging history built here."""
+"""Latest-wins upsert cases on a small target and staging history built here (emails made up)."""
 
 import datetime as dt
 
