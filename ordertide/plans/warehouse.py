@@ -22,6 +22,7 @@ from ordertide.functions.columns import (
     normalize_email,
     parse_json_value,
     parse_wallclock,
+    strip_ws,
     text_to_double,
     utc_date,
     utc_wallclock,
@@ -44,7 +45,7 @@ from ordertide.operators.quality import (
 )
 from ordertide.operators.upsert import TARGET_COLUMNS, merge_insert, merge_update, merge_upsert
 from ordertide.session import fresh_dir, load, spread_small_input
-from ordertide.sources.landing import json_elements, malformed_lines, raw_records
+from ordertide.sources.landing import json_elements, malformed_lines, parse_lines, raw_records
 from ordertide.sources.tables import append_table, publish_version, publish_view, read_if_exists, write_table
 
 # Clock and calendar day used by the table-level entry points.
@@ -143,32 +144,77 @@ def reconcile_layers(staged: DataFrame, curated: DataFrame, by: str = "event_dat
     )
 
 
+# Landed lines are stored once per load under ``root/landed``, partitioned by
+# kind: ``kind=raw`` holds the records, ``kind=quarantine`` the rejected lines.
+LANDED = "landed"
+RAW_COLUMNS = ("record", "source_file", "loaded_at")
+QUARANTINE_COLUMNS = ("line_id", "source_file", "line_no", "line", "reason")
+_LANDED_SCHEMA = (
+    "line_id bigint, source_file string, line_no int, loaded_at timestamp_ntz, "
+    "record variant, line string, reason string"
+)
+
+
+def landed_rows(lines: DataFrame) -> DataFrame:
+    """Every line parsed once: its records (``kind='raw'``) or itself as a rejected line
+    (``kind='quarantine'``, with the reason).  A line holding an empty array gives no row."""
+    parsed = parse_lines(lines)
+    reason = F.when(strip_ws(F.col("line")) == "", F.lit("empty")).when(F.col("_v").isNull(), F.lit("malformed"))
+    raw_items = F.transform(
+        json_elements(F.col("_v")),
+        lambda e: F.struct(
+            F.lit("raw").alias("kind"), e.alias("record"),
+            F.lit(None).cast("string").alias("line"), F.lit(None).cast("string").alias("reason"),
+        ),
+    )
+    reject = F.array(
+        F.struct(
+            F.lit("quarantine").alias("kind"), F.lit(None).cast("variant").alias("record"),
+            F.col("line").alias("line"), reason.alias("reason"),
+        )
+    )
+    return parsed.select(
+        "line_id", "source_file", "line_no", utc_wallclock("arrived_at").alias("loaded_at"),
+        F.inline(F.when(reason.isNull(), raw_items).otherwise(reject)),
+    )
+
+
+def _landed_kind(spark: SparkSession, root: str, kind: str, columns: tuple[str, ...]) -> DataFrame:
+    part = read_if_exists(spark, f"{root}/{LANDED}/kind={kind}")
+    if part is None:
+        part = spark.createDataFrame([], _LANDED_SCHEMA)
+    return part.select(*columns)
+
+
+def raw_table(spark: SparkSession, root: str) -> DataFrame:
+    """All raw records loaded under ``root``: ``(record, source_file, loaded_at)``."""
+    return _landed_kind(spark, root, "raw", RAW_COLUMNS)
+
+
+def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
+    """All lines set aside by loads under ``root``, with the reason."""
+    return _landed_kind(spark, root, "quarantine", QUARANTINE_COLUMNS)
+
+
 def unloaded_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Lines of files not yet loaded into ``root``'s raw or quarantine tables."""
-    loaded = []
-    for table in ("raw", "quarantine"):
-        existing = read_if_exists(spark, f"{root}/{table}")
-        if existing is not None:
-            loaded.append(existing.select("source_file"))
-    if not loaded:
+    """Lines of files not yet loaded under ``root`` (as records or rejected lines)."""
+    landed = read_if_exists(spark, f"{root}/{LANDED}")
+    if landed is None:
         return lines
-    files = loaded[0]
-    for other in loaded[1:]:
-        files = files.unionByName(other)
-    return lines.join(files.distinct(), "source_file", "left_anti")
+    return lines.join(landed.select("source_file").distinct(), "source_file", "left_anti")
 
 
 def load_landed_files(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Append records of files not loaded before to ``root/raw`` and their bad lines to
-    ``root/quarantine``; return the whole raw table.
+    """Load the files not loaded before under ``root``; return the whole raw table.
 
-    Rerunning with the same files adds nothing, so each file is loaded once.
+    Each line is parsed once: records go to ``root/landed/kind=raw`` and
+    empty or malformed lines to ``root/landed/kind=quarantine`` in a single
+    write.  Rerunning with the same files adds nothing.
     """
     new_lines = unloaded_lines(spark, lines, root)
-    if read_if_exists(spark, f"{root}/raw") is None or not new_lines.isEmpty():
-        append_table(raw_variant_load(new_lines), f"{root}/raw")
-        append_table(quarantine_malformed_lines(new_lines), f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/raw")
+    if read_if_exists(spark, f"{root}/{LANDED}") is None or not new_lines.isEmpty():
+        landed_rows(new_lines).write.mode("append").partitionBy("kind").parquet(f"{root}/{LANDED}")
+    return raw_table(spark, root)
 
 
 class RefreshResult(NamedTuple):
@@ -191,8 +237,8 @@ def run_warehouse_refresh(
     """Load, stage, upsert, then validate; the merged table is committed before the checks.
 
     Files already loaded by an earlier run under ``root`` are skipped, so raw
-    holds each file once.  Raw records are appended to ``{root}/raw`` and malformed lines to
-    ``{root}/quarantine``; the merged table is written as a new version of
+    holds each file once.  Raw records and malformed lines are appended under
+    ``{root}/landed`` (see :func:`load_landed_files`); the merged table is written as a new version of
     ``{root}/curated_sales``.  The mart over it is published as the view
     ``mart_daily_sales``.  A failing check raises :class:`QualityGateError`
     after the commit (or is only reported when ``raise_on_failure`` is off).
@@ -322,11 +368,11 @@ def _load_twice(spark: SparkSession, tables_dir: str) -> str:
 
 
 def raw_variant_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{_load_twice(spark, tables_dir)}/raw")
+    return raw_table(spark, _load_twice(spark, tables_dir))
 
 
 def quarantine_malformed_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{_load_twice(spark, tables_dir)}/quarantine")
+    return quarantine_table(spark, _load_twice(spark, tables_dir))
 
 
 def staged_sales_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def test_load_landed_files_once(spark, scratch_dir):
     for _ in range(2):
         raw = warehouse.load_landed_files(spark, lines(spark), scratch_dir)
     assert raw.count() == 5
-    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 5
+    assert warehouse.quarantine_table(spark, scratch_dir).count() == 5
 
 
 def test_resent_records_audit_matches_brute_force(spark):

@@ -63,8 +63,8 @@ def test_refresh_rerun_loads_files_once(spark, scratch_dir):
                                             dt.date(2025, 1, 1))
     again = warehouse.run_warehouse_refresh(spark, lines, spark.read.parquet(first.curated_path), scratch_dir,
                                             dt.datetime(2025, 1, 3), dt.date(2025, 1, 1))
-    assert spark.read.parquet(f"{scratch_dir}/raw").count() == 1
-    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1
+    assert warehouse.raw_table(spark, scratch_dir).count() == 1
+    assert warehouse.quarantine_table(spark, scratch_dir).count() == 1
     row = spark.read.parquet(again.curated_path).first()
     assert row.created_at == dt.datetime(2025, 1, 2) and row.updated_at == dt.datetime(2025, 1, 3)
     assert [c[0] for c in again.checks] == ["daily_rows", "null_keys", "duplicate_keys", "invalid_amounts"]
