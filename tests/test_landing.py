@@ -66,3 +66,13 @@ def test_resent_records_audit_matches_brute_force(spark):
             n, resent = want.get(f, (0, 0))
             want[f] = (n + 1, resent + (first_file[key] != f))
     assert got == want
+
+
+def test_every_line_is_a_record_or_a_reject(spark, scratch_dir, capsys):
+    landed = warehouse.landed_rows(lines(spark))
+    covered = {r.line_no for r in landed.collect()}
+    assert covered == set(range(len(TEXTS))) - {7}  # line 7 holds an empty array: neither
+    capsys.readouterr()
+    landed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Generate") == 1
