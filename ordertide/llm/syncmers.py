@@ -27,27 +27,28 @@ def fingerprint(text: Column) -> Column:
     Null and white-space texts have an empty fingerprint; a text of fewer than ``RUN`` words has one
     anchor, of all its words.  Equal texts have equal fingerprints.
     """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), "[ \t\n\x0b\f\r]+"), lambda w: w != "")
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \t\n\x0b\f\r]+"), "")
 
     def anchors(hashes: Column) -> Column:
-        def anchor(i: Column) -> Column:
-            run = [F.get(hashes, i + j) for j in range(RUN)]
-            kept = F.xxhash64(*run).bitwiseAND((1 << HASH_BITS) - 1)
-            value = F.shiftleft(kept, POSITION_BITS).bitwiseOR(i.bitwiseAND((1 << POSITION_BITS) - 1))
-            return F.when(F.least(*run) == F.least(run[0], F.coalesce(run[-1], run[0])), value)
+        def anchor(first: Column, i: Column) -> Column:
+            *inner, last = (F.get(hashes, i + j) for j in range(1, RUN))
+            kept = F.xxhash64(first, *inner, last).bitwiseAND((1 << HASH_BITS) - 1)
+            position = i.cast("long").bitwiseAND((1 << POSITION_BITS) - 1)
+            at_edge = F.least(first, last) <= F.least(*inner)
+            return F.when(
+                F.when(last.isNull(), i == 0).otherwise(at_edge), F.shiftleft(kept, POSITION_BITS).bitwiseOR(position)
+            )
 
-        last = F.greatest(F.size(hashes) - RUN, F.lit(0))
-        found = F.transform(F.sequence(F.lit(0), last), lambda i: anchor(i.cast("long")))
-        return F.when(F.size(hashes) > 0, F.sort_array(F.array_compact(found))).otherwise(F.array().cast("array<long>"))
+        return F.sort_array(F.array_compact(F.transform(hashes, anchor)))
 
-    def first_of_each(sorted_anchors: Column) -> Column:
-        same = lambda a, i: F.shiftright(a, POSITION_BITS) == F.shiftright(F.get(sorted_anchors, i - 1), POSITION_BITS)
-        return F.filter(sorted_anchors, lambda a, i: (i == 0) | ~same(a, i))
+    def first_of_each(ordered: Column) -> Column:
+        new = lambda a, i: F.shiftright(a, POSITION_BITS) != F.shiftright(F.get(ordered, i - 1), POSITION_BITS)
+        return F.slice(F.filter(ordered, lambda a, i: (i == 0) | new(a, i)), 1, ANCHORS)
 
     # each step binds its input once, as the variable of a one-element transform
-    hashed = F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), anchors)
-    lowest = F.transform(hashed, lambda a: F.slice(first_of_each(a), 1, ANCHORS))
-    return F.array_join(F.transform(F.get(lowest, F.lit(0)), lambda a: F.lpad(F.hex(a), 16, "0")), "")
+    ordered = F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), anchors)
+    lowest = F.get(F.transform(ordered, first_of_each), F.lit(0))
+    return F.array_join(F.transform(lowest, lambda a: F.lpad(F.hex(a), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -85,8 +86,7 @@ def with_next(documents: DataFrame, columns: list[str], *, id_column: str = "doc
     to = F.when(F.array_contains(edge, F.col("id")), F.array(here, before)).otherwise(F.array(here))
     sent = rows.select("row", "id", F.explode(to).alias("to")).select("row", "id", "to.*")
     order = Window.partitionBy("block").orderBy("guest", F.col("id").desc_nulls_last())
-    following = F.lead(F.struct(*[F.col("row").getField(c).alias(c) for c in columns])).over(order)
-    seen = sent.withColumn("next", following).where("guest = 0")
+    seen = sent.withColumn("next", F.lead("row").over(order)).where("guest = 0")
     return unpack(seen, **{f"next_{c}": F.col("next").getField(c) for c in columns})
 
 
