@@ -82,12 +82,12 @@ class Texts:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int, Texts]]:
-    """Cut a string column into runs of about ``SLICE_BYTES`` bytes, whole texts each: (first, last + 1, texts)."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Texts]]:
+    """Cut a string column into runs of about ``size`` bytes, whole texts each: (first, last + 1, texts)."""
     import pyarrow.compute as pc
 
     lengths = np.asarray(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
-    piece = (np.cumsum(lengths) - 1) // SLICE_BYTES
+    piece = (np.cumsum(lengths) - 1) // size
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(column)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
