@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.llm.tables import bound_batches
 from ordertide.llm.text_batches import Texts, mix, per_text, slices, windows
 
 BITS = 18
@@ -110,7 +111,7 @@ def labelled_sample(
     # the sample has at most rows_per_grade rows of a few bytes for each grade
     labelled = texts.join(F.broadcast(sample), "id").select("id", "grade", "text")
     kind = f"id {labelled.schema['id'].dataType.simpleString()}, grade int, buckets binary, values binary"
-    found = labelled.mapInArrow(extract, kind).toArrow().sort_by([("id", "ascending"), ("buckets", "ascending")])
+    found = bound_batches(labelled).mapInArrow(extract, kind).toArrow().sort_by([("id", "ascending"), ("buckets", "ascending")])
     return [
         (g, np.frombuffer(b, np.int32), np.frombuffer(v, np.float32))
         for g, b, v in zip(*(found[c].to_pylist() for c in ("grade", "buckets", "values")))

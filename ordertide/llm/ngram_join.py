@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.components import connected_components
-from ordertide.llm.tables import pack, unpack, written
+from ordertide.llm.tables import bound_batches, pack, unpack, written
 from ordertide.llm.text_batches import Texts, mix, slices, windows
 from ordertide.session import load
 
@@ -160,7 +160,7 @@ def similar_documents(
                 yield pa.RecordBatch.from_arrays(columns, ["text_key", "node", "size", "keys"])
 
     # a node stands for all texts with one set of shingles
-    signed = written(keyed.mapInArrow(sign, "text_key long, node long, size long, keys array<long>"), "signatures")
+    signed = written(bound_batches(keyed).mapInArrow(sign, "text_key long, node long, size long, keys array<long>"), "signatures")
     nodes = written(
         signed.groupBy("node").agg(F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.max("size").alias("size")),
         "nodes",

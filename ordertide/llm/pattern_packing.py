@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertide.llm.tables import written
+from ordertide.llm.tables import bound_batches, written
 from ordertide.llm.text_batches import slices
 from ordertide.llm.token_ids import ENCODE_BYTES, encoder, tokenizer_path
 from ordertide.session import load
@@ -138,7 +138,7 @@ def token_pieces(
                 ]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(parts, pa.binary())] * keep_ids, names)
 
-    return rows.mapInArrow(cut, schema)
+    return bound_batches(rows).mapInArrow(cut, schema)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, *, id_column: str = "doc_id", length: int = SEQUENCE_LENGTH, **options) -> DataFrame:

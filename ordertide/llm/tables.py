@@ -12,6 +12,19 @@ from pyspark.sql.types import StructType
 from ordertide.session import fresh_dir
 
 
+#: Bytes of an Arrow batch, unless the session has a lower bound.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> DataFrame:
+    """Bound the session's Arrow batches by bytes, as texts differ too much in length to count rows."""
+    conf = df.sparkSession.conf
+    now = conf.get("spark.sql.execution.arrow.maxBytesPerBatch").removesuffix("b")
+    if not now.isdigit() or not 0 < int(now) <= BATCH_BYTES:
+        conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def pack(df: DataFrame, **keys: Column) -> DataFrame:
     """Hold each input row whole in one struct ``row``, beside the given working columns.
 
@@ -94,4 +107,4 @@ def map_texts(
             columns = [batch[n] for n in names] + [pa.array(x) for x in measure(batch["text"])]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return working.mapInArrow(run, schema).toDF(*kept, *added.names)
+    return bound_batches(working).mapInArrow(run, schema).toDF(*kept, *added.names)

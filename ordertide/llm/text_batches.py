@@ -17,7 +17,7 @@ import pyarrow as pa
 SEPARATORS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 IS_SEPARATOR = np.isin(np.arange(256), SEPARATORS)
 #: Texts are handled in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNSTEP = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

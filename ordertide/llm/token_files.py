@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertide.llm.tables import written
+from ordertide.llm.tables import bound_batches, written
 from ordertide.llm.text_batches import slices
 from ordertide.llm.token_ids import ENCODE_BYTES, encoder, tokenizer_path
 from ordertide.session import fresh_dir, load
@@ -97,7 +97,7 @@ def write_token_files(
 
     # written first: choosing the ranges of ids reads all rows once more
     kind = StructType([id_field, *StructType.fromDDL("n_tokens long, frame binary").fields])
-    frames = written(rows.mapInArrow(compress, kind), "token-frames")
+    frames = written(bound_batches(rows).mapInArrow(compress, kind), "token-frames")
     ordered = frames.repartitionByRange("id").sortWithinPartitions("id").withColumn("file", F.spark_partition_id())
     blocks = StructType.fromDDL(
         "file int, block int, tokens_before long, dictionary string, ids array<long>, n_tokens array<long>, ends array<long>, frames binary"

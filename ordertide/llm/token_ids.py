@@ -18,7 +18,7 @@ from ordertide.llm.text_batches import Texts
 #: Id appended to each document.
 END_ID = 2
 #: Texts are encoded in slices of about so many bytes; larger ones repeat more of their pieces.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 2 << 20
 #: Distinct pieces that are handed to the tokenizer as one text.
 JOINED = 512
 
