@@ -18,7 +18,7 @@ from ordertide.llm.text_batches import Texts
 #: Id appended to each document.
 END_ID = 2
 #: Texts are encoded in slices of about so many bytes; larger ones repeat more of their pieces.
-ENCODE_BYTES = 2 << 20
+ENCODE_BYTES = 1 << 20
 #: Distinct pieces that are handed to the tokenizer as one text.
 JOINED = 512
 
@@ -41,6 +41,8 @@ class Encoder:
     """Encodes slices of texts with one tokenizer file."""
 
     def __init__(self, path: str):
+        # a task has one core; more threads would each hold memory of their own
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
