@@ -9,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Top-level JSON literals other than objects, arrays and strings: numbers, true,
-# false and null.  Used to reject a parsed line that carries trailing text.
-_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-
-
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -45,26 +40,16 @@ def json_kind(text: str | Column) -> Column:
 def parse_json_value(text: str | Column) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT, else null.
 
-    The text is parsed once, wrapped in brackets: it holds exactly one value
-    when the wrapped text is an array of exactly one element.  That rejects
-    truncated text, repeated field names and any second value or junk after
-    the first (``{"a": 1} junk``), which a bare parse would ignore.  The last
-    character is also checked against the value's kind, so bracket tricks in
-    the text cannot pose as one value.
+    The text is parsed once, as the first element of an array whose second one
+    is a hash of the text.  Both come back only if the text is one whole value:
+    a second value or junk after the first shifts or hides the hash, even where
+    the text closes the array itself.  Truncated text and repeated field names
+    don't parse.
     """
     t = _c(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    body = strip_ws(t)
-    kind = json_kind(t)
-    well_ended = (
-        F.when(kind == "object", body.endswith("}"))
-        .when(kind == "array", body.endswith("]"))
-        .when(kind == "string", body.endswith('"'))
-        .otherwise(body.rlike(_JSON_SCALAR))
-    )
-    return F.when(single & well_ended, first)
+    mark = F.xxhash64(t)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def variant_field(v: str | Column, name: str) -> Column:
@@ -82,9 +67,14 @@ def variant_text(v: str | Column) -> Column:
     )
 
 
+# A plain decimal number, with or without an exponent.
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def text_to_double(text: str | Column) -> Column:
-    """Numeric text as a double after removing outer white space; otherwise null."""
-    return strip_ws(text).try_cast("double")
+    """Decimal or exponent text as a double after removing outer white space; otherwise null."""
+    t = strip_ws(text)
+    return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
 def is_finite(x: str | Column) -> Column:
@@ -100,14 +90,15 @@ def normalize_email(col: str | Column) -> Column:
 # A time of day followed by a zone designator (Z, UTC or a numeric offset).
 _ZONED = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\s*(Z|UTC|[+-][0-9]{1,2}(:?[0-9]{2})?)$"
 _DATE_ONLY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_DATED = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?$"
 
 
 def parse_instant(text: str | Column) -> Column:
     """Timestamp text as an instant, independent of the session time zone.
 
     ``Z`` and numeric offsets are honoured; zone-less and date-only text is
-    taken as UTC (date-only at midnight); anything else (``n/a``, epoch digits)
-    is null.
+    taken as UTC (date-only at midnight); text without a full date (``n/a``,
+    ``12:30:00``, epoch digits) is null.
     """
     t = F.trim(_c(text))
     utc_text = (
@@ -115,12 +106,12 @@ def parse_instant(text: str | Column) -> Column:
         .when(t.rlike(_ZONED), t)
         .otherwise(F.concat(t, F.lit("Z")))
     )
-    return F.try_to_timestamp(utc_text)
+    return F.when(t.rlike(_DATED), F.try_to_timestamp(utc_text))
 
 
 def parse_wallclock(text: str | Column) -> Column:
-    """Timestamp text as wall-clock time (``timestamp_ntz``); a zone suffix is ignored."""
-    return _c(text).try_cast("timestamp_ntz")
+    """Text with a full date as wall-clock time (``timestamp_ntz``); a zone suffix is ignored."""
+    return F.when(F.trim(_c(text)).rlike(_DATED), _c(text).try_cast("timestamp_ntz"))
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -144,3 +135,26 @@ def cents(x: str | Column) -> Column:
 def mean_of(total: str | Column, n: str | Column) -> Column:
     """``total / n`` as a double, null when ``n`` is 0 or null."""
     return F.try_divide(_c(total).cast("double"), _c(n).cast("double"))
+
+
+def amount_sums(amount: str | Column) -> Column:
+    """Sums of a double column: ``exact`` at 6 decimals, and ``rough`` as a double.
+
+    ``exact`` is null if an amount or the sum reaches 1e32, which no exact type
+    holds; ``amount_total`` then falls back to ``rough``, for that group only.
+    """
+    exact = _c(amount).try_cast("decimal(38,6)")
+    whole = F.count(exact) == F.count(_c(amount))
+    return F.struct(F.when(whole, F.try_sum(exact)).alias("exact"), F.sum(_c(amount)).alias("rough"))
+
+
+def amount_total(sums: str | Column) -> Column:
+    """The total of ``amount_sums`` in cents, as a double."""
+    sums = _c(sums)
+    return F.coalesce(cents(sums["exact"]), cents(sums["rough"]))
+
+
+def amount_mean(sums: str | Column, n: str | Column) -> Column:
+    """The mean of ``amount_sums`` over ``n`` amounts, from the rounded total, in cents as a double."""
+    total = F.bround(_c(sums)["exact"], 2).try_cast("decimal(25,2)")
+    return F.coalesce(cents(total / _c(n)), cents(amount_total(sums) / _c(n)))

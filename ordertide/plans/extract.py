@@ -15,6 +15,7 @@ take the latest version per order.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,15 +95,6 @@ def next_high_water_mark(batch: DataFrame, mark: dt.datetime) -> DataFrame:
     return batch.agg(F.coalesce(F.max("event_ts"), F.lit(mark).cast("timestamp")).alias("new_watermark"))
 
 
-def run_summary(batch: DataFrame, mark: dt.datetime) -> DataFrame:
-    """Input mark, output mark and rows written, as one row."""
-    return batch.agg(
-        F.lit(mark).cast("timestamp").alias("input_mark"),
-        F.coalesce(F.max("event_ts"), F.lit(mark).cast("timestamp")).alias("output_mark"),
-        F.count(F.lit(1)).alias("rows_written"),
-    )
-
-
 def prepare_batch(source: DataFrame, mark: dt.datetime, now: dt.datetime) -> DataFrame:
     return latest_order_version(clean_source_orders(extract_after_mark(source, mark), now))
 
@@ -245,21 +237,14 @@ def run_catch_up(
     return CatchUp(target, control, runs)
 
 
-# Catch-up folders already produced in this session, keyed by source table path.
-_CATCH_UPS: dict[tuple[str, str], CatchUp] = {}
-
-
 def catch_up_for_tables(spark: SparkSession, tables_dir: str) -> CatchUp:
-    """Daily catch-up over ``source_orders``; reused within one Spark application."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    if key not in _CATCH_UPS:
-        source = load(spark, tables_dir, "source_orders")
-        root = fresh_dir(spark, "extract-catch-up")
-        _CATCH_UPS[key] = run_catch_up(
-            spark, source, f"{root}/curated_orders", f"{root}/control", DEFAULT_JOB,
-            CATCH_UP_START, run_times(source, CATCH_UP_FIRST_RUN),
-        )
-    return _CATCH_UPS[key]
+    """Daily catch-up over ``source_orders`` into new folders."""
+    source = load(spark, tables_dir, "source_orders")
+    root = fresh_dir(spark, "extract-catch-up")
+    return run_catch_up(
+        spark, source, f"{root}/curated_orders", f"{root}/control", DEFAULT_JOB,
+        CATCH_UP_START, run_times(source, CATCH_UP_FIRST_RUN),
+    )
 
 
 # Table-level entry points ---------------------------------------------------------
@@ -321,7 +306,7 @@ def record_high_water_mark_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 def read_partition_range_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     done = catch_up_for_tables(spark, tables_dir)
-    table = register_partitioned_folder(spark, "curated_orders", done.target)
+    table = register_partitioned_folder(spark, f"curated_orders_{uuid.uuid4().hex}", done.target)
     return read_partition_range(table, *DEFAULT_RANGE).select(*CURATED_COLUMNS)
 
 

@@ -72,16 +72,6 @@ def raw_records(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no
     return records_of(parsed, keep)
 
 
-def add_lineage(df: DataFrame, loaded_at: dt.datetime | None = None, column: str = "ingestion_ts") -> DataFrame:
-    """Add the source file path (from file metadata) and a load time.
-
-    ``loaded_at`` fixes the load time for reproducible runs; without it the
-    query's current timestamp is used.
-    """
-    ts = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
-    return df.withColumns({"source_file": F.col("_metadata.file_path"), column: ts})
-
-
 def rejects_of(parsed: DataFrame) -> DataFrame:
     """Rejected lines of already parsed lines (see :func:`malformed_lines`)."""
     empty = strip_ws(F.col("line")) == ""

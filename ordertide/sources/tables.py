@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def scan_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Current contents of a Parquet table."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -130,27 +122,24 @@ def create_table(
     schema: StructType,
     location: str,
     defaults: dict[str, str] | None = None,
-    replace: bool = False,
 ) -> None:
     """Create a typed Parquet table with optional column defaults (SQL expressions).
 
-    ``replace`` drops an existing table first, since Parquet tables do not
-    support ``CREATE OR REPLACE``; rows are only removed from a location the
-    table's own earlier creation used.
+    Fails if the name is taken; an existing table is never dropped.
     """
     defaults = defaults or {}
     cols = ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "")
         for f in schema.fields
     )
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
 
 
 def register_partitioned_folder(spark: SparkSession, name: str, location: str, by: str = "event_date") -> DataFrame:
-    """Expose an existing partitioned Parquet folder as a table and discover its partitions."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Expose an existing partitioned Parquet folder as a new table and discover its partitions.
+
+    Fails if the name is taken; an existing table is never dropped.
+    """
     spark.catalog.createTable(name, path=location, source="parquet")
     spark.catalog.recoverPartitions(name)
     return spark.table(name)

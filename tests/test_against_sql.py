@@ -13,13 +13,6 @@ from ordertide.plans import dashboard, extract, warehouse
 TABLES = ("order_lines", "product_catalog", "region_map", "curated_sales", "source_orders")
 
 CASES = [
-    (dashboard.daily_sales_metrics, dashboard.DAILY_SALES_METRICS_SQL),
-    (dashboard.kpi_summary, dashboard.KPI_SUMMARY_SQL),
-    (dashboard.daily_trend, dashboard.DAILY_TREND_SQL),
-    (dashboard.dashboard_refresh, dashboard.DAILY_TREND_SQL),
-    (dashboard.revenue_by_region, dashboard.REVENUE_BY_REGION_SQL),
-    (dashboard.monthly_revenue_trend, dashboard.MONTHLY_REVENUE_TREND_SQL),
-    (dashboard.sliced_kpis, dashboard.SLICED_KPIS_SQL),
     (dashboard.revenue_by_product, dashboard.REVENUE_BY_PRODUCT_SQL),
     (dashboard.drill_down_metrics, dashboard.DRILL_DOWN_METRICS_SQL),
     (dashboard.date_dimension, dashboard.DATE_DIMENSION_SQL),

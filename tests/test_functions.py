@@ -5,7 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.functions.columns import parse_instant, parse_json_value, parse_wallclock, utc_date, utc_wallclock
+from ordertide.functions.columns import (
+    parse_instant,
+    parse_json_value,
+    parse_wallclock,
+    text_to_double,
+    utc_date,
+    utc_wallclock,
+)
 
 TEXTS = ["2025-03-03", "2025-02-17 21:42:59", "2025-02-17T21:42:59.123", "2025-01-13T18:34:32Z",
          "2025-02-14T06:54:12-05:00", "2025-03-31T23:30:00+0530", "n/a", "1736000000", " 2025-03-03 "]
@@ -53,3 +60,23 @@ def test_json_value_rejects_second_values(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     ok = [r.ok for r in df.select(parse_json_value("t").isNotNull().alias("ok")).collect()]
     assert ok == [False, False, False, False, False, True, True]
+
+
+def test_json_value_rejects_text_that_closes_the_array(spark):
+    texts = ['{"a":1}] {"b":2}', '{"a":1},0] {"b":2}', "1]", "1,2", '{"a":1}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    ok = [r.ok for r in df.select(parse_json_value("t").isNotNull().alias("ok")).collect()]
+    assert ok == [False, False, False, False, True]
+
+
+def test_times_need_a_full_date(spark):
+    df = spark.createDataFrame([("12:30:00",), ("2025",), ("2025-03",), ("T10:00",), ("2025-03-04 05:06:07",)], "t string")
+    rows = df.select(parse_instant("t").alias("i"), parse_wallclock("t").alias("w")).collect()
+    assert [(r.i is None, r.w is None) for r in rows] == [(True, True)] * 4 + [(False, False)]
+
+
+def test_numbers_need_decimal_or_exponent_form(spark):
+    texts = ["12.5d", "0x1p3", "1f", "NaN", "1,000", "", " -3.50 ", "+.5", "2.", "1e3", "1E-2"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.n for r in df.select(text_to_double("t").alias("n")).collect()]
+    assert got == [None] * 6 + [-3.5, 0.5, 2.0, 1000.0, 0.01]

@@ -2,19 +2,30 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
-from ordertide.sources.tables import create_partitioned_table, create_table, publish_view
+from ordertide.sources.tables import create_partitioned_table, create_table, publish_view, register_partitioned_folder
 
 
 def test_create_table_with_default(spark, scratch_dir):
     schema = StructType.fromDDL("record string, source_file string, loaded_at timestamp_ntz")
-    create_table(spark, "raw_defaults", schema, f"{scratch_dir}/raw", {"loaded_at": "localtimestamp()"}, replace=True)
+    create_table(spark, "raw_defaults", schema, f"{scratch_dir}/raw", {"loaded_at": "localtimestamp()"})
     spark.sql("INSERT INTO raw_defaults (record, source_file) VALUES ('{}', 'f')")
     row = spark.table("raw_defaults").first()
     assert row.source_file == "f" and isinstance(row.loaded_at, dt.datetime)
-    create_table(spark, "raw_defaults", schema, f"{scratch_dir}/raw2", replace=True)
-    assert spark.table("raw_defaults").count() == 0
+    with pytest.raises(AnalysisException):
+        create_table(spark, "raw_defaults", schema, f"{scratch_dir}/raw2")
+    assert spark.table("raw_defaults").count() == 1
+
+
+def test_registering_a_folder_leaves_existing_tables_alone(spark, scratch_dir):
+    spark.range(3).write.saveAsTable("kept_orders")
+    spark.range(5).selectExpr("id", "date'2025-01-01' as event_date").write.partitionBy("event_date").parquet(f"{scratch_dir}/p")
+    with pytest.raises(AnalysisException):
+        register_partitioned_folder(spark, "kept_orders", f"{scratch_dir}/p")
+    assert spark.table("kept_orders").count() == 3
 
 
 def test_partitioned_table_created_once(spark, scratch_dir):
