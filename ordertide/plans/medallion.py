@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+import warnings
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +30,6 @@ from pyspark.sql.types import StructType
 
 from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date
 from ordertide.operators import metrics
-from ordertide.operators.dimensional import bounded_broadcast
 from ordertide.operators.quality import QualityGateError, enforce, key_checks
 from ordertide.session import checkpoint_root, fresh_dir, load
 from ordertide.sources.landing import SALES_FIELDS, record_field_names, record_text_fields, text_schema
@@ -92,11 +92,12 @@ def silver_candidates(bronze: DataFrame) -> DataFrame:
     ).where(F.col("order_id").isNotNull() & F.col("amount").isNotNull())
 
 
-def file_bounds(candidates: DataFrame) -> DataFrame:
+def file_bounds(candidates: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
     """Per landed file: the event-time bound below which its records are late.
 
     ``bound`` is the largest event time among candidates of strictly earlier
     files (by arrival time, then path) minus one day; null for the first file.
+    ``seen_before`` is the largest event time of files handled in earlier runs.
     Computed as a running maximum within each arrival day plus the maximum of
     all earlier days.
     """
@@ -107,26 +108,18 @@ def file_bounds(candidates: DataFrame) -> DataFrame:
     days = per_file.groupBy("_day").agg(F.max("_fmax").alias("_dmax"))
     earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("_day", F.max("_dmax").over(earlier_days).alias("_prev_days"))
-    seen = F.greatest(F.col("_prev_in_day"), F.col("_prev_days"))
+    seen = F.greatest(F.col("_prev_in_day"), F.col("_prev_days"), F.lit(seen_before).cast("timestamp"))
     return files.join(days, "_day").select("source_file", (seen - F.expr(LATENESS)).alias("bound"))
 
 
-# Up to this many landed files, the per-file bounds (about 100 bytes a file)
-# are broadcast so the records are never shuffled by file; beyond it both
-# sides are shuffled and adaptive execution splits files holding many records.
-FILE_BOUNDS_BROADCAST_LIMIT = 5_000_000
-
-
-def _with_bounds(candidates: DataFrame) -> DataFrame:
+def _with_bounds(candidates: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
     """Attach each record's file bound.
 
     The bounds (one row per file) are computed once and kept with a reliable
-    checkpoint, so checking their size before broadcasting them costs no second
-    pass over the records.
+    checkpoint, so adaptive execution knows their size when it picks the join.
     """
     checkpoint_root(candidates.sparkSession)
-    bounds = file_bounds(candidates).checkpoint(eager=True)
-    return candidates.join(bounded_broadcast(bounds, FILE_BOUNDS_BROADCAST_LIMIT), "source_file")
+    return candidates.join(file_bounds(candidates, seen_before).checkpoint(eager=True), "source_file")
 
 
 def _is_late(bound: Column) -> Column:
@@ -141,14 +134,14 @@ def late_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_from_bronze(bronze: DataFrame) -> DataFrame:
+def silver_from_bronze(bronze: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
     """Silver: late records dropped, then each order's first remaining record kept.
 
     The first record is picked with ``min_by`` over the arrival order, an
     aggregation that is combined map-side, so a hot order does not pile up in
     one task.
     """
-    c = _with_bounds(silver_candidates(bronze)).where(~_is_late(F.col("bound")))
+    c = _with_bounds(silver_candidates(bronze), seen_before).where(~_is_late(F.col("bound")))
     payload = [x for x in SILVER_COLUMNS if x != "order_id"]
     first = F.min_by(F.struct(*payload), F.struct(*ARRIVAL_ORDER)).alias("_first")
     return c.groupBy("order_id").agg(first).select("order_id", *[F.col(f"_first.{x}").alias(x) for x in payload])
@@ -331,8 +324,8 @@ def medallion_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "medallion")
     try:
         run_medallion_batch(spark, _lines(spark, tables_dir), root, DEFAULT_INGESTION_TS)
-    except QualityGateError:
-        pass
+    except QualityGateError as failed:
+        warnings.warn(f"gold was not published: {failed}", stacklevel=2)
     return read_gold(spark, f"{root}/gold")
 
 

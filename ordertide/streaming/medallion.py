@@ -3,45 +3,48 @@
 * bronze: a file stream over the landing folder; every landed record is
   appended once, fields as text, with its file and the run's ingestion time.
   Offsets live in the checkpoint, so a rerun reads only new files.
-* silver: a stream over bronze's Parquet output with a one-day watermark on
-  the event time and ``dropDuplicates(order_id)``; the dedup state lives in
-  the checkpoint and survives restarts.  With ``bounded=True`` the state is
-  evicted behind the watermark (``dropDuplicatesWithinWatermark``), which
-  bounds memory but can emit a key again after eviction.
+* silver: a stream over bronze's Parquet output.  A batch may hold any number of
+  landed files: each record is judged late against the files before its own, in
+  the batch and in earlier runs, and an order's first arrival is appended unless
+  silver has the order already.  A retried batch therefore adds nothing twice.
 * gold: either recomputed in batch from silver, or maintained by a streaming
   aggregation whose running state is checkpointed.
 
 Each stream runs with ``trigger(availableNow=True)``: it processes the
-backlog and stops, which is how a scheduled job uses it.  At scale, choose the
-RocksDB state store provider and size ``spark.sql.shuffle.partitions`` before
-the first run, since the checkpoint fixes the number of state partitions.
-
-Spark drops a row as late when its event time is at or before the watermark,
-while a record is late only when it is *more* than the allowed delay behind;
-the watermark delay therefore carries one extra millisecond, which makes the
-two agree for timestamps of millisecond precision.
+backlog and stops, which is how a scheduled job uses it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
-from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date, utc_wallclock
+from ordertide.functions.columns import utc_wallclock
+from ordertide.operators.quality import QualityGateError
 from ordertide.plans.medallion import (
+    DEFAULT_INGESTION_TS,
     MedallionRun,
     cluster_version,
     evolve_stored_schema,
     landing_schema_fields,
     publish_gold,
+    read_gold,
+    silver_candidates,
+    silver_from_bronze,
 )
+from ordertide.session import fresh_dir, load
 from ordertide.sources.landing import SALES_FIELDS, malformed_lines, raw_records, record_text_fields, text_schema
-from ordertide.sources.tables import current_version, publish_version, read_if_exists
+from ordertide.sources.tables import append_table, current_version, publish_version, read_current, read_if_exists
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+#: Times up to which files have arrived when the restart job stops; the repeated one finds no new file.
+RESTARTS = tuple(dt.datetime(2025, m, d, tzinfo=dt.timezone.utc) for m, d in ((1, 20), (2, 20), (2, 20), (3, 20)))
 SILVER_COLUMNS = ("order_id", "customer_email", "amount", "event_ts", "event_date", "region", "product_sku", "source_file")
 SILVER_SCHEMA = StructType(
     [
@@ -56,10 +59,19 @@ SILVER_SCHEMA = StructType(
     ]
 )
 
+#: A stream or table of landed lines.
+LINES_SCHEMA = (
+    StructType().add("source_file", "string").add("line_no", "long").add("arrived_at", "timestamp").add("line", "string")
+)
+BRONZE_LINEAGE = (
+    StructType()
+    .add("source_file", "string").add("line_no", "long").add("position", "integer")
+    .add("arrived_at", "timestamp").add("ingestion_ts", "timestamp")
+)
+
 
 def bronze_schema(fields: Sequence[str] = SALES_FIELDS) -> StructType:
-    lineage = [StructField("source_file", StringType()), StructField("ingestion_ts", TimestampType())]
-    return StructType(text_schema(fields).fields + lineage)
+    return StructType(text_schema(fields).fields + BRONZE_LINEAGE.fields)
 
 
 def stream_json_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -86,134 +98,72 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
     return reader.parquet(path)
 
 
-def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed lines as a stream with their file path and the file's modification time."""
-    raw = (
-        spark.readStream.format("text")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "36500d")
-        .load(landing_dir)
-    )
-    return raw.select(
+def landed_files(reader: DataFrameReader | DataStreamReader, landing_dir: str) -> DataFrame:
+    """Lines of landed text files with their file, position and arrival (modification) time.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``.  A file is read whole, so its lines are numbered
+    and stay in one batch however large it is (up to Spark's 2 GB a value).
+    """
+    options = {"wholetext": "true", "recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    whole = reader.format("text").options(**options).load(landing_dir).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("line"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), "\r?\n")).alias("at", "line"),
     )
+    return whole.select("source_file", (F.col("at") + 1).cast("long").alias("line_no"), "arrived_at", "line")
 
 
-# Filter late rows with the current batch's watermark (the maximum event time of
-# all earlier batches minus the delay) rather than the previous batch's, which
-# Spark uses by default to support chains of stateful operators.  The query
-# keeps the setting because it runs on a copy of the session taken at start.
-_CURRENT_WATERMARK_CONF = ("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-
-
-def run_available_now(writer, spark: SparkSession | None = None, confs: dict[str, str] | None = None) -> None:
-    """Process the stream's backlog and stop (``trigger(availableNow=True)``); raise its error.
-
-    ``confs`` are in force when the query starts; the query copies the session
-    at start, so the settings stay with it while the caller's session is
-    restored right away.
-    """
-    previous = {}
-    if spark is not None:
-        for key, value in (confs or {}).items():
-            previous[key] = spark.conf.get(key, None)
-            spark.conf.set(key, value)
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def run_available_now(writer) -> None:
+    """Process the stream's backlog and stop (``trigger(availableNow=True)``); raise its error."""
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _stateful_confs(state_partitions: int | None) -> dict[str, str]:
-    key, value = _CURRENT_WATERMARK_CONF
-    confs = {key: value}
-    if state_partitions is not None:
-        # fixed by the checkpoint on the first run; later runs keep the stored number
-        confs["spark.sql.shuffle.partitions"] = str(state_partitions)
-    return confs
-
-
 def run_bronze(
-    spark: SparkSession,
-    landing_dir: str,
-    bronze_path: str,
-    checkpoint: str,
-    ingestion_ts: dt.datetime,
-    fields: Sequence[str] = SALES_FIELDS,
-    files_per_batch: int = 1,
+    lines: DataFrame, bronze_path: str, checkpoint: str, ingestion_ts: dt.datetime, fields: Sequence[str] = SALES_FIELDS
 ) -> None:
-    """Append every new landed record to bronze and stop when the backlog is done."""
-    lines = read_landing_stream(spark, landing_dir, files_per_batch)
-    recs = record_text_fields(lines, fields, keep=("source_file", "arrived_at"))
-    out = recs.select(*fields, "source_file", F.lit(ingestion_ts).cast("timestamp").alias("ingestion_ts"))
+    """Append every record of a stream of landed lines to bronze and stop when the backlog is done."""
+    lineage = [c for c in BRONZE_LINEAGE.fieldNames() if c not in ("position", "ingestion_ts")]
+    recs = record_text_fields(lines, fields, keep=lineage)
+    out = recs.withColumn("ingestion_ts", F.lit(ingestion_ts).cast("timestamp"))
     run_available_now(
-        out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_path)
+        out.select(*fields, *BRONZE_LINEAGE.fieldNames())
+        .writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_path)
     )
 
 
-def clean_bronze(bronze: DataFrame) -> DataFrame:
-    """Typed silver columns for records with an order id and a numeric amount."""
-    event_ts = parse_instant("timestamp")
-    for optional in ("region", "product_sku"):
-        if optional not in bronze.columns:
-            bronze = bronze.withColumn(optional, F.lit(None).cast("string"))
-    return bronze.select(
-        "order_id",
-        normalize_email("customer_email").alias("customer_email"),
-        text_to_double("amount").alias("amount"),
-        event_ts.alias("event_ts"),
-        utc_date(event_ts).alias("event_date"),
-        "region",
-        "product_sku",
-        "source_file",
-    ).where(F.col("order_id").isNotNull() & F.col("amount").isNotNull())
-
-
 def run_silver(
-    spark: SparkSession,
-    bronze_path: str,
-    silver_path: str,
-    checkpoint: str,
-    fields: Sequence[str] = SALES_FIELDS,
-    *,
-    delay: str = "1 day",
-    bounded: bool = False,
-    files_per_batch: int = 1,
-    state_partitions: int | None = None,
+    spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str, fields: Sequence[str] = SALES_FIELDS
 ) -> None:
-    """Clean, watermark and deduplicate new bronze rows into silver.
+    """Clean new bronze records, drop late ones and append the first arrival of each new order to silver.
 
-    ``state_partitions`` sets the number of dedup state partitions on the first
-    run (the session's shuffle partitions otherwise); size it for the number of
-    distinct orders expected.
+    The greatest event time of each batch is kept under the checkpoint and bounds the lateness of later ones.
     """
-    bronze = stream_table(spark, bronze_path, bronze_schema(fields), files_per_batch)
-    # Spark drops rows at or before the watermark; one extra millisecond makes
-    # that "strictly more than ``delay`` behind" for millisecond timestamps.
-    clean = clean_bronze(bronze).withWatermark("event_ts", f"{delay} 1 millisecond")
-    dedup = clean.dropDuplicatesWithinWatermark(["order_id"]) if bounded else clean.dropDuplicates(["order_id"])
-    run_available_now(
-        dedup.select(*SILVER_COLUMNS)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", silver_path),
-        spark,
-        _stateful_confs(state_partitions),
-    )
+    seen_path = f"{checkpoint}/event_times"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        seen = read_if_exists(session, seen_path, "batch_id long, latest timestamp")
+        before = None
+        if seen is not None:
+            micros = seen.where(F.col("batch_id") < batch_id).agg(F.max(F.unix_micros("latest"))).first()[0]
+            before = None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
+        rows = silver_from_bronze(batch, before).select(*SILVER_COLUMNS)
+        silver = read_if_exists(session, silver_path, SILVER_SCHEMA)
+        if silver is not None:
+            rows = rows.join(silver.select("order_id"), "order_id", "left_anti").select(*SILVER_COLUMNS)
+        append_table(rows, silver_path)
+        latest = silver_candidates(batch).agg(F.max("event_ts").alias("latest"))
+        append_table(latest.select(F.lit(batch_id).cast("long").alias("batch_id"), "latest"), seen_path)
+
+    bronze = stream_table(spark, bronze_path, bronze_schema(fields))
+    run_available_now(bronze.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
 
 
 def run_streaming_gold(
-    spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str, state_partitions: int | None = None
+    spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str
 ) -> None:
     """Maintain the daily aggregate from the silver stream.
 
@@ -232,75 +182,58 @@ def run_streaming_gold(
         publish_version(batch, gold_path)
 
     run_available_now(
-        agg.writeStream.outputMode("complete").foreachBatch(replace_gold).option("checkpointLocation", checkpoint),
-        spark,
-        _stateful_confs(state_partitions),
+        agg.writeStream.outputMode("complete").foreachBatch(replace_gold).option("checkpointLocation", checkpoint)
     )
 
 
-def run_raw_variant_load(
-    spark: SparkSession,
-    landing_dir: str,
-    raw_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    files_per_batch: int = 1000,
-) -> None:
-    """Warehouse ingestion as two file streams over the landing folder.
+def run_raw_variant_load(lines: DataFrame, raw_path: str, quarantine_path: str, checkpoint: str) -> None:
+    """Warehouse ingestion as two streams over landed lines.
 
     Every JSON record is appended to ``raw_path`` as ``(record variant,
     source_file, loaded_at)`` with arrays unwrapped, and every empty or
     malformed line to ``quarantine_path``, so loading continues past bad input.
-    ``loaded_at`` is the file's arrival (modification) time as UTC wall-clock
-    time.  Each stream keeps its own checkpoint, so every file is loaded once
-    across restarts.
+    ``loaded_at`` is the file's arrival time as UTC wall-clock time.  Each
+    stream keeps its own checkpoint, so every file is loaded once across
+    restarts.
     """
-    lines = read_landing_stream(spark, landing_dir, files_per_batch)
     raw = raw_records(lines, keep=("source_file", "arrived_at")).select(
         "record", "source_file", utc_wallclock("arrived_at").alias("loaded_at")
     )
-    run_available_now(
-        raw.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/raw").option("path", raw_path)
-    )
-    bad = malformed_lines(read_landing_stream(spark, landing_dir, files_per_batch)).select("source_file", "line", "reason")
-    run_available_now(
-        bad.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .option("path", quarantine_path)
-    )
+    bad = malformed_lines(lines).select("source_file", "line", "reason")
+    for rows, name, path in ((raw, "raw", raw_path), (bad, "quarantine", quarantine_path)):
+        run_available_now(
+            rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}").option("path", path)
+        )
 
 
-def new_landing_fields(spark: SparkSession, landing_dir: str, store: str) -> list[str]:
-    """Widen the stored text schema with fields of files modified since the last inference.
+def new_landing_fields(landed: DataFrame, store: str) -> list[str]:
+    """Widen the stored text schema with fields of files that arrived since the last inference.
 
-    Only files newer than the stored ``inferred_until`` time are read
-    (``modifiedAfter`` prunes the listing), so each inference reads new input
-    only.  Returns the widened field list.
+    Returns the widened field list.
     """
+    spark = landed.sparkSession
     stored = read_if_exists(spark, store)
-    since_us = None if stored is None else stored.agg(F.max(F.unix_micros("inferred_until"))).first()[0]
-    reader = spark.read.format("text").option("recursiveFileLookup", "true")
-    if since_us is not None:
-        since = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(since_us))
-        reader = reader.option("timeZone", "UTC").option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S"))
-    lines = reader.load(landing_dir).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("line"),
-    )
-    fields = landing_schema_fields(lines, dt.datetime.max.replace(tzinfo=dt.timezone.utc))
-    until = lines.agg(F.max("arrived_at")).first()[0]
-    schema = evolve_stored_schema(spark, store, fields, inferred_until=until)
-    return schema.fieldNames()
+    since = None if stored is None else stored.agg(F.max(F.unix_micros("inferred_until"))).first()[0]
+    if since is not None:
+        landed = landed.where(F.col("arrived_at") > F.lit(EPOCH + dt.timedelta(microseconds=since)))
+    fields = landing_schema_fields(landed, dt.datetime.max.replace(tzinfo=dt.timezone.utc))
+    until = landed.agg(F.max("arrived_at")).first()[0]
+    return evolve_stored_schema(spark, store, fields, inferred_until=until).fieldNames()
+
+
+def run_layers(arriving: DataFrame, landed: DataFrame, root: str, ingestion_ts: dt.datetime) -> str:
+    """Bring bronze and silver under ``root`` up to date with the landed lines; return silver's path.
+
+    ``arriving`` is the stream of the lines that ``landed`` holds as a table, which is read for field names.
+    """
+    fields = list(dict.fromkeys([*SALES_FIELDS, *new_landing_fields(landed, f"{root}/schema")]))
+    run_bronze(arriving, f"{root}/bronze", f"{root}/_chk/bronze", ingestion_ts, fields)
+    run_silver(arriving.sparkSession, f"{root}/bronze", f"{root}/silver", f"{root}/_chk/silver", fields)
+    return f"{root}/silver"
 
 
 def run_medallion_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    root: str,
-    ingestion_ts: dt.datetime,
-    files: int = 4,
-    state_partitions: int | None = None,
+    arriving: DataFrame, landed: DataFrame, root: str, ingestion_ts: dt.datetime, files: int = 4
 ) -> MedallionRun:
     """The medallion job on streams: schema, bronze, silver, gate, gold, clustered silver.
 
@@ -308,11 +241,66 @@ def run_medallion_stream(
     gate raises :class:`QualityGateError` before gold is touched; silver is
     finally rewritten clustered by ``order_id`` into ``root/silver_clustered``.
     """
-    fields = new_landing_fields(spark, landing_dir, f"{root}/schema") or list(SALES_FIELDS)
-    run_bronze(spark, landing_dir, f"{root}/bronze", f"{root}/_chk/bronze", ingestion_ts, fields)
-    all_fields = list(dict.fromkeys(list(SALES_FIELDS) + fields))
-    run_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_chk/silver", all_fields,
-               state_partitions=state_partitions)
-    checks = publish_gold(spark, f"{root}/silver", root)
-    clustered = cluster_version(spark, f"{root}/silver", f"{root}/silver_clustered", files)
-    return MedallionRun(current_version(spark, f"{root}/gold"), f"{root}/silver", clustered, checks)
+    spark, silver = arriving.sparkSession, run_layers(arriving, landed, root, ingestion_ts)
+    checks = publish_gold(spark, silver, root)
+    clustered = cluster_version(spark, silver, f"{root}/silver_clustered", files)
+    return MedallionRun(current_version(spark, f"{root}/gold"), silver, clustered, checks)
+
+
+# Jobs over a table of landed lines --------------------------------------------------
+
+
+class LandedTable:
+    """Landed lines copied to a folder under the work root as they arrive, and streamed from there."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, name: str):
+        self.spark, self.lines = spark, load(spark, tables_dir, "landing_lines").select(*LINES_SCHEMA.fieldNames())
+        self.root = fresh_dir(spark, name)
+        self.until: dt.datetime | None = None
+
+    def arrive(self, until: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+        """Land the files that arrived up to ``until`` (None: all others); give all landed lines as stream and table."""
+        new = self.lines
+        if self.until is not None:
+            new = new.where(F.col("arrived_at") > F.lit(self.until))
+        if until is not None:
+            new = new.where(F.col("arrived_at") <= F.lit(until))
+        append_table(new, f"{self.root}/landing")
+        self.until = until
+        landing = f"{self.root}/landing"
+        return stream_table(self.spark, landing, LINES_SCHEMA), self.spark.read.schema(LINES_SCHEMA).parquet(landing)
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze of all landed lines; the second run finds no new files and adds nothing."""
+    table = LandedTable(spark, tables_dir, "bronze-stream")
+    arriving, _ = table.arrive()
+    for _ in range(2):
+        run_bronze(arriving, f"{table.root}/bronze", f"{table.root}/_chk", DEFAULT_INGESTION_TS)
+    return spark.read.parquet(f"{table.root}/bronze").select(*SALES_FIELDS, "source_file", "ingestion_ts")
+
+
+def silver_restart_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after a series of stops and restarts, the last one up to the newest file."""
+    table = LandedTable(spark, tables_dir, "restarts")
+    for until in (*RESTARTS, None):
+        silver = run_layers(*table.arrive(until), table.root, DEFAULT_INGESTION_TS)
+    return spark.read.parquet(silver).select(*SILVER_COLUMNS)
+
+
+def streaming_daily_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales maintained from the silver stream."""
+    table = LandedTable(spark, tables_dir, "streaming-gold")
+    silver = run_layers(*table.arrive(), table.root, DEFAULT_INGESTION_TS)
+    run_streaming_gold(spark, silver, f"{table.root}/gold", f"{table.root}/_chk/gold")
+    return read_current(spark, f"{table.root}/gold")
+
+
+def medallion_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold after the streaming medallion job; where the gate fails it warns and gold stays as it was."""
+    table = LandedTable(spark, tables_dir, "medallion-stream")
+    try:
+        run_medallion_stream(*table.arrive(), table.root, DEFAULT_INGESTION_TS)
+    except QualityGateError as failed:
+        warnings.warn(f"gold was not published: {failed}", stacklevel=2)
+    return read_gold(spark, f"{table.root}/gold")

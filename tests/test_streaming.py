@@ -1,55 +1,94 @@
 """Streaming silver: watermark and dedup across micro-batches and restarts (records made up)."""
 
 import datetime as dt
-import time
+import json
+import os
 
 import pytest
 
-from ordertide.streaming.medallion import bronze_schema, run_silver
+from ordertide.operators import metrics
+from ordertide.plans import medallion
+from ordertide.sources.tables import append_table, read_current
+from ordertide.streaming import medallion as streams
 
-BATCHES = [
+CLOCK = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def land(spark, root, number, records):
+    """Land one file of (order, event time) records as a table of lines."""
+    lines = [
+        (f"s3a://d/{number:03}.json", i, dt.datetime(2024, 2, 1) + dt.timedelta(hours=number),
+         json.dumps({"order_id": o, "amount": 1, "timestamp": t}))
+        for i, (o, t) in enumerate(records)
+    ]
+    append_table(spark.createDataFrame(lines, streams.LINES_SCHEMA).repartition(4), f"{root}/landing")
+
+
+def silver(spark, root):
+    landing = f"{root}/landing"
+    arriving = streams.stream_table(spark, landing, streams.LINES_SCHEMA)
+    return spark.read.parquet(streams.run_layers(arriving, spark.read.parquet(landing), root, CLOCK))
+
+
+FILES = [
     [("a", "2024-01-10 00:00:00")],
-    [("b", "2024-01-20 00:00:00")],
+    [("b", "2024-01-20 00:00:00"), ("edge", "2024-01-09 00:00:00"), ("over", "2024-01-08 23:59:59.999")],
     [("c", "2024-01-21 00:00:00"), ("late", "2024-01-01 00:00:00"), ("untimed", None)],
-    [("a", "2024-01-22 00:00:00")],
+    [("a", "2024-01-22 00:00:00"), ("b", "12:30:00")],
 ]
 
 
-def write_batch(spark, path, k, rows):
-    data = [(oid, "x@y", "1", ts, None, None, None, None, f"s3a://d/{k}.json", dt.datetime(2024, 2, 1))
-            for oid, ts in rows]
-    spark.createDataFrame(data, bronze_schema()).coalesce(1).write.mode("append").parquet(path)
-    time.sleep(0.05)
+@pytest.mark.parametrize("files_per_run", [1, 2, 4])
+def test_late_and_repeated_orders_however_files_are_batched(spark, scratch_dir, files_per_run):
+    for k, records in enumerate(FILES):
+        land(spark, scratch_dir, k, records)
+        if (k + 1) % files_per_run == 0:
+            silver(spark, scratch_dir)
+    found = {r.order_id: r.source_file[-8:] for r in silver(spark, scratch_dir).collect()}
+    assert found == {"a": "000.json", "b": "001.json", "edge": "001.json", "c": "002.json", "untimed": "002.json"}
 
 
-@pytest.mark.parametrize("bounded,expected", [
-    (False, ["a", "b", "c", "untimed"]),
-    (True, ["a", "a", "b", "c", "untimed"]),
-])
-def test_late_and_duplicate_records(spark, scratch_dir, bounded, expected):
-    bronze, silver, chk = f"{scratch_dir}/bronze", f"{scratch_dir}/silver", f"{scratch_dir}/chk"
-    for k, rows in enumerate(BATCHES):
-        write_batch(spark, bronze, k, rows)
-        run_silver(spark, bronze, silver, chk, bounded=bounded)
-    got = sorted(r.order_id for r in spark.read.parquet(silver).collect())
-    assert got == expected
-    run_silver(spark, bronze, silver, chk, bounded=bounded)
-    assert sorted(r.order_id for r in spark.read.parquet(silver).collect()) == expected
+def test_one_large_file_loses_nothing(spark, scratch_dir):
+    days = [f"2024-01-{1 + i % 28:02} 00:00:00" for i in range(400)]
+    land(spark, scratch_dir, 0, [(f"o{i}", t) for i, t in enumerate(days)])
+    assert silver(spark, scratch_dir).count() == 400
 
 
-def test_record_exactly_one_day_behind_is_kept(spark, scratch_dir):
-    bronze, silver, chk = f"{scratch_dir}/bronze", f"{scratch_dir}/silver", f"{scratch_dir}/chk"
-    batches = [[("a", "2024-01-10 00:00:00")],
-               [("edge", "2024-01-09 00:00:00"), ("over", "2024-01-08 23:59:59.999")]]
-    for k, rows in enumerate(batches):
-        write_batch(spark, bronze, k, rows)
-        run_silver(spark, bronze, silver, chk)
-    assert sorted(r.order_id for r in spark.read.parquet(silver).collect()) == ["a", "edge"]
+def test_text_files_are_numbered_by_line(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/text")
+    with open(f"{scratch_dir}/text/a.json", "w") as fh:
+        fh.write('{"order_id": "1"}\n\n{"order_id": "2"}\n')
+    rows = streams.landed_files(spark.read, f"{scratch_dir}/text").orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in rows] == [(1, '{"order_id": "1"}'), (2, ""), (3, '{"order_id": "2"}')]
+    arriving = streams.landed_files(spark.readStream, f"{scratch_dir}/text")
+    for _ in range(2):
+        streams.run_raw_variant_load(arriving, f"{scratch_dir}/raw", f"{scratch_dir}/bad", f"{scratch_dir}/chk")
+    assert (spark.read.parquet(f"{scratch_dir}/raw").count(), spark.read.parquet(f"{scratch_dir}/bad").count()) == (2, 1)
 
 
-def test_json_file_stream_reads_each_file_once(spark, scratch_dir):
-    import os
+def test_gold_is_published_once_the_gate_passes(spark, scratch_dir):
+    land(spark, scratch_dir, 0, [("a", "2024-01-10 00:00:00"), ("b", "2024-01-10 05:00:00"), ("c", "2024-01-11 00:00:00")])
+    landing = f"{scratch_dir}/landing"
+    arriving = streams.stream_table(spark, landing, streams.LINES_SCHEMA)
+    streams.run_medallion_stream(arriving, spark.read.parquet(landing), scratch_dir, CLOCK)
+    gold = read_current(spark, f"{scratch_dir}/gold").orderBy("event_date").collect()
+    assert [(r.order_count, r.total_sales, r.avg_order_value) for r in gold] == [(2, 2.0, 1.0), (1, 1.0, 1.0)]
+
+
+def test_restarts_and_batch_give_the_same_silver(spark, tables_dir):
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    batch = medallion.silver_orders_query(spark, tables_dir)
+    assert rows(streams.silver_restart_exactly_once(spark, tables_dir)) == rows(batch.select(*streams.SILVER_COLUMNS))
+    gold = {r.event_date: r.order_count for r in streams.streaming_daily_gold(spark, tables_dir).collect()}
+    assert gold == {r.event_date: r.order_count for r in metrics.daily_sales(batch).collect()}
+
 
+def test_failed_gate_is_reported(spark, tables_dir):
+    with pytest.warns(UserWarning, match="null_"):
+        assert streams.medallion_daily_sales(spark, tables_dir).count() == 0
+
+
+def test_json_file_stream_reads_each_file_once(spark, scratch_dir):
     from pyspark.sql.types import StringType, StructField, StructType
 
     from ordertide.streaming.medallion import run_available_now, stream_json_files
