@@ -7,6 +7,7 @@ Null texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 SEPARATORS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 IS_SEPARATOR = np.isin(np.arange(256), SEPARATORS)
 #: Texts are handled in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNSTEP = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -92,6 +93,15 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield a, b, Texts(column.slice(a, b - a))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, as idle workers share their executor's memory with later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def windows(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
