@@ -167,7 +167,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, *, id_column: str = "do
         sequences += times
     table = np.array(sorted(parts), np.int64).reshape(-1, 4)
     sent = documents.sparkSession.sparkContext.broadcast(table)
-    numbered = pieces.join(before, ["task", "length"]).withColumn("rank", F.col("rank") + F.col("before")).drop("task", "before")
+    # the counts are the small side of each partition; a hash join spares sorting the ids
+    numbered = pieces.join(before.hint("shuffle_hash"), ["task", "length"]).withColumn("rank", F.col("rank") + F.col("before")).drop("task", "before")
     schema = StructType(numbered.schema.fields + StructType.fromDDL("sequence_id long, offset long").fields)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
