@@ -124,6 +124,18 @@ def latest_staged_per_order(staged: DataFrame) -> DataFrame:
     )
 
 
+def suspect_amounts(latest: DataFrame, factor: float = 1000) -> DataFrame:
+    """Orders whose amount is more than ``factor`` times the median amount of their day, with that median.
+
+    ``latest`` holds one staged row per order and is read twice; orders without a date form one day.
+    """
+    medians = latest.groupBy(F.col("event_date").alias("day")).agg(F.median("amount").alias("daily_median"))
+    judged = latest.join(medians, F.col("event_date").eqNullSafe(F.col("day")))
+    return judged.where(F.col("amount") > F.col("daily_median") * factor).select(
+        "order_id", "event_date", "amount", "daily_median", "source_file"
+    )
+
+
 def warehouse_load_gate(curated: DataFrame, today: dt.date) -> DataFrame:
     """Four ordered checks: rows dated today, null keys, repeated keys, negative amounts."""
     return key_checks(curated, "order_id", LOAD_GATE_CHECKS, amount="amount", date_column="event_date", today=today)
@@ -383,6 +395,12 @@ def latest_staged_per_order_query(spark: SparkSession, tables_dir: str) -> DataF
     return latest_staged_per_order(_staged(spark, tables_dir))
 
 
+def suspect_amounts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{fresh_dir(spark, 'latest-staged')}/latest_staged"
+    write_table(latest_staged_per_order_query(spark, tables_dir), path)
+    return suspect_amounts(spark.read.parquet(path))
+
+
 def merge_upsert_curated_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = merge_upsert(_curated(spark, tables_dir), latest_staged_per_order(_staged(spark, tables_dir)), DEFAULT_NOW)
     path = f"{fresh_dir(spark, 'curated-sales')}/curated_sales"

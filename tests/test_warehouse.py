@@ -112,3 +112,13 @@ def test_load_gate_on_empty_table_fails_only_freshness(spark):
     rows = warehouse.warehouse_load_gate(spark.createDataFrame([], TARGET), dt.date(2025, 1, 1)).collect()
     assert [(r.check, r.observed, r.passed) for r in rows] == [
         ("daily_rows", 0, False), ("null_keys", 0, True), ("duplicate_keys", 0, True), ("invalid_amounts", 0, True)]
+
+
+def test_suspect_amounts_exceed_the_daily_median(spark):
+    day = dt.date(2025, 1, 1)
+    rows = [("a", day, 10.0), ("b", day, 20.0), ("c", day, 20000.5)]
+    rows += [("d", None, 1.0), ("e", None, 1.0), ("f", None, 1000.0), ("g", None, 1000.5), ("h", None, 1.0)]
+    schema = "order_id string, event_date date, amount double, source_file string"
+    latest = spark.createDataFrame([(*r, "file") for r in rows], schema)
+    found = {(r.order_id, r.event_date, r.daily_median) for r in warehouse.suspect_amounts(latest).collect()}
+    assert found == {("c", day, 20.0), ("g", None, 1.0)}
