@@ -113,7 +113,10 @@ def _linked(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, threshol
 
 
 def _verify(group: pa.Table, threshold: float) -> pa.Table:
-    """Links of each text in one pair of blocks, and the lowest text it is tied to there."""
+    """Links of each text in one pair of blocks, and the lowest text it is tied to there.
+
+    Between two blocks only links from one to the other count, even if all texts here are of one block.
+    """
     group = group.sort_by("node").combine_chunks()
     nodes, block = group["node"].to_numpy(), group["own_block"].to_numpy()
     copies = group["copies"].to_numpy().astype(float)
@@ -121,7 +124,7 @@ def _verify(group: pa.Table, threshold: float) -> pa.Table:
     sizes = np.array([len(x) for x in sets], np.float32)
     linked = _linked(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes.astype(int)), sizes, threshold)
     np.fill_diagonal(linked, False)
-    if block.min() != block.max():
+    if group["low"][0] != group["high"][0]:
         linked &= block[:, None] != block[None, :]
     root = np.arange(len(nodes))
     while True:

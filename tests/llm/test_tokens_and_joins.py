@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ordertide.llm import ngram_join
 from ordertide.llm.ngram_join import one_of_each_class, similar_documents
 from ordertide.llm.pattern_packing import pack_documents, packed_sequences, plan_packing
 from ordertide.llm.text_batches import Texts
@@ -97,6 +98,13 @@ def test_join_finds_every_link(spark):
     assert sorted(x.doc_id for x in kept.collect()) == sorted({x.class_id for x in found.values()})
 
 
+def test_links_do_not_depend_on_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 100)
+    texts = [" ".join(f"w{g}x{i}" for i in range(80 + more)) for g in range(12) for more in (0, 2)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], DOCS)
+    assert [x.n_links for x in similar_documents(docs).collect()] == [1] * 24
+
+
 def test_join_of_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b", "x", "y"), (None, "a b", "x", "y"), (None, "c", "x", "y"), (4, "d " * 9000, "x", "y")], DOCS)
     assert sorted(x.n_links for x in similar_documents(docs).collect()) == [0, 0, 1, 1]
