@@ -1,10 +1,10 @@
 """N-gram Jaccard self-join: documents that share at least 80 % of their five-word shingles.
 
-A MinHash LSH forest proposes candidates: each tree orders documents by a signature of its own, and
-documents meet where their signatures share a prefix.  Prefixes start at full depth and are shortened
-until the forest finds the wanted share of pairs at the threshold.  Documents that meet form candidate
-groups, in which every pair is verified exactly, in blocks, so that no group has to fit one task and no
-pair becomes a row.
+MinHash bands propose candidates: documents meet where all values of a band agree.  Every value has a
+hash function of its own, so a pair's chance to meet depends on its similarity only, not on the length of
+the texts, and bands are as long as the wanted share of pairs at the threshold allows.  Documents that
+meet form candidate groups, in which every pair is verified exactly, in blocks, so that no group has to
+fit one task and no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from ordertide.session import load
 
 WORDS = 5
 THRESHOLD = 0.8
-#: MinHash values of a document, from which each tree draws its signature.
-VALUES = 128
-TREES = 32
-DEPTH = 16
-#: Share of pairs at the threshold that the forest should propose.
+BANDS = 32
+#: Most MinHash values in a band.
+LONGEST_BAND = 16
+#: Share of pairs at the threshold that the bands should propose.
 RECALL = 0.9999
 #: A verification task takes two blocks of at most about so many texts and shingles each.
 BLOCK_TEXTS = 1000
@@ -36,12 +35,12 @@ BLOCK_SHINGLES = 1_000_000
 RARE = 8
 
 
-def prefix_length(threshold: float, trees: int, depth: int, recall: float) -> int:
-    """The longest prefix at which pairs at the threshold still meet in some tree often enough."""
-    prefix = depth
-    while prefix > 1 and 1 - (1 - threshold**prefix) ** trees < recall:
-        prefix -= 1
-    return prefix
+def band_length(threshold: float, bands: int, longest: int, recall: float) -> int:
+    """The most values a band can have so that pairs at the threshold still meet in some band often enough."""
+    length = longest
+    while length > 1 and 1 - (1 - threshold**length) ** bands < recall:
+        length -= 1
+    return length
 
 
 def shingle_sets(texts: Texts, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -56,33 +55,27 @@ def shingle_sets(texts: Texts, words: int = WORDS) -> tuple[np.ndarray, np.ndarr
     return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def minhash(shingles: np.ndarray, offsets: np.ndarray, values: int = VALUES) -> np.ndarray:
-    """One-permutation MinHash: the lowest hash in each of ``values`` bins, one row a text.
+def minhash(shingles: np.ndarray, offsets: np.ndarray, values: int) -> np.ndarray:
+    """The lowest hash of each text's shingles by each of ``values`` hash functions, one row a text.
 
-    An empty bin takes the value of the next one that isn't, changed by the distance.
+    Texts without shingles have zeros.
     """
-    n, none = len(offsets) - 1, np.uint64(2**64 - 1)
-    spread = mix(shingles ^ np.uint64(0x51ED270B))
-    owner = np.repeat(np.arange(n), np.diff(offsets))
-    lowest = np.full(n * values, none)
-    np.minimum.at(lowest, owner * values + (spread >> np.uint64(57)).astype(np.int64) % values, mix(spread))
-    lowest = lowest.reshape(n, values)
-    ahead = np.where(lowest != none, np.arange(values), 3 * values)
-    ahead = np.concatenate([ahead, ahead + values], axis=1)
-    ahead = np.minimum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1][:, :values]
-    taken = np.take_along_axis(lowest, ahead % values, axis=1)
-    return mix(taken + (ahead - np.arange(values)).astype(np.uint64))
-
-
-def tree_keys(signatures: np.ndarray, prefix: int, trees: int = TREES, depth: int = DEPTH) -> np.ndarray:
-    """For each text and tree a hash of the tree's number and the first ``prefix`` values of its signature."""
-    random = np.random.default_rng(11)
-    keys = np.empty((len(signatures), trees), np.uint64)
-    for tree in range(trees):
-        path = random.permutation(signatures.shape[1])[:depth]
-        keys[:, tree] = np.uint64(tree + 1)
-        for column in path[:prefix]:
-            keys[:, tree] = mix(keys[:, tree] * np.uint64(31) ^ signatures[:, column])
+    salts = mix(np.arange(1, 2 * values + 1, dtype=np.uint64))
+    lowest = np.zeros((values, len(offsets) - 1), np.uint64)
+    held = np.flatnonzero(np.diff(offsets))
+    if len(held):
+        for row, flip, factor in zip(lowest, salts[:values], salts[values:] | np.uint64(1)):
+            row[held] = np.minimum.reduceat((shingles ^ flip) * factor, offsets[held])
+    return lowest.T
+
+
+def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
+    """For each text and band a hash of the band's number and its values."""
+    keys = np.empty((len(signatures), bands), np.uint64)
+    for band, columns in enumerate(np.split(signatures.T, bands)):
+        keys[:, band] = np.uint64(band + 1)
+        for column in columns:
+            keys[:, band] = mix(keys[:, band] * np.uint64(31) ^ column)
     return keys
 
 
@@ -148,7 +141,7 @@ def similar_documents(
     form one class.  A class of null ids has a null ``class_id``.  Repeated rows count as copies.
     """
     id_, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`").cast("string")
-    prefix = prefix_length(threshold, TREES, DEPTH, RECALL)
+    values = BANDS * band_length(threshold, BANDS, LONGEST_BAND, RECALL)
     keyed = documents.select(F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_key"), text.alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +150,7 @@ def similar_documents(
                 shingles, offsets = shingle_sets(texts)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)])
                 node = mix(sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
-                keys = tree_keys(minhash(shingles, offsets), prefix).view(np.int64)
+                keys = band_keys(minhash(shingles, offsets, values)).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), keys.ravel())
                 columns = [batch["text_key"].slice(a, b - a), pa.array(node), pa.array(np.diff(offsets)), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["text_key", "node", "size", "keys"])

@@ -98,6 +98,18 @@ def test_join_finds_every_link(spark):
     assert sorted(x.doc_id for x in kept.collect()) == sorted({x.class_id for x in found.values()})
 
 
+@pytest.mark.parametrize("shared", [8, 16, 40])
+def test_short_texts_meet_as_often_as_long_ones(shared):
+    n, size = 20_000, shared * 9 // 8
+    sets = np.random.default_rng(shared).integers(0, 2**64, (n, shared * 10 // 8), dtype=np.uint64)
+    values = ngram_join.BANDS * ngram_join.band_length(0.8, ngram_join.BANDS, ngram_join.LONGEST_BAND, ngram_join.RECALL)
+    a, b = (
+        ngram_join.band_keys(ngram_join.minhash(x.ravel(), np.arange(n + 1) * size, values))
+        for x in (sets[:, :size], np.concatenate([sets[:, :shared], sets[:, size:]], axis=1))
+    )
+    assert (a != b).all(axis=1).sum() <= 8
+
+
 def test_links_do_not_depend_on_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 100)
     texts = [" ".join(f"w{g}x{i}" for i in range(80 + more)) for g in range(12) for more in (0, 2)]
