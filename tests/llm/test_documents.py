@@ -37,6 +37,20 @@ def test_fingerprints_find_shared_text_and_nothing_else(spark):
     assert [bool(x.p) for x in odd] == [bool(x.text) for x in odd]
 
 
+def test_long_texts_show_short_shared_passages(spark):
+    word = lambda kind, n: [f"{kind}{i}" for i in range(n)]
+    long, passage = word("a", 20_000), word("p", 60)
+    texts = {
+        "own": long[:9000] + passage + long[9000:], "other": word("b", 5000) + passage + word("c", 5000),
+        "changed": long[:9000] + word("q", 60) + long[9000:],
+        "mixed": [w for i in range(0, 16_000, 8) for w in [*long[16_000 - i : 16_004 - i], f"x{i}"]],
+    }
+    df = spark.createDataFrame([tuple(" ".join(t) for t in texts.values())], ", ".join(f"{k} string" for k in texts))
+    prints = df.select(*[fingerprint(F.col(c)).alias(c) for c in texts])
+    r = prints.select(*[likeness(F.col("own"), F.col(c)).alias(c) for c in texts]).first()
+    assert r.own == 1 and 0 < r.other < 0.01 and 0.98 < r.changed < 1 and r.mixed < 0.01
+
+
 def test_next_rows_follow_descending_ids(spark):
     ids = [5, 900, 17, 3, 44, 250, 81]
     df = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
