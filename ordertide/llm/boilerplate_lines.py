@@ -1,7 +1,8 @@
 """Removal of lines that many sites share, such as licence notes, menus and footers.
 
-A line's spread is the number of distinct sites that print it.  HyperLogLog sketches give the spread of
-every line in one aggregation; only lines whose estimate is near the limit are counted exactly.
+A line's spread is the number of distinct sites that print it, or of distinct texts that have it if those
+are fewer.  HyperLogLog sketches give the spread of every line in one aggregation; only lines whose
+estimate is near the limit are counted exactly.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ordertide.llm.tables import pack, unpack, written
 from ordertide.session import load
 
-#: Distinct sites from which on a line is boilerplate.
+#: Distinct sites, and distinct texts, from which on a line is boilerplate.
 MIN_SITES = 10
 #: Sketches have 2**SKETCH_BITS registers: a standard error of 1.04 / sqrt(registers).
 SKETCH_BITS = 9
@@ -30,7 +31,8 @@ def remove_shared_lines(
     """Every row with boilerplate lines taken out of its text, and their number in ``removed_lines``.
 
     Of all texts with such a line, the one with the lowest hash keeps it, so no content is lost whole.
-    Copies of a whole text count as one site: they are repeated documents, not repeated lines.
+    A line must stand in ``min_sites`` different texts, too: copies of a few whole texts on many sites are
+    repeated documents, not repeated lines.
     Lines are compared without outer blanks; blank lines stay; a null site counts as a site of its own.
     A null text stays null; a text of boilerplate only becomes empty.  Repeated rows are treated alike.
     """
@@ -44,24 +46,20 @@ def remove_shared_lines(
         .select("text_key", "site", F.col("pos").alias("position"), F.xxhash64("line").alias("line")),
         "lines",
     )
-    homes = lines.groupBy("text_key").agg(F.min("site").alias("home"))
-    votes = lines.select("text_key", "line").join(homes, "text_key")
     error = DOUBT * 1.04 / 2 ** (SKETCH_BITS / 2)
+    estimate = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
     spread = written(
-        votes.groupBy("line")
-        .agg(F.hll_sketch_agg("home", SKETCH_BITS).alias("sites"), F.min("text_key").alias("keeper"))
-        .select("line", "keeper", F.hll_sketch_estimate("sites").alias("sites"))
-        .where(F.col("sites") >= min_sites * (1 - error)),
+        lines.groupBy("line")
+        .agg(F.least(estimate("site"), estimate("text_key")).alias("spread"), F.min("text_key").alias("keeper"))
+        .where(F.col("spread") >= min_sites * (1 - error)),
         "line-spread",
     )
-    sure = F.col("sites") > min_sites * (1 + error)
+    sure = F.col("spread") > min_sites * (1 + error)
     exact = (
-        votes.join(spread.where(~sure).select("line", "keeper"), "line")
-        .select("line", "keeper", "home")
-        .distinct()
+        lines.join(spread.where(~sure).select("line", "keeper"), "line")
         .groupBy("line", "keeper")
-        .agg(F.count("*").alias("sites"))
-        .where(F.col("sites") >= min_sites)
+        .agg(F.least(F.count_distinct("site"), F.count_distinct("text_key")).alias("spread"))
+        .where(F.col("spread") >= min_sites)
     )
     shared = spread.where(sure).unionByName(exact).select("line", "keeper")
     gone = (

@@ -26,6 +26,12 @@ def test_lines_of_many_sites_stay_once(spark):
     assert all(found[r[0]].text == r[1] for r in rows[12:])
 
 
+def test_shared_lines_are_found_in_mirrored_texts(spark):
+    rows = [(i, f"own {i}\nfooter", f"s{site}", "x", "y") for i in range(12) for site in range(12)]
+    found = remove_shared_lines(spark.createDataFrame(rows, DOCS)).groupBy("doc_id").agg(F.sum("removed_lines").alias("n"))
+    assert sorted(r.n for r in found.collect()) == [0] + [12] * 11
+
+
 def test_fingerprints_find_shared_text_and_nothing_else(spark):
     words = [f"w{i * 7919 % 1009}" for i in range(600)]
     texts = {"own": words[:300], "half": words[:150] + words[400:550], "moved": ["new", "start"] + words[:300], "other": words[300:]}
