@@ -4,21 +4,25 @@ Every word sequence of up to three words (the prefix) keys a stripe: a counter o
 Tasks count stripes over a few megabytes of text at a time; Spark then merges them element by element.  The
 merged stripes hold all that scoring needs: a phrase's count is an entry of its prefix's stripe, and so are
 the counts of its parts and of the longer phrases that contain it.
+
+Most sequences of three words or more occur once or twice and would fill the disk.  A sequence can't be more
+frequent than the word pairs in it, so the longer ones are counted in a second pass, where all pairs are frequent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ordertide.llm.tables import bound_batches, written
-from ordertide.llm.text_batches import Texts, release_memory
+from ordertide.llm.text_batches import Texts, mix, release_memory
 from ordertide.session import load
 
 LONGEST = 4
@@ -30,6 +34,8 @@ TOP = 2000
 BUFFER_BYTES = 8 << 20
 #: A stripe is split into so many parts by its next words, so that no task merges all that follows "the".
 PARTS = 64
+#: Frequent word pairs are marked in a bitmap of fixed size.  Pairs that share a bit cost some counting, not results.
+PAIR_BITS = 1 << 28
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -46,8 +52,44 @@ def _encode(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found.indices.to_numpy(), found.dictionary.to_numpy()
 
 
-def _stripes(langs: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Stripes of some texts; the number of all words of a language stands at the empty word after no prefix."""
+def _hashes(strings: pa.Array) -> np.ndarray:
+    texts = Texts(strings)
+    return texts.hashes(texts.offsets[:-1], texts.offsets[1:])
+
+
+def _pair_bits(lang: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Each word pair's place in the bitmap, from the hashes of its language and words."""
+    return (mix(mix(mix(lang) + first) + second) % np.uint64(PAIR_BITS)).astype(np.int64)
+
+
+def _by_prefix(
+    langs: pa.Array, phrases: pa.Array, names: pa.Array, part: np.ndarray, prefix: np.ndarray, follower: np.ndarray, count: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Gather counted (prefix, follower) pairs to stripes; both are places in ``phrases`` and ``names``."""
+    key = prefix * PARTS + part[follower]
+    order = np.argsort(key, kind="stable")
+    edges = np.flatnonzero(np.diff(key[order], prepend=-1))
+    lists = pa.array(np.append(edges, len(order)).astype(np.int32))
+    owners = pa.array(prefix[order][edges])
+    stripes = pa.RecordBatch.from_arrays(
+        [
+            langs.take(owners),
+            phrases.take(owners),
+            pa.array((key[order][edges] % PARTS).astype(np.int32)),
+            pa.ListArray.from_arrays(lists, names.take(pa.array(follower[order]))),
+            pa.ListArray.from_arrays(lists, pa.array(count[order])),
+        ],
+        schema=_ARROW,
+    )
+    for i in range(0, stripes.num_rows, 1 << 15):
+        yield stripes.slice(i, 1 << 15)
+
+
+def _stripes(langs: pa.Array, texts: pa.Array, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Stripes of some texts: of up to one word, or of two and more where all pairs of words are ``frequent``.
+
+    The number of all words of a language stands at the empty word after no prefix.
+    """
     text = Texts(texts)
     data = _LOWER[text.data]
     inside = ~(_BLANK | _CUT)[data]
@@ -69,31 +111,24 @@ def _stripes(langs: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     gram = lang.indices.to_numpy()[owner].astype(np.int64)
     lang_of, phrases = np.arange(len(lang.dictionary)), pa.array([""] * len(lang.dictionary))
     total = np.bincount(gram, minlength=len(lang_of))
-    yield pa.RecordBatch.from_arrays([lang.dictionary, phrases, pa.array(np.zeros(len(total), np.int32)), pa.array([[""]] * len(total), pa.list_(pa.string())), pa.array(total[:, None].tolist(), pa.list_(pa.int64()))], schema=_ARROW)
+    if frequent is not None:
+        hashes, pairs = _hashes(names), np.flatnonzero(linked)
+        bits = _pair_bits(_hashes(lang.dictionary)[gram[pairs]], hashes[word[pairs]], hashes[word[pairs + 1]])
+        linked[pairs] = frequent[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
+    else:
+        rows = zip(lang.dictionary.to_pylist(), total.tolist())
+        totals = [{"lang": name, "prefix": "", "part": 0, "words": [""], "counts": [n]} for name, n in rows]
+        yield pa.RecordBatch.from_pylist(totals, schema=_ARROW)
 
     at = np.arange(len(word))  # where each sequence starts that is still followed
-    for size in range(1, LONGEST + 1):
+    longest = 2 if frequent is None else LONGEST
+    for size in range(1, longest + 1):
         gram, codes = _encode(gram * len(names) + word[at + size - 1])
         count = np.bincount(gram, minlength=len(codes))
         prefix, follower = np.divmod(codes, len(names))
-        key = prefix * PARTS + part[follower]
-        order = np.argsort(key, kind="stable")
-        edges = np.flatnonzero(np.diff(key[order], prepend=-1))
-        lists = pa.array(np.append(edges, len(order)).astype(np.int32))
-        owners = prefix[order][edges]
-        stripes = pa.RecordBatch.from_arrays(
-            [
-                lang.dictionary.take(pa.array(lang_of[owners])),
-                phrases.take(pa.array(owners)),
-                pa.array((key[order][edges] % PARTS).astype(np.int32)),
-                pa.ListArray.from_arrays(lists, names.take(pa.array(follower[order]))),
-                pa.ListArray.from_arrays(lists, pa.array(count[order])),
-            ],
-            schema=_ARROW,
-        )
-        for i in range(0, stripes.num_rows, 1 << 15):
-            yield stripes.slice(i, 1 << 15)
-        if size < LONGEST:
+        if frequent is None or size > 2:
+            yield from _by_prefix(lang.dictionary.take(pa.array(lang_of)), phrases, names, part, prefix, follower, count)
+        if size < longest:
             ahead = names.take(pa.array(follower))
             phrases = ahead if size == 1 else pc.binary_join_element_wise(phrases.take(pa.array(prefix)), ahead, " ")
             lang_of = lang_of[prefix]
@@ -101,25 +136,52 @@ def _stripes(langs: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
             at, gram = at[more], gram[more].astype(np.int64)
 
 
-def _count_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= BUFFER_BYTES:
-            yield from _stripes(*_joined(held))
-            held, size = [], 0
+def _stripe_counter(frequent: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = None if frequent is None else frequent.value
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= BUFFER_BYTES:
+                yield from _stripes(*_joined(held), bitmap)
+                held = []
+                release_memory()
+        if held:
+            yield from _stripes(*_joined(held), bitmap)
             release_memory()
-    if held:
-        yield from _stripes(*_joined(held))
-        release_memory()
+
+    return count
 
 
 def _joined(batches: list[pa.RecordBatch]) -> tuple[pa.Array, pa.Array]:
     return tuple(pa.concat_arrays([b[name] for b in batches]) for name in ("lang", "text"))
 
 
+def _merged(texts: DataFrame, min_count: int, frequent: Broadcast | None = None) -> DataFrame:
+    """Stripes of all texts, merged element by element: (lang, prefix, word, n)."""
+    stripes = bound_batches(texts).mapInArrow(_stripe_counter(frequent), STRIPES)
+    entries = stripes.repartition("lang", "prefix", "part").select(
+        "lang", "prefix", "part", F.explode(F.arrays_zip("words", "counts")).alias("entry")
+    )
+    merged = entries.groupBy("lang", "prefix", "part", F.col("entry.words").alias("word")).agg(F.sum("entry.counts").alias("n"))
+    return written(merged.where((F.col("n") >= min_count) | (F.col("word") == "")).drop("part"), "phrase-counts")
+
+
+def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
+    """The bitmap of the given (lang, prefix, word) pairs; the driver gets its bytes, however many pairs there are."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_bits(*[_hashes(b[c]) for c in ("lang", "prefix", "word")]))], ["bit"])
+
+    bits = pairs.select("lang", "prefix", "word").mapInArrow(places, "bit long").select((F.col("bit") + 1).alias("bit"))
+    blocks = bits.groupBy(F.bitmap_bucket_number("bit").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    bitmap = np.zeros((PAIR_BITS // 32_768, 4096), np.uint8)
+    for row in blocks.collect():  # blocks and places are counted from 1
+        bitmap[row.block - 1] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.reshape(-1)
+
+
 def phrase_counts(documents: DataFrame, *, text_column: str, lang_column: str, min_count: int = MIN_COUNT) -> DataFrame:
     """(lang, prefix, word, n): how often ``word`` follows ``prefix`` in a language, from ``min_count`` on.
 
@@ -131,12 +193,9 @@ def phrase_counts(documents: DataFrame, *, text_column: str, lang_column: str, m
         F.coalesce(F.col(f"`{lang_column}`").cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"),
     )
-    stripes = bound_batches(texts).mapInArrow(_count_stripes, STRIPES)
-    entries = stripes.repartition("lang", "prefix", "part").select(
-        "lang", "prefix", "part", F.explode(F.arrays_zip("words", "counts")).alias("entry")
-    )
-    merged = entries.groupBy("lang", "prefix", "part", F.col("entry.words").alias("word")).agg(F.sum("entry.counts").alias("n"))
-    return merged.where((F.col("n") >= min_count) | (F.col("word") == "")).drop("part")
+    short = _merged(texts, min_count)
+    frequent = documents.sparkSession.sparkContext.broadcast(_pair_bitmap(short.where("prefix != ''")))
+    return short.unionByName(_merged(texts, min_count, frequent))
 
 
 def _exact(column: str) -> Column:
@@ -158,7 +217,7 @@ def collocations(
     (in 80 % of its places) stands inside one longer phrase.  Ties go to the more frequent phrase, then to the
     first by bytes.  An empty table gives no rows; repeated rows count each time.
     """
-    counts = written(phrase_counts(documents, text_column=text_column, lang_column=lang_column, min_count=min_count), "phrase-counts")
+    counts = phrase_counts(documents, text_column=text_column, lang_column=lang_column, min_count=min_count)
     totals = counts.where("word = ''").select("lang", F.col("n").alias("all_words"))
     words = F.split("phrase", " ")
     grams = counts.where("word != ''").select(
