@@ -135,6 +135,43 @@ def create_table(
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
 
 
+class BucketedStore:
+    """Tables kept in hash buckets of a key, so that joins on the key read them without moving their rows.
+
+    Each version of a table is a folder; the catalog gets an entry for it, as Spark takes buckets from there.
+    """
+
+    def __init__(self, spark: SparkSession, schema: StructType | str, key: str, buckets: int):
+        self.spark, self.key, self.buckets = spark, key, buckets
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def write(self, df: DataFrame, path: str) -> None:
+        """Write a new version; a frame that isn't dealt out by the key yet should be repartitioned by it first."""
+        columns = df.select(*self.schema.fieldNames())
+        writer = columns.write.mode("errorifexists").bucketBy(self.buckets, self.key).sortBy(self.key)
+        writer.option("path", path).saveAsTable(self._name())
+
+    def read(self, path: str) -> DataFrame:
+        """A version, with its buckets known to the planner; works in any later session."""
+        name = self._name()
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+        )
+        return self.spark.table(name)
+
+    @staticmethod
+    def _name() -> str:
+        return f"buckets_{uuid.uuid4().hex}"
+
+
+def committed_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """Folders of all versions of the table, oldest first."""
+    log = read_if_exists(spark, f"{table_root}/{VERSION_LOG}", _VERSION_SCHEMA)
+    return [] if log is None else [r.path for r in log.orderBy("version").collect()]
+
+
 def register_partitioned_folder(spark: SparkSession, name: str, location: str, by: str = "event_date") -> DataFrame:
     """Expose an existing partitioned Parquet folder as a new table and discover its partitions.
 
