@@ -68,7 +68,7 @@ class OrderHistory:
         Both parts of a load count once its folder is in the list of versions, so a failed load leaves the history
         as it was.
         """
-        done = committed_versions(self.spark, self.root)
+        done = [*committed_versions(self.spark, self.root).values()]
         number, path = new_version_path(self.spark, self.root)
         held = self.store.read(f"{done[-1]}/open") if done else None
         write_table(state_changes(versions, held), f"{path}/changes")
@@ -89,7 +89,7 @@ class OrderHistory:
 
     def states(self) -> DataFrame:
         """All states: (order_id, customer_id, amount, status, valid_from, valid_to, is_current)."""
-        done = committed_versions(self.spark, self.root)
+        done = [*committed_versions(self.spark, self.root).values()]
         closed_schema = f"{OPEN_SCHEMA}, valid_to timestamp"
         if not done:
             rows = self.spark.createDataFrame([], closed_schema)

@@ -134,6 +134,11 @@ def late_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
+def timely_candidates(bronze: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
+    """Typed records that pass the filters and aren't late, each with its file's ``bound``."""
+    return _with_bounds(silver_candidates(bronze), seen_before).where(~_is_late(F.col("bound")))
+
+
 def silver_from_bronze(bronze: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
     """Silver: late records dropped, then each order's first remaining record kept.
 
@@ -141,7 +146,7 @@ def silver_from_bronze(bronze: DataFrame, seen_before: dt.datetime | None = None
     aggregation that is combined map-side, so a hot order does not pile up in
     one task.
     """
-    c = _with_bounds(silver_candidates(bronze), seen_before).where(~_is_late(F.col("bound")))
+    c = timely_candidates(bronze, seen_before)
     payload = [x for x in SILVER_COLUMNS if x != "order_id"]
     first = F.min_by(F.struct(*payload), F.struct(*ARRIVAL_ORDER)).alias("_first")
     return c.groupBy("order_id").agg(first).select("order_id", *[F.col(f"_first.{x}").alias(x) for x in payload])

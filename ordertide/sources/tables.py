@@ -166,10 +166,10 @@ class BucketedStore:
         return f"buckets_{uuid.uuid4().hex}"
 
 
-def committed_versions(spark: SparkSession, table_root: str) -> list[str]:
-    """Folders of all versions of the table, oldest first."""
+def committed_versions(spark: SparkSession, table_root: str) -> dict[int, str]:
+    """Folders of all versions of the table by number, oldest first."""
     log = read_if_exists(spark, f"{table_root}/{VERSION_LOG}", _VERSION_SCHEMA)
-    return [] if log is None else [r.path for r in log.orderBy("version").collect()]
+    return {} if log is None else {r.version: r.path for r in log.orderBy("version").collect()}
 
 
 def register_partitioned_folder(spark: SparkSession, name: str, location: str, by: str = "event_date") -> DataFrame:

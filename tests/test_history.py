@@ -57,7 +57,7 @@ def test_loads_leave_open_states_in_their_buckets(spark, scratch_dir):
     history = OrderHistory(spark, scratch_dir, buckets=4)
     rows = [(i, i % 50, 1, Decimal(i), "paid", START + dt.timedelta(hours=i)) for i in range(200)]
     history.load(spark.createDataFrame(rows, SCHEMA))
-    held = history.store.read(f"{committed_versions(spark, scratch_dir)[-1]}/open")
+    held = history.store.read(f"{[*committed_versions(spark, scratch_dir).values()][-1]}/open")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         plan = state_changes(spark.createDataFrame(rows, SCHEMA), held)._jdf.queryExecution().executedPlan().toString()
