@@ -9,6 +9,7 @@ driver, when :func:`enforce` decides whether the job may continue.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -177,3 +178,15 @@ def enforce(check_rows: DataFrame) -> list[tuple[str, int, bool]]:
     if failure is not None:
         raise failure
     return rows
+
+
+def reported_gate(check_rows: DataFrame) -> DataFrame:
+    """The check rows, run once; a warning gives the error of the first failing check.
+
+    For reports on a gate: the job that writes behind it uses :func:`enforce`, which raises that error.
+    """
+    rows = collect_checks(check_rows)
+    failure = first_failure(rows)
+    if failure is not None:
+        warnings.warn(str(failure), stacklevel=2)
+    return check_rows.sparkSession.createDataFrame(rows, check_rows.schema)

@@ -22,6 +22,7 @@ import datetime as dt
 import json
 import uuid
 import warnings
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from ordertide.functions.columns import normalize_email, parse_instant, text_to_double, utc_date
 from ordertide.operators import metrics
-from ordertide.operators.quality import QualityGateError, enforce, key_checks
+from ordertide.operators.quality import QualityGateError, enforce, key_checks, reported_gate
 from ordertide.session import checkpoint_root, fresh_dir, load
 from ordertide.sources.landing import SALES_FIELDS, record_field_names, record_text_fields, text_schema
 from ordertide.sources.tables import (
@@ -227,29 +228,31 @@ def landing_schema_fields(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 
 def evolve_stored_schema(
-    spark: SparkSession, store: str, fields: DataFrame, inferred_until: dt.datetime | None = None
+    spark: SparkSession, store: str, fields: DataFrame | None = None, reserved: Sequence[str] = ()
 ) -> StructType:
     """Widen the stored text schema by any new field names; never drop or retype a column.
 
-    The store is a small Parquet table of ``StructType`` JSON snapshots with
-    the arrival time up to which input was inspected; the newest snapshot is
-    the current schema.  Only field names (bounded by the schema's width) are
-    collected to the driver.
+    A name that differs only in case from a column or a ``reserved`` name gets none, as tables can't hold both.
+    The store is a small Parquet table of ``StructType`` JSON snapshots; the
+    newest snapshot is the current schema.  Only field names (bounded by the
+    schema's width) are collected to the driver.
     """
     current: list[str] = []
     stored = read_if_exists(spark, store)
     latest = None if stored is None else stored.orderBy(F.col("version").desc()).first()
     if latest is not None:
         current = [f.name for f in StructType.fromJson(json.loads(latest["schema"])).fields]
-    names = [r["field_name"] for r in fields.orderBy("first_seen_file", "field_name").select("field_name").collect()]
-    widened = current + [n for n in names if n not in current]
+    widened, taken = list(current), {name.lower() for name in [*current, *reserved]}
+    for row in [] if fields is None else fields.orderBy("first_seen_file", "field_name").select("field_name").collect():
+        if row.field_name.lower() not in taken:
+            taken.add(row.field_name.lower())
+            widened.append(row.field_name)
     schema = text_schema(widened)
-    if widened != current or inferred_until is not None:
+    if widened != current:
         version = (latest["version"] + 1) if latest is not None else 1
         row = spark.range(1).select(
             F.lit(version).cast("int").alias("version"),
             F.lit(schema.json()).alias("schema"),
-            F.lit(inferred_until).cast("timestamp").alias("inferred_until"),
         )
         append_table(row, store)
     return schema
@@ -282,7 +285,8 @@ def late_rows_dropped_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_quality_gate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver_quality_gate(_silver(spark, tables_dir))
+    """The four checks of silver; a warning names the first that fails."""
+    return reported_gate(silver_quality_gate(_silver(spark, tables_dir)))
 
 
 def null_date_check_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,10 +338,6 @@ def medallion_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_gold(spark, f"{root}/gold")
 
 
-def bronze_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bronze(spark, tables_dir).select(*BRONZE_COLUMNS)
-
-
 def infer_landing_schema_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two inference runs with growing cutoffs; returns the fields seen by the last one."""
     lines = _lines(spark, tables_dir)

@@ -41,6 +41,7 @@ from ordertide.operators.quality import (
     list_duplicate_keys,
     negative_count,
     null_count,
+    reported_gate,
     rows_on_date_count,
 )
 from ordertide.operators.upsert import TARGET_COLUMNS, merge_insert, merge_update, merge_upsert
@@ -425,7 +426,8 @@ def mart_daily_sales_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_load_gate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse_load_gate(_curated(spark, tables_dir), DEFAULT_TODAY)
+    """The checks after a load; a warning names the first that fails."""
+    return reported_gate(warehouse_load_gate(_curated(spark, tables_dir), DEFAULT_TODAY))
 
 
 def list_duplicate_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,25 @@ from ordertide.session import spread_small_input
 # Top-level fields of a landed sales record, in the order bronze keeps them.
 SALES_FIELDS = ("order_id", "customer_email", "amount", "timestamp", "region", "product_sku", "channel", "note")
 
+#: Map column with the text of all fields that have no column of their own, so that no landed field is lost.
+OTHER_FIELDS = "other_fields"
+
+# JSON up to its next number, strings skipped whole, and the number.
+_UP_TO_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+# Two private-use characters that mark a number turned into a string.
+_NUMBER_MARK = "\ue000\uf8ff"
+
+
+def mark_numbers(json_text: Column) -> Column:
+    """JSON text with its numbers as marked strings: Spark's JSON reader would turn ``-50.70`` into ``-50.7``."""
+    return F.regexp_replace(json_text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unmark_numbers(value: Column) -> Column:
+    """Text of a field of marked JSON as it landed, numbers inside nested values included."""
+    plain = F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(F.contains(value, F.lit(_NUMBER_MARK)), plain).otherwise(value)
+
 
 def text_schema(fields: Sequence[str]) -> StructType:
     """Every field as nullable text, so inferred types can never conflict."""
@@ -85,7 +104,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def object_record_texts(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no", "arrived_at")) -> DataFrame:
-    """JSON text of every object record, with its ``position`` (0 for object lines).
+    """JSON text of every object record, numbers marked, with its ``position`` (0 for object lines).
 
     Object lines are one record; each object element of an array line is one
     record.  Empty, malformed and non-object values give no row.  One scan and
@@ -96,7 +115,8 @@ def object_record_texts(lines: DataFrame, keep: Sequence[str] = ("source_file",
     kind = json_kind(F.col("line"))
     valid = F.col("_v").isNotNull()
     is_object, is_array = valid & (kind == "object"), valid & (kind == "array")
-    texts = F.when(is_object, F.array(F.col("line"))).when(is_array, F.from_json("line", "array<string>"))
+    marked = mark_numbers(F.col("line"))
+    texts = F.when(is_object, F.array(marked)).when(is_array, F.from_json(marked, "array<string>"))
     flags = F.when(is_object, F.array(F.lit(True))).when(
         is_array,
         F.transform(
@@ -122,12 +142,23 @@ def record_text_fields(
     nested values JSON text; absent fields and JSON null are null.  Object
     lines are one record; each object element of an array line is one record
     (``position`` is its index).  Empty, malformed and non-object values give
-    no row.  Field names match case-sensitively.
+    no row.  Field names match case-sensitively.  All other fields are in the
+    map ``other_fields``, which is null if there are none.
     """
     records = object_record_texts(lines, keep).select(
-        *keep, "position", F.from_json("text", text_schema(fields)).alias("_r")
+        *keep, "position", F.from_json("text", "map<string,string>").alias("_r")
+    )
+    others = F.map_filter("_r", lambda name, _: ~name.isin(*fields))
+    return records.select(
+        *keep, "position", *[unmark_numbers(F.col("_r")[f]).alias(f) for f in fields],
+        F.when(F.size(others) > 0, F.transform_values(others, lambda _, v: unmark_numbers(v))).alias(OTHER_FIELDS),
     )
-    return records.select(*keep, "position", *[F.col(f"_r.{f}").alias(f) for f in fields])
+
+
+def landed_field(table: DataFrame, name: str) -> Column:
+    """A landed field of a bronze table, whether a record came before or after the field got its column."""
+    other = F.col(OTHER_FIELDS)[name]
+    return F.coalesce(F.col(f"`{name}`"), other) if name in table.columns else other
 
 
 def record_field_names(lines: DataFrame, keep: Sequence[str] = ("source_file", "arrived_at")) -> DataFrame:

@@ -119,7 +119,6 @@ def bounded_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = LandedTable(spark, tables_dir, "bounded-silver")
     silver = BoundedSilver(spark, f"{landed.root}/silver")
     for until in (*RESTARTS, None):
-        arriving, _ = landed.arrive(until)
-        run_bronze(arriving, f"{landed.root}/bronze", f"{landed.root}/_chk/bronze", DEFAULT_INGESTION_TS)
+        run_bronze(landed.arrive(until), f"{landed.root}/bronze", f"{landed.root}/_chk/bronze", DEFAULT_INGESTION_TS)
         silver.run(f"{landed.root}/bronze")
     return silver.table()

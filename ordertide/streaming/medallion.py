@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, MapType, StringType, StructField, StructType, TimestampType
 
 from ordertide.functions.columns import utc_wallclock
 from ordertide.operators.quality import QualityGateError
@@ -32,14 +32,20 @@ from ordertide.plans.medallion import (
     MedallionRun,
     cluster_version,
     evolve_stored_schema,
-    landing_schema_fields,
     publish_gold,
     read_gold,
     silver_candidates,
     silver_from_bronze,
 )
 from ordertide.session import fresh_dir, load
-from ordertide.sources.landing import SALES_FIELDS, malformed_lines, raw_records, record_text_fields, text_schema
+from ordertide.sources.landing import (
+    OTHER_FIELDS,
+    SALES_FIELDS,
+    malformed_lines,
+    raw_records,
+    record_text_fields,
+    text_schema,
+)
 from ordertide.sources.tables import append_table, current_version, publish_version, read_current, read_if_exists
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -71,7 +77,8 @@ BRONZE_LINEAGE = (
 
 
 def bronze_schema(fields: Sequence[str] = SALES_FIELDS) -> StructType:
-    return StructType(text_schema(fields).fields + BRONZE_LINEAGE.fields)
+    others = StructType().add(OTHER_FIELDS, MapType(StringType(), StringType()))
+    return StructType(text_schema(fields).fields + others.fields + BRONZE_LINEAGE.fields)
 
 
 def stream_json_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -129,7 +136,7 @@ def run_bronze(
     recs = record_text_fields(lines, fields, keep=lineage)
     out = recs.withColumn("ingestion_ts", F.lit(ingestion_ts).cast("timestamp"))
     run_available_now(
-        out.select(*fields, *BRONZE_LINEAGE.fieldNames())
+        out.select(*bronze_schema(fields).fieldNames())
         .writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_path)
     )
 
@@ -206,34 +213,33 @@ def run_raw_variant_load(lines: DataFrame, raw_path: str, quarantine_path: str,
         )
 
 
-def new_landing_fields(landed: DataFrame, store: str) -> list[str]:
-    """Widen the stored text schema with fields of files that arrived since the last inference.
-
-    Returns the widened field list.
-    """
-    spark = landed.sparkSession
-    stored = read_if_exists(spark, store)
-    since = None if stored is None else stored.agg(F.max(F.unix_micros("inferred_until"))).first()[0]
-    if since is not None:
-        landed = landed.where(F.col("arrived_at") > F.lit(EPOCH + dt.timedelta(microseconds=since)))
-    fields = landing_schema_fields(landed, dt.datetime.max.replace(tzinfo=dt.timezone.utc))
-    until = landed.agg(F.max("arrived_at")).first()[0]
-    return evolve_stored_schema(spark, store, fields, inferred_until=until).fieldNames()
-
-
-def run_layers(arriving: DataFrame, landed: DataFrame, root: str, ingestion_ts: dt.datetime) -> str:
-    """Bring bronze and silver under ``root`` up to date with the landed lines; return silver's path.
+def run_bronze_layer(arriving: DataFrame, root: str, ingestion_ts: dt.datetime) -> list[str]:
+    """Bring bronze under ``root`` up to date, and give new fields a column from the next run on.
 
-    ``arriving`` is the stream of the lines that ``landed`` holds as a table, which is read for field names.
+    Returns the fields that have columns.  Until a field has one, and for good if its name differs from a column's
+    only in case, ``other_fields`` keeps it: see :func:`ordertide.sources.landing.landed_field`.
     """
-    fields = list(dict.fromkeys([*SALES_FIELDS, *new_landing_fields(landed, f"{root}/schema")]))
-    run_bronze(arriving, f"{root}/bronze", f"{root}/_chk/bronze", ingestion_ts, fields)
+    spark, store, bronze = arriving.sparkSession, f"{root}/schema", f"{root}/bronze"
+    fields = list(dict.fromkeys([*SALES_FIELDS, *evolve_stored_schema(spark, store).fieldNames()]))
+    run_bronze(arriving, bronze, f"{root}/_chk/bronze", ingestion_ts, fields)
+    rows = read_if_exists(spark, bronze, bronze_schema(fields))
+    if rows is not None:
+        new = rows.where((F.col("ingestion_ts") == F.lit(ingestion_ts)) & F.col(OTHER_FIELDS).isNotNull())
+        names = new.select("source_file", F.explode(F.map_keys(OTHER_FIELDS)).alias("field_name"))
+        found = names.groupBy("field_name").agg(F.min("source_file").alias("first_seen_file"))
+        evolve_stored_schema(spark, store, found, reserved=bronze_schema(fields).fieldNames())
+    return fields
+
+
+def run_layers(arriving: DataFrame, root: str, ingestion_ts: dt.datetime) -> str:
+    """Bring bronze and silver under ``root`` up to date with a stream of landed lines; return silver's path."""
+    fields = run_bronze_layer(arriving, root, ingestion_ts)
     run_silver(arriving.sparkSession, f"{root}/bronze", f"{root}/silver", f"{root}/_chk/silver", fields)
     return f"{root}/silver"
 
 
 def run_medallion_stream(
-    arriving: DataFrame, landed: DataFrame, root: str, ingestion_ts: dt.datetime, files: int = 4
+    arriving: DataFrame, root: str, ingestion_ts: dt.datetime, files: int = 4
 ) -> MedallionRun:
     """The medallion job on streams: schema, bronze, silver, gate, gold, clustered silver.
 
@@ -241,7 +247,7 @@ def run_medallion_stream(
     gate raises :class:`QualityGateError` before gold is touched; silver is
     finally rewritten clustered by ``order_id`` into ``root/silver_clustered``.
     """
-    spark, silver = arriving.sparkSession, run_layers(arriving, landed, root, ingestion_ts)
+    spark, silver = arriving.sparkSession, run_layers(arriving, root, ingestion_ts)
     checks = publish_gold(spark, silver, root)
     clustered = cluster_version(spark, silver, f"{root}/silver_clustered", files)
     return MedallionRun(current_version(spark, f"{root}/gold"), silver, clustered, checks)
@@ -258,8 +264,8 @@ class LandedTable:
         self.root = fresh_dir(spark, name)
         self.until: dt.datetime | None = None
 
-    def arrive(self, until: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-        """Land the files that arrived up to ``until`` (None: all others); give all landed lines as stream and table."""
+    def arrive(self, until: dt.datetime | None = None) -> DataFrame:
+        """Land the files that arrived up to ``until`` (None: all others); give the stream of all landed lines."""
         new = self.lines
         if self.until is not None:
             new = new.where(F.col("arrived_at") > F.lit(self.until))
@@ -267,16 +273,15 @@ class LandedTable:
             new = new.where(F.col("arrived_at") <= F.lit(until))
         append_table(new, f"{self.root}/landing")
         self.until = until
-        landing = f"{self.root}/landing"
-        return stream_table(self.spark, landing, LINES_SCHEMA), self.spark.read.schema(LINES_SCHEMA).parquet(landing)
+        return stream_table(self.spark, f"{self.root}/landing", LINES_SCHEMA)
 
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze of all landed lines; the second run finds no new files and adds nothing."""
     table = LandedTable(spark, tables_dir, "bronze-stream")
-    arriving, _ = table.arrive()
+    arriving = table.arrive()
     for _ in range(2):
-        run_bronze(arriving, f"{table.root}/bronze", f"{table.root}/_chk", DEFAULT_INGESTION_TS)
+        run_bronze_layer(arriving, table.root, DEFAULT_INGESTION_TS)
     return spark.read.parquet(f"{table.root}/bronze").select(*SALES_FIELDS, "source_file", "ingestion_ts")
 
 
@@ -284,14 +289,14 @@ def silver_restart_exactly_once(spark: SparkSession, tables_dir: str) -> DataFra
     """Silver after a series of stops and restarts, the last one up to the newest file."""
     table = LandedTable(spark, tables_dir, "restarts")
     for until in (*RESTARTS, None):
-        silver = run_layers(*table.arrive(until), table.root, DEFAULT_INGESTION_TS)
+        silver = run_layers(table.arrive(until), table.root, DEFAULT_INGESTION_TS)
     return spark.read.parquet(silver).select(*SILVER_COLUMNS)
 
 
 def streaming_daily_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales maintained from the silver stream."""
     table = LandedTable(spark, tables_dir, "streaming-gold")
-    silver = run_layers(*table.arrive(), table.root, DEFAULT_INGESTION_TS)
+    silver = run_layers(table.arrive(), table.root, DEFAULT_INGESTION_TS)
     run_streaming_gold(spark, silver, f"{table.root}/gold", f"{table.root}/_chk/gold")
     return read_current(spark, f"{table.root}/gold")
 
@@ -300,7 +305,7 @@ def medallion_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold after the streaming medallion job; where the gate fails it warns and gold stays as it was."""
     table = LandedTable(spark, tables_dir, "medallion-stream")
     try:
-        run_medallion_stream(*table.arrive(), table.root, DEFAULT_INGESTION_TS)
+        run_medallion_stream(table.arrive(), table.root, DEFAULT_INGESTION_TS)
     except QualityGateError as failed:
         warnings.warn(f"gold was not published: {failed}", stacklevel=2)
     return read_gold(spark, f"{table.root}/gold")

@@ -5,9 +5,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordertide.operators import metrics
 from ordertide.plans import medallion
+from ordertide.sources.landing import OTHER_FIELDS, landed_field
 from ordertide.sources.tables import append_table, read_current
 from ordertide.streaming import medallion as streams
 
@@ -27,7 +29,7 @@ def land(spark, root, number, records):
 def silver(spark, root):
     landing = f"{root}/landing"
     arriving = streams.stream_table(spark, landing, streams.LINES_SCHEMA)
-    return spark.read.parquet(streams.run_layers(arriving, spark.read.parquet(landing), root, CLOCK))
+    return spark.read.parquet(streams.run_layers(arriving, root, CLOCK))
 
 
 FILES = [
@@ -48,6 +50,26 @@ def test_late_and_repeated_orders_however_files_are_batched(spark, scratch_dir,
     assert found == {"a": "000.json", "b": "001.json", "edge": "001.json", "c": "002.json", "untimed": "002.json"}
 
 
+def test_bronze_keeps_every_field_as_it_landed(spark, scratch_dir):
+    def run(number, *lines):
+        rows = [(f"{number:03}.json", i, dt.datetime(2024, 2, 1), line) for i, line in enumerate(lines)]
+        append_table(spark.createDataFrame(rows, streams.LINES_SCHEMA), f"{scratch_dir}/landing")
+        streams.run_bronze_layer(streams.stream_table(spark, f"{scratch_dir}/landing", streams.LINES_SCHEMA), scratch_dir, CLOCK)
+
+    run(0, '{"order_id": "a", "amount": -50.70, "Amount": 1e5, "coupon": "x 5.10", "position": 7}')
+    run(1, '[{"order_id": 12345678901234567890123.450, "coupon": {"n": [1.50, "2.0"]}, "COUPON": true}, {"coupon": null}]')
+    bronze = spark.read.schema(streams.bronze_schema(["order_id", "amount", "coupon"])).parquet(f"{scratch_dir}/bronze")
+    names = ("order_id", "amount", "Amount", "coupon", "COUPON", "position")
+    found = bronze.select(*[(F.col(OTHER_FIELDS)[n] if n in ("Amount", "COUPON", "position") else landed_field(bronze, n)).alias(f"f{i}") for i, n in enumerate(names)])
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("12345678901234567890123.450", None, None, '{"n":[1.50,"2.0"]}', "true", None),
+        ("a", "-50.70", "1e5", "x 5.10", None, "7"),
+        (None, None, None, None, None, None),
+    ]
+    # the field got its column for the second file
+    assert bronze.where("coupon is not null").count() == 1
+
+
 def test_one_large_file_loses_nothing(spark, scratch_dir):
     days = [f"2024-01-{1 + i % 28:02} 00:00:00" for i in range(400)]
     land(spark, scratch_dir, 0, [(f"o{i}", t) for i, t in enumerate(days)])
@@ -70,7 +92,7 @@ def test_gold_is_published_once_the_gate_passes(spark, scratch_dir):
     land(spark, scratch_dir, 0, [("a", "2024-01-10 00:00:00"), ("b", "2024-01-10 05:00:00"), ("c", "2024-01-11 00:00:00")])
     landing = f"{scratch_dir}/landing"
     arriving = streams.stream_table(spark, landing, streams.LINES_SCHEMA)
-    streams.run_medallion_stream(arriving, spark.read.parquet(landing), scratch_dir, CLOCK)
+    streams.run_medallion_stream(arriving, scratch_dir, CLOCK)
     gold = read_current(spark, f"{scratch_dir}/gold").orderBy("event_date").collect()
     assert [(r.order_count, r.total_sales, r.avg_order_value) for r in gold] == [(2, 2.0, 1.0), (1, 1.0, 1.0)]
 
