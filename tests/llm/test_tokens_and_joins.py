@@ -7,9 +7,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 from pyspark.sql import functions as F
 
-from ordertide.llm import ngram_join
+from ordertide.llm import ngram_join, token_ids
 from ordertide.llm.ngram_join import one_of_each_class, similar_documents
 from ordertide.llm.pattern_packing import pack_documents, packed_sequences, plan_packing
 from ordertide.llm.text_batches import Texts
@@ -23,15 +24,32 @@ TEXTS = [
 DOCS = "doc_id long, text string, offset string, node string"
 
 
+PLAIN_TOKENIZER = Tokenizer.from_file(tokenizer_path())
+
+
 def ids_of(text):
-    return encoder(tokenizer_path()).tokenizer.encode(text or "", add_special_tokens=False).ids + [END_ID]
+    return PLAIN_TOKENIZER.encode(text or "", add_special_tokens=False).ids + [END_ID]
 
 
 def test_ids_equal_whole_text_encoding():
     r = random.Random(3)
     texts = TEXTS + ["".join(r.choice([" ", "  ", "\n", "\t", "ab", "é", " ", "9", "!", "the"]) for _ in range(40)) for _ in range(300)]
-    ids, offsets = encoder(tokenizer_path()).encode(Texts(pa.array(texts, pa.string())))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(t) for t in texts]
+    parts = [" ", "  ", "\n", "\t", "ab", "9", "the", "<|endoftext|>", "<|end"]
+    texts += ["".join(r.choice(parts) for _ in range(40)) for _ in range(300)]
+    own = encoder(tokenizer_path())
+    for a in range(0, len(texts), 100):  # later slices find known pieces
+        ids, offsets = own.encode(Texts(pa.array(texts[a : a + 100], pa.string())))
+        assert [ids[x:y].tolist() for x, y in zip(offsets, offsets[1:])] == [ids_of(t) for t in texts[a : a + 100]]
+
+
+def test_ids_stay_right_when_known_pieces_are_dropped(monkeypatch):
+    monkeypatch.setattr(token_ids, "KNOWN_PIECES", 50)
+    monkeypatch.setattr(token_ids, "KNOWN_BYTES", 900)
+    own = token_ids.Encoder(tokenizer_path())
+    for i in range(30):
+        texts = [" ".join(f"w{j * i % 97}" for j in range(40)), "x" * 50 * i]
+        ids, offsets = own.encode(Texts(pa.array(texts, pa.string())))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(t) for t in texts]
 
 
 @pytest.mark.parametrize("n", [1, 40, 30_000])
