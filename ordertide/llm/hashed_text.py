@@ -19,6 +19,8 @@ from ordertide.llm.tables import bound_batches
 from ordertide.llm.text_batches import Texts, mix, per_text, slices, windows
 
 BITS = 18
+#: Different grades that a model can have.
+MAX_GRADES = 100
 _BYTE_SHARE = 8.0
 _WORD_FADE = 0.5
 #: All pairs of one word with itself share a feature.
@@ -35,9 +37,12 @@ def _buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         pairs[at] = hashes
         pairs[pairs == 0] = words[pairs == 0]
         again = np.flatnonzero(words[1:] == words[:-1]) + 1
-        pairs[again - 1] = _SAME_WORD_TWICE
+        pairs[np.setdiff1d(again, first) - 1] = _SAME_WORD_TWICE
     data = np.concatenate([texts.data, np.zeros(3, np.uint8)]).astype(np.uint32)
     grams = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
+    for size in (1, 2, 3):  # the last byte strings end with their text
+        at = texts.offsets[1:] - size
+        grams[at[at >= texts.offsets[:-1]]] &= np.uint32((1 << 8 * size) - 1)
     grams = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
     shift = np.uint64(64 - BITS)
     both = np.stack([words >> shift, pairs >> shift], axis=1).ravel().astype(np.int64)
@@ -85,7 +90,9 @@ def labelled_sample(
     chosen = labels.where(F.col(grade).isNotNull() & F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(grade).cast("int").alias("grade")
     )
-    grades = [r.grade for r in chosen.select("grade").distinct().limit(100).collect()]
+    grades = [r.grade for r in chosen.select("grade").distinct().limit(MAX_GRADES + 1).collect()]
+    if len(grades) > MAX_GRADES:
+        raise ValueError(f"{grade} has more than {MAX_GRADES} different values; grades are meant to be few")
     order = F.xxhash64("id")
     parts = [chosen.where(F.col("grade") == g).orderBy(order, "id").limit(rows_per_grade) for g in sorted(grades)]
     if not parts:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def grade_documents(
     def measure(column: pa.Array) -> list[np.ndarray]:
         model = sent.value
         tails = model.tails(hashed_text.scores(column, model.weights))
-        tails[np.asarray(column.fill_null("").to_numpy(zero_copy_only=False) == "", bool)] = 0
+        tails[pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False) == 0] = 0
         expected = model.levels[0] + tails @ np.diff(model.levels).astype(float)
         top = tails[:, -1] if tails.shape[1] else np.ones(len(column))
         return [expected, top, top >= min_top_probability]

@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ordertide.llm import hashed_text
 from ordertide.llm.quality_grades import grade_documents, rating, train_grades
 from ordertide.llm.quality_rules import apply_quality_rules, text_measures, train_quality_model
 
@@ -31,6 +33,14 @@ def test_measures_match_plain_python():
     assert [list(x) for x in got] == [measures_of(t) for t in texts]
 
 
+def test_a_text_has_the_same_score_alone_and_among_others():
+    weights = np.random.default_rng(4).normal(size=1 << hashed_text.BITS)
+    texts = [None, "", "a", "a a", "a b", "b", "b é", "日本", "ab", "abc", "x y", "y", " y", "word " * 50, "word"]
+    together = hashed_text.scores(pa.array(texts * 2), weights)
+    alone = [hashed_text.scores(pa.array([t], pa.string()), weights)[0] for t in texts] * 2
+    assert np.allclose(together, alone, atol=1e-9)
+
+
 def corpus(spark, n=240):
     """Good texts, toxic ones with an insult, and shouting."""
     r, rows = random.Random(2), []
