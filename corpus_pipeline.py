@@ -38,9 +38,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: a document read twice is two rows."""
-    weighted = label_weights(docs, load(spark, tables_dir, "labels"))
-    mixed = mix_sources(weighted, size=word_count(F.col("text")), quality_weight=F.col("quality_weight"))
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("words")), "sizes")
+    weighted = label_weights(sized, load(spark, tables_dir, "labels"))
+    mixed = mix_sources(weighted, size=F.col("words"), quality_weight=F.col("quality_weight")).where("copies > 0")
+    # how often a document is taken follows from its id and source; the texts are moved only once, by id
+    taken = mixed.groupBy(F.col("doc_id").alias("id"), F.col("source").alias("from")).agg(F.max("copies").alias("copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("from"))
+    times = docs.select(F.struct("*").alias("row"), "doc_id", "source").join(taken, same)
+    return times.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,10 +119,13 @@ def labelled_sample(
     # the sample has at most rows_per_grade rows of a few bytes for each grade
     labelled = texts.join(F.broadcast(sample), "id").select("id", "grade", "text")
     kind = f"id {labelled.schema['id'].dataType.simpleString()}, grade int, buckets binary, values binary"
-    found = bound_batches(labelled).mapInArrow(extract, kind).toArrow().sort_by([("id", "ascending"), ("buckets", "ascending")])
+    found = bound_batches(labelled).mapInArrow(extract, kind).toArrow()
+    order = pc.sort_indices(found, [("id", "ascending"), ("buckets", "ascending")]).to_pylist()
+    # the arrays share the memory of the received table
+    grade, buckets, values = (found[c] for c in ("grade", "buckets", "values"))
     return [
-        (g, np.frombuffer(b, np.int32), np.frombuffer(v, np.float32))
-        for g, b, v in zip(*(found[c].to_pylist() for c in ("grade", "buckets", "values")))
+        (grade[i].as_py(), np.frombuffer(buckets[i].as_buffer(), np.int32), np.frombuffer(values[i].as_buffer(), np.float32))
+        for i in order
     ]
 
 

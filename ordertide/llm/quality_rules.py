@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.llm import hashed_text
 from ordertide.llm.tables import map_texts
-from ordertide.llm.text_batches import mix, per_text, slices, windows
+from ordertide.llm.text_batches import mix, per_text, release_memory, slices, windows
 from ordertide.session import load
 
 MIN_WORDS = 10
@@ -120,6 +120,8 @@ def train_quality_model(
         return QualityModel(fitted.weights, 1.0, 0.0)
     score = np.array([fitted.weights[at] @ value for _, at, value in held])
     slope, shift = calibrate(score, np.array([g == fitted.levels[-1] for g, _, _ in held]))
+    del sample, held
+    release_memory()
     return QualityModel(fitted.weights, slope, shift)
 
 
