@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from ordertide.plans import dashboard, extract, warehouse
+from ordertide.plans import baskets, dashboard, extract, lifecycle, warehouse
 
 TABLES = ("order_lines", "product_catalog", "region_map", "curated_sales", "source_orders")
 
@@ -30,6 +30,8 @@ CASES = [
     (extract.clean_source_orders_query, extract.CLEAN_SOURCE_ORDERS_SQL),
     (extract.next_high_water_mark_query, extract.NEXT_HIGH_WATER_MARK_SQL),
     (extract.incremental_order_extract_query, extract.EXTRACT_RUN_SUMMARY_SQL),
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (lifecycle.order_status_by_day_query, lifecycle.ORDER_STATUS_BY_DAY_SQL),
     (extract.extract_quality_gate_query, extract.EXTRACT_QUALITY_GATE_SQL),
 ]
 
