@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables above this many rows are joined with a shuffle instead of
-# being broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint ``dim`` only after checking that it holds at most ``max_rows``.
-
-    The check is a ``limit(max_rows + 1).count()`` on the dimension, which stops
-    reading once the bound is exceeded; a larger side is left to the planner's
-    own size-based choice (sort-merge join, adaptive re-planning).
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def sales_fact(lines: DataFrame) -> DataFrame:
     """The fact table: every input row, repeats kept, with its natural keys."""
     return lines.select("order_id", "line_no", "event_date", "region", "product_sku", "quantity", "amount")
@@ -63,13 +47,11 @@ def enrich_sales(lines: DataFrame, catalog: DataFrame, regions: DataFrame) -> Da
 
     Product attributes match on the exact sku; region attributes match on the
     region text trimmed and lower-cased.  Both are left joins, so every input
-    row is kept once (the dimension keys are unique).  Small dimensions are
-    broadcast after a size check.
+    row is kept once (the dimension keys are unique).  Spark broadcasts a
+    dimension if its measured size allows that.
     """
-    cat = bounded_broadcast(catalog.select("product_sku", "category", "subcategory"))
-    reg = bounded_broadcast(
-        regions.select(F.col("region_code").alias("_region_key"), "region_name", "country")
-    )
+    cat = catalog.select("product_sku", "category", "subcategory")
+    reg = regions.select(F.col("region_code").alias("_region_key"), "region_name", "country")
     return (
         lines.withColumn("_region_key", F.lower(F.trim("region")))
         .join(cat, "product_sku", "left")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 import warnings
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,7 +48,16 @@ from ordertide.operators.quality import (
 from ordertide.operators.upsert import TARGET_COLUMNS, merge_insert, merge_update, merge_upsert
 from ordertide.session import fresh_dir, load, spread_small_input
 from ordertide.sources.landing import json_elements, malformed_lines, parse_lines, raw_records
-from ordertide.sources.tables import append_table, publish_version, publish_view, read_if_exists, write_table
+from ordertide.sources.tables import (
+    append_table,
+    commit_version,
+    committed_versions,
+    new_version_path,
+    publish_version,
+    publish_view,
+    read_if_exists,
+    write_table,
+)
 
 # Clock and calendar day used by the table-level entry points.
 DEFAULT_NOW = dt.datetime(2025, 4, 15)
@@ -157,8 +167,8 @@ def reconcile_layers(staged: DataFrame, curated: DataFrame, by: str = "event_dat
     )
 
 
-# Landed lines are stored once per load under ``root/landed``, partitioned by
-# kind: ``kind=raw`` holds the records, ``kind=quarantine`` the rejected lines.
+# Each load has a folder under ``root/landed``: its rows by kind (``raw`` holds the
+# records, ``quarantine`` the rejected lines) and the files it brought.
 LANDED = "landed"
 RAW_COLUMNS = ("record", "source_file", "loaded_at")
 QUARANTINE_COLUMNS = ("line_id", "source_file", "line_no", "line", "reason")
@@ -192,44 +202,72 @@ def landed_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def _landed_kind(spark: SparkSession, root: str, kind: str, columns: tuple[str, ...]) -> DataFrame:
-    part = read_if_exists(spark, f"{root}/{LANDED}/kind={kind}")
-    if part is None:
-        part = spark.createDataFrame([], _LANDED_SCHEMA)
-    return part.select(*columns)
+def _loads(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folders of all finished loads under ``root`` by number."""
+    return committed_versions(spark, f"{root}/{LANDED}")
+
+
+def _landed_kind(spark: SparkSession, loads: Iterable[str], kind: str, columns: tuple[str, ...]) -> DataFrame:
+    folders = [f"{load}/rows" for load in loads]
+    if not folders:
+        return spark.createDataFrame([], _LANDED_SCHEMA).select(*columns)
+    rows = spark.read.schema(f"{_LANDED_SCHEMA}, kind string").parquet(*folders)  # columns of the other kind stay unread
+    return rows.where(F.col("kind") == kind).select(*columns)
 
 
 def raw_table(spark: SparkSession, root: str) -> DataFrame:
     """All raw records loaded under ``root``: ``(record, source_file, loaded_at)``."""
-    return _landed_kind(spark, root, "raw", RAW_COLUMNS)
+    return _landed_kind(spark, _loads(spark, root).values(), "raw", RAW_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
     """All lines set aside by loads under ``root``, with the reason."""
-    return _landed_kind(spark, root, "quarantine", QUARANTINE_COLUMNS)
+    return _landed_kind(spark, _loads(spark, root).values(), "quarantine", QUARANTINE_COLUMNS)
 
 
 def unloaded_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Lines of files not yet loaded under ``root`` (as records or rejected lines)."""
-    landed = read_if_exists(spark, f"{root}/{LANDED}")
-    if landed is None:
+    """Lines of files not yet loaded under ``root``; each load has a small table of its files."""
+    loads = _loads(spark, root).values()
+    if not loads:
         return lines
-    return lines.join(landed.select("source_file").distinct(), "source_file", "left_anti")
+    files = spark.read.schema("source_file string").parquet(*[f"{load}/files" for load in loads])
+    return lines.join(files, "source_file", "left_anti")
 
 
 def load_landed_files(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Load the files not loaded before under ``root``; return the whole raw table.
 
-    Each line is parsed once: records go to ``root/landed/kind=raw`` and
-    empty or malformed lines to ``root/landed/kind=quarantine`` in a single
-    write.  Rerunning with the same files adds nothing.
+    Each line is parsed once: a load writes its records (``kind=raw``) and its
+    empty or malformed lines (``kind=quarantine``) to a folder of its own, which
+    counts once it is complete.  Rerunning with the same files adds nothing.
     """
     new_lines = unloaded_lines(spark, lines, root)
-    if read_if_exists(spark, f"{root}/{LANDED}") is None or not new_lines.isEmpty():
-        landed_rows(new_lines).write.mode("append").partitionBy("kind").parquet(f"{root}/{LANDED}")
+    if not _loads(spark, root) or not new_lines.isEmpty():
+        number, path = new_version_path(spark, f"{root}/{LANDED}")
+        write_table(landed_rows(new_lines), f"{path}/rows")
+        write_table(new_lines.select("source_file").distinct(), f"{path}/files")
+        commit_version(spark, f"{root}/{LANDED}", number, path)
     return raw_table(spark, root)
 
 
+def latest_loaded_per_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's latest valid row over all loads under ``root``.
+
+    The result is stored with the number of the last load in it, and later calls stage only the loads since then.
+    """
+    loads, stored = _loads(spark, root), committed_versions(spark, f"{root}/latest")
+    covered = max(stored, default=-1)
+    new = [path for number, path in loads.items() if number > covered]
+    if new:
+        rows = valid_staged(staged_sales(_landed_kind(spark, new, "raw", RAW_COLUMNS)))
+        if stored:
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(stored[covered]))
+        _, path = new_version_path(spark, f"{root}/latest")
+        write_table(latest_staged_per_order(rows), path)
+        stored[max(loads)] = commit_version(spark, f"{root}/latest", max(loads), path)
+    return spark.read.parquet(stored[max(stored)])
+
+
 class RefreshResult(NamedTuple):
     mart: DataFrame
     curated_path: str
@@ -256,8 +294,8 @@ def run_warehouse_refresh(
     ``mart_daily_sales``.  A failing check raises :class:`QualityGateError`
     after the commit (or is only reported when ``raise_on_failure`` is off).
     """
-    raw = load_landed_files(spark, lines, root)
-    merged = merge_upsert(target, latest_staged_per_order(staged_sales(raw)), now)
+    load_landed_files(spark, lines, root)
+    merged = merge_upsert(target, latest_loaded_per_order(spark, root), now)
     curated_path = publish_version(merged, f"{root}/curated_sales")
     curated = spark.read.parquet(curated_path)
     mart = publish_view(metrics.mart_daily_sales(curated), "mart_daily_sales")
@@ -403,10 +441,12 @@ def suspect_amounts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_upsert_curated_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    merged = merge_upsert(_curated(spark, tables_dir), latest_staged_per_order(_staged(spark, tables_dir)), DEFAULT_NOW)
-    path = f"{fresh_dir(spark, 'curated-sales')}/curated_sales"
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    root = fresh_dir(spark, "curated-sales")
+    # both branches of the merge read the latest rows
+    write_table(latest_staged_per_order(_staged(spark, tables_dir)), f"{root}/latest")
+    merged = merge_upsert(_curated(spark, tables_dir), spark.read.parquet(f"{root}/latest"), DEFAULT_NOW)
+    write_table(merged, f"{root}/curated_sales")
+    return spark.read.parquet(f"{root}/curated_sales")
 
 
 def merge_update_matched_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,9 +496,9 @@ def orders_on_date_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_staging_curated_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     # staging is read twice (counts and upsert), so the raw layer is stored first
-    raw = load_landed_files(spark, _lines(spark, tables_dir), fresh_dir(spark, "reconcile"))
-    staged = staged_sales(raw)
-    merged = merge_upsert(_curated(spark, tables_dir), latest_staged_per_order(staged), DEFAULT_NOW)
+    root = fresh_dir(spark, "reconcile")
+    staged = staged_sales(load_landed_files(spark, _lines(spark, tables_dir), root))
+    merged = merge_upsert(_curated(spark, tables_dir), latest_loaded_per_order(spark, root), DEFAULT_NOW)
     return reconcile_layers(staged, merged)
 
 

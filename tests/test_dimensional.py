@@ -19,12 +19,6 @@ def lines(spark):
     ], LINES)
 
 
-def test_broadcast_only_under_the_bound(spark):
-    dim = spark.range(5)
-    assert dimensional.bounded_broadcast(dim, max_rows=4) is dim
-    assert dimensional.bounded_broadcast(dim, max_rows=5) is not dim
-
-
 def test_enrichment_keeps_every_row(spark):
     catalog = spark.createDataFrame([("S1", "Toys", "Blocks"), ("S2", "Home", None)],
                                     "product_sku string, category string, subcategory string")

@@ -70,6 +70,25 @@ def test_refresh_rerun_loads_files_once(spark, scratch_dir):
     assert [c[0] for c in again.checks] == ["daily_rows", "null_keys", "duplicate_keys", "invalid_amounts"]
 
 
+def test_refreshes_stage_new_files_only(spark, scratch_dir):
+    """The second refresh must not need the first one's records: its latest rows are carried on."""
+    target = spark.createDataFrame([], TARGET)
+    line = lambda i, order, amount: (i, f"s3a://d/{i}.json", 1, dt.datetime(2025, 1, i, 9, tzinfo=UTC), f'{{"order_id": "{order}", "amount": {amount}}}')
+    files = [line(1, "a", 1), line(2, "b", 2), line(3, "a", 3), line(4, "c", 4)]
+    staged = []
+    original = warehouse.staged_sales
+    warehouse.staged_sales = lambda raw, *args: staged.append(raw.count()) or original(raw, *args)
+    try:
+        for n in (2, 2, 4):
+            lines = spark.createDataFrame(files[:n], LINES)
+            result = warehouse.run_warehouse_refresh(spark, lines, target, scratch_dir, dt.datetime(2025, 2, 1), dt.date(2025, 1, 1), raise_on_failure=False)
+            target = spark.read.parquet(result.curated_path)
+    finally:
+        warehouse.staged_sales = original
+    assert staged == [2, 2]
+    assert {r.order_id: float(r.amount) for r in target.collect()} == {"a": 3.0, "b": 2.0, "c": 4.0}
+
+
 def test_replay_resumes(spark, scratch_dir):
     def at(d):
         return dt.datetime(2025, 1, d, 9, tzinfo=UTC)
