@@ -1,7 +1,8 @@
 """URL filters with dated lists: each capture is judged by the entries in force when it was fetched.
 
 An entry is a host (``example.com``, which covers its subdomains) or a host with the start of a path
-(``example.com/shop``).  Its dated changes become validity intervals.  A capture looks up its own host,
+(``example.com/shop``); a top-level domain such as ``com`` covers nothing but itself.  Its dated changes become
+validity intervals.  A capture looks up its own host,
 parent domains and path starts, and the most specific entry in force at its fetch time decides.
 """
 
@@ -38,7 +39,7 @@ def entries_of(url: Column) -> Column:
     host = F.regexp_extract(address, r"^[^/?#:]*", 0)
     path = F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1)
     labels, parts = F.split(host, r"\."), F.array_remove(F.split(path, "/"), "")
-    domains = F.transform(F.sequence(F.size(labels), F.lit(1)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    domains = F.transform(F.sequence(F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(1)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.transform(parts, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, i + 1), "/")))
     return F.when(F.length(host) > 0, F.concat(domains, starts))
 

@@ -118,3 +118,5 @@ def test_captures_are_judged_by_the_entries_of_their_time(spark):
     judged = judge_captures(df, changes).collect()
     assert len(judged) == len(cases) and all(r.blocked == r.want and r.at == "kept" for r in judged)
     assert judge_captures(df, changes.limit(0)).where("blocked").count() == 0
+    top = spark.createDataFrame([("com", day(1), "block"), ("localhost", day(1), "block")], changes.schema)
+    assert [r.url for r in judge_captures(df.limit(1).withColumn("url", F.explode(F.array(F.lit("http://a.com/"), F.lit("http://localhost/")))), top).where("blocked").collect()] == ["http://localhost/"]
