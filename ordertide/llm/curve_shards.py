@@ -51,14 +51,18 @@ def curve_position(cell: Sequence[int], bits: int) -> int:
     return position
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A double that orders rows as the column does; of strings it takes the first six bytes."""
+def _sortable(df: DataFrame, name: str) -> Column:
+    """The column itself if it is text, else a double that orders rows as the column does."""
     kind, column = df.schema[name].dataType, F.col(f"`{name}`")
-    if isinstance(kind, NumericType):
-        return column.cast("double")
     if isinstance(kind, StringType):
-        return F.conv(F.rpad(F.substring(F.hex(column), 1, 12), 12, "0"), 16, 10).cast("double")
-    return F.unix_micros(column.cast("timestamp")).cast("double")
+        return column
+    return (column if isinstance(kind, NumericType) else F.unix_micros(column.cast("timestamp"))).cast("double")
+
+
+def _text_places(df: DataFrame, name: str) -> DataFrame:
+    """(text, place) for each value of a text column: how many rows have a lower one."""
+    counts = df.where(F.col(f"`{name}`").isNotNull()).groupBy(F.col(f"`{name}`").alias("text")).agg(F.count("*").alias("rows"))
+    return with_running_totals(counts, ["rows"], ["text"]).select("text", F.col("rows_before").cast("double").alias("place"))
 
 
 def shard_along_curve(
@@ -77,8 +81,12 @@ def shard_along_curve(
     a common value is cut like any other; repeated rows each get a slot.  An empty table gives an empty
     result; input columns named like an added one are replaced.
     """
-    values = {f"v{i}": _as_number(documents, c) for i, c in enumerate(columns)}
+    values = {f"v{i}": _sortable(documents, c) for i, c in enumerate(columns)}
     rows = pack(documents, **values, size=size.cast("long"), tie=F.xxhash64(F.col(f"`{id_column}`")))
+    for v, c in zip(values, columns):
+        if isinstance(documents.schema[c].dataType, StringType):
+            places = _text_places(documents, c)
+            rows = rows.join(places, F.col(v) == F.col("text"), "left").withColumn(v, F.col("place")).drop("text", "place")
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
     found = rows.agg(*[F.percentile_approx(v, steps, 1000).alias(v) for v in values], F.sum("size").alias("size"))
     whole = found.first()

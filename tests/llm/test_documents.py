@@ -90,6 +90,13 @@ def test_shards_are_even_gapless_and_narrow(spark, scratch_dir):
     assert shard_along_curve(df.limit(0), ["a", "b"], size=F.col("size")).count() == 0
 
 
+def test_texts_that_begin_alike_are_told_apart(spark):
+    df = spark.range(4000).selectExpr("id as doc_id", "concat('https://www.site', lpad(id % 64, 2, '0')) as a", "id as text")
+    narrow = shard_along_curve(df, ["a"], size=F.lit(1)).groupBy("shard").agg(F.count_distinct("a").alias("n")).collect()
+    # 64 sites in 16 ranges of four; an eighth of the rows touches three ranges at most
+    assert len(narrow) == 8 and all(r.n <= 12 for r in narrow)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 9), f"s{i % 4}" if i % 40 else None, "x", "y") for i in range(4000)]
     docs = spark.createDataFrame(rows, DOCS)
