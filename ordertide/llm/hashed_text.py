@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.tables import bound_batches
-from ordertide.llm.text_batches import Texts, mix, per_text, slices, windows
+from ordertide.llm.text_batches import Texts, per_text, slices, windows
 
 BITS = 18
 #: Different grades that a model can have.
@@ -86,8 +86,6 @@ def labelled_sample(
 
     The sample is fixed by hashes of the ids, so that reruns fit the same model.
     """
-    from pyspark.sql import Window
-
     chosen = labels.where(F.col(grade).isNotNull() & F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(grade).cast("int").alias("grade")
     )

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
-from pyspark.sql import functions as F
 
 from ordertide.llm import ngram_join, token_ids
 from ordertide.llm.ngram_join import one_of_each_class, similar_documents
