@@ -10,7 +10,6 @@ them.  Every line is parsed once, on the executors.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
