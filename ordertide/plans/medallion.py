@@ -219,8 +219,12 @@ def read_gold(spark: SparkSession, gold_root: str) -> DataFrame:
 
 
 def landing_schema_fields(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Top-level field names of records in files arrived by ``cutoff``, with the first file holding each."""
-    names = record_field_names(lines.where(F.col("arrived_at") <= F.lit(cutoff)))
+    """Top-level field names of records in files arrived by ``cutoff``, with the first file holding each.
+
+    Each file's names are made distinct first: that needs no sort, unlike ``min_by`` on texts, whose sort would hold a
+    row for each field of each record.
+    """
+    names = record_field_names(lines.where(F.col("arrived_at") <= F.lit(cutoff))).distinct()
     first = F.min_by("source_file", F.struct("arrived_at", "source_file"))
     return names.groupBy("field_name").agg(first.alias("first_seen_file")).select(
         "field_name", F.lit("string").alias("data_type"), "first_seen_file"

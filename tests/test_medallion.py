@@ -174,3 +174,13 @@ def test_late_rows_match_brute_force(spark, seed):
             r.bound.replace(tzinfo=UTC))
            for r in medallion.late_rows(medallion.bronze_records(lines, dt.datetime(2025, 4, 1, tzinfo=UTC))).collect()}
     assert got == late and len(late) > 0
+
+
+def test_field_names_are_reduced_before_any_sort(spark):
+    """A sort over every field of every record would grow with the files that one task reads."""
+    lines = spark.createDataFrame([(1, "s3a://drop/a.json", 1, dt.datetime(2025, 1, 1, tzinfo=UTC), '{"order_id": "a"}')], LINES)
+    fields = medallion.landing_schema_fields(lines, dt.datetime(2025, 2, 1, tzinfo=UTC))
+    plan = fields._jdf.queryExecution().sparkPlan().toString().splitlines()
+    first = [line for line in plan if "Aggregate" in line or "Sort " in line][-1]  # the scan is last
+    assert "HashAggregate" in first
+    assert [tuple(r) for r in fields.collect()] == [("order_id", "string", "s3a://drop/a.json")]
