@@ -105,6 +105,18 @@ def test_replay_resumes(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/raw").count() == 3
 
 
+def test_replay_runs_read_and_write_their_own_day_only(spark, scratch_dir):
+    at = lambda d: dt.datetime(2025, 1, d, 9, tzinfo=UTC)
+    rows = [(d, f"s3a://d/{d}.json", 1, at(d), '{"order_id": "k%d", "amount": %d}' % (d, d)) for d in (1, 2, 3)]
+    target = spark.createDataFrame([("u", "u@x", Decimal("1.00"), None, None, "f0", OLD, OLD)], TARGET)
+    out = warehouse.run_daily_catch_up(spark, spark.createDataFrame(rows, LINES), target, scratch_dir, dt.date(2025, 1, 1), dt.date(2025, 1, 4))
+    assert {r.order_id: r.updated_at for r in spark.read.parquet(out).collect()} == {"u": OLD, **{f"k{d}": dt.datetime(2025, 1, 5) for d in (1, 2, 3)}}
+    raw = spark.read.parquet(f"{scratch_dir}/raw")
+    assert {(r.run_day.day, r["count"]) for r in raw.groupBy("run_day").count().collect()} == {(1, 1), (2, 1), (3, 1)}
+    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(f"{scratch_dir}/curated_sales/*/rows")
+    assert stored.count() == 4  # the target's row and one a run
+
+
 def test_failed_checks_are_reported_after_the_commit(spark, scratch_dir):
     from ordertide.operators.quality import QualityGateError
 
