@@ -100,10 +100,12 @@ def file_bounds(candidates: DataFrame, seen_before: dt.datetime | None = None) -
     files (by arrival time, then path) minus one day; null for the first file.
     ``seen_before`` is the largest event time of files handled in earlier runs.
     Computed as a running maximum within each arrival day plus the maximum of
-    all earlier days.
+    all earlier days.  Both read the files' largest times, which are kept with a
+    checkpoint, so the records are read once.
     """
+    checkpoint_root(candidates.sparkSession)
     per_file = candidates.groupBy("source_file", "arrived_at").agg(F.max("event_ts").alias("_fmax"))
-    per_file = per_file.withColumn("_day", utc_date("arrived_at"))
+    per_file = per_file.withColumn("_day", utc_date("arrived_at")).checkpoint(eager=True)
     in_day = Window.partitionBy("_day").orderBy("arrived_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
     files = per_file.withColumn("_prev_in_day", F.max("_fmax").over(in_day))
     days = per_file.groupBy("_day").agg(F.max("_fmax").alias("_dmax"))
