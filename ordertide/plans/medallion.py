@@ -93,36 +93,45 @@ def silver_candidates(bronze: DataFrame) -> DataFrame:
     ).where(F.col("order_id").isNotNull() & F.col("amount").isNotNull())
 
 
-def file_bounds(candidates: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
-    """Per landed file: the event-time bound below which its records are late.
+def file_times(candidates: DataFrame) -> DataFrame:
+    """Per landed file: the largest event time among its candidates, as ``latest``.
+
+    Kept with a checkpoint, so whatever needs these times reads the records once.
+    """
+    checkpoint_root(candidates.sparkSession)
+    files = candidates.groupBy("source_file", "arrived_at").agg(F.max("event_ts").alias("latest"))
+    return files.checkpoint(eager=True)
+
+
+def file_bounds(times: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
+    """Per landed file of :func:`file_times`: the event-time bound below which its records are late.
 
     ``bound`` is the largest event time among candidates of strictly earlier
     files (by arrival time, then path) minus one day; null for the first file.
     ``seen_before`` is the largest event time of files handled in earlier runs.
     Computed as a running maximum within each arrival day plus the maximum of
-    all earlier days.  Both read the files' largest times, which are kept with a
-    checkpoint, so the records are read once.
+    all earlier days.
     """
-    checkpoint_root(candidates.sparkSession)
-    per_file = candidates.groupBy("source_file", "arrived_at").agg(F.max("event_ts").alias("_fmax"))
-    per_file = per_file.withColumn("_day", utc_date("arrived_at")).checkpoint(eager=True)
+    per_file = times.withColumn("_day", utc_date("arrived_at"))
     in_day = Window.partitionBy("_day").orderBy("arrived_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = per_file.withColumn("_prev_in_day", F.max("_fmax").over(in_day))
-    days = per_file.groupBy("_day").agg(F.max("_fmax").alias("_dmax"))
+    files = per_file.withColumn("_prev_in_day", F.max("latest").over(in_day))
+    days = per_file.groupBy("_day").agg(F.max("latest").alias("_dmax"))
     earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("_day", F.max("_dmax").over(earlier_days).alias("_prev_days"))
     seen = F.greatest(F.col("_prev_in_day"), F.col("_prev_days"), F.lit(seen_before).cast("timestamp"))
     return files.join(days, "_day").select("source_file", (seen - F.expr(LATENESS)).alias("bound"))
 
 
-def _with_bounds(candidates: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
+def _with_bounds(
+    candidates: DataFrame, seen_before: dt.datetime | None = None, times: DataFrame | None = None
+) -> DataFrame:
     """Attach each record's file bound.
 
     The bounds (one row per file) are computed once and kept with a reliable
     checkpoint, so adaptive execution knows their size when it picks the join.
     """
-    checkpoint_root(candidates.sparkSession)
-    return candidates.join(file_bounds(candidates, seen_before).checkpoint(eager=True), "source_file")
+    times = file_times(candidates) if times is None else times
+    return candidates.join(file_bounds(times, seen_before).checkpoint(eager=True), "source_file")
 
 
 def _is_late(bound: Column) -> Column:
@@ -137,19 +146,26 @@ def late_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
-def timely_candidates(bronze: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
-    """Typed records that pass the filters and aren't late, each with its file's ``bound``."""
-    return _with_bounds(silver_candidates(bronze), seen_before).where(~_is_late(F.col("bound")))
+def timely_candidates(
+    bronze: DataFrame, seen_before: dt.datetime | None = None, times: DataFrame | None = None
+) -> DataFrame:
+    """Typed records that pass the filters and aren't late, each with its file's ``bound``.
+
+    ``times`` are the :func:`file_times` of the same records, if the caller has them already.
+    """
+    return _with_bounds(silver_candidates(bronze), seen_before, times).where(~_is_late(F.col("bound")))
 
 
-def silver_from_bronze(bronze: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
+def silver_from_bronze(
+    bronze: DataFrame, seen_before: dt.datetime | None = None, times: DataFrame | None = None
+) -> DataFrame:
     """Silver: late records dropped, then each order's first remaining record kept.
 
     The first record is picked with ``min_by`` over the arrival order, an
     aggregation that is combined map-side, so a hot order does not pile up in
     one task.
     """
-    c = timely_candidates(bronze, seen_before)
+    c = timely_candidates(bronze, seen_before, times)
     payload = [x for x in SILVER_COLUMNS if x != "order_id"]
     first = F.min_by(F.struct(*payload), F.struct(*ARRIVAL_ORDER)).alias("_first")
     return c.groupBy("order_id").agg(first).select("order_id", *[F.col(f"_first.{x}").alias(x) for x in payload])

@@ -26,6 +26,9 @@ SALES_FIELDS = ("order_id", "customer_email", "amount", "timestamp", "region", "
 #: Map column with the text of all fields that have no column of their own, so that no landed field is lost.
 OTHER_FIELDS = "other_fields"
 
+#: Neighbouring lines of a file that stay together when a stream's lines are spread.
+LINES_TOGETHER = 10_000
+
 # JSON up to its next number, strings skipped whole, and the number.
 _UP_TO_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 # Two private-use characters that mark a number turned into a string.
@@ -43,6 +46,19 @@ def unmark_numbers(value: Column) -> Column:
     return F.when(F.contains(value, F.lit(_NUMBER_MARK)), plain).otherwise(value)
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Landed lines spread over all cores before they are parsed.
+
+    A batch of a stream often lies in few splits, as lines that arrived together are stored together, and their
+    number isn't known in advance.  So a stream's lines are always dealt out, in runs of neighbours: tables written
+    from them then hold long runs of one file's path, which compress well.
+    """
+    if not lines.isStreaming:
+        return spread_small_input(lines)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "source_file", F.floor(F.col("line_no") / LINES_TOGETHER))
+
+
 def text_schema(fields: Sequence[str]) -> StructType:
     """Every field as nullable text, so inferred types can never conflict."""
     return StructType([StructField(f, StringType(), True) for f in fields])
@@ -69,7 +85,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Jobs that need both the records and the rejected lines of the same input
     parse once with this and derive both from the result.
     """
-    return spread_small_input(lines).select("*", parse_json_value(F.col("line")).alias("_v"))
+    return spread_lines(lines).select("*", parse_json_value(F.col("line")).alias("_v"))
 
 
 def records_of(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -86,7 +102,7 @@ def raw_records(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no
     any other valid JSON value is one record; empty and malformed lines give
     nothing (see :func:`malformed_lines`).
     """
-    parsed = spread_small_input(lines).select(*keep, parse_json_value(F.col("line")).alias("_v"))
+    parsed = spread_lines(lines).select(*keep, parse_json_value(F.col("line")).alias("_v"))
     return records_of(parsed, keep)
 
 
@@ -110,7 +126,7 @@ def object_record_texts(lines: DataFrame, keep: Sequence[str] = ("source_file",
     one generator: each line becomes a list of (element text, is-object flag).
     """
     v = parse_json_value(F.col("line"))
-    parsed = spread_small_input(lines).select(*keep, "line", v.alias("_v"), json_kind(F.col("line")).alias("_kind"))
+    parsed = spread_lines(lines).select(*keep, "line", v.alias("_v"), json_kind(F.col("line")).alias("_kind"))
     valid, kind = F.col("_v").isNotNull(), F.col("_kind")
     is_object, is_array = valid & (kind == "object"), valid & (kind == "array")
     marked = mark_numbers(F.col("line"))
@@ -147,9 +163,11 @@ def record_text_fields(
         *keep, "position", F.from_json("text", "map<string,string>").alias("_r")
     )
     others = F.map_filter("_r", lambda name, _: ~name.isin(*fields))
+    # compiled, unlike the filter, which then runs for records with such fields only
+    has_others = F.size(F.array_except(F.map_keys("_r"), F.array(*map(F.lit, fields)))) > 0
     return records.select(
         *keep, "position", *[unmark_numbers(F.col("_r")[f]).alias(f) for f in fields],
-        F.when(F.size(others) > 0, F.transform_values(others, lambda _, v: unmark_numbers(v))).alias(OTHER_FIELDS),
+        F.when(has_others, F.transform_values(others, lambda _, v: unmark_numbers(v))).alias(OTHER_FIELDS),
     )
 
 

@@ -14,7 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.plans.medallion import ARRIVAL_ORDER, DEFAULT_INGESTION_TS, LATENESS, silver_candidates, timely_candidates
+from ordertide.plans.medallion import (
+    ARRIVAL_ORDER,
+    DEFAULT_INGESTION_TS,
+    LATENESS,
+    file_times,
+    silver_candidates,
+    timely_candidates,
+)
 from ordertide.sources.tables import commit_version, committed_versions, write_table
 from ordertide.streaming.medallion import (
     EPOCH,
@@ -84,11 +91,12 @@ class BoundedSilver:
             micros = session.read.schema("micros long").parquet(f"{last}/latest").first().micros
             before = None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
         path = f"{self.root}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
-        write_table(keep_unless_remembered(timely_candidates(batch, before), remembered), f"{path}/orders")
+        times = file_times(silver_candidates(batch))
+        write_table(keep_unless_remembered(timely_candidates(batch, before, times), remembered), f"{path}/orders")
         orders = session.read.parquet(f"{path}/orders")
         write_table(orders.select("order_id", F.inline("kept")).select(*SILVER_COLUMNS), f"{path}/silver")
 
-        newest = silver_candidates(batch).agg(F.greatest(F.max("event_ts"), F.lit(before).cast("timestamp")).alias("newest"))
+        newest = times.agg(F.greatest(F.max("latest"), F.lit(before).cast("timestamp")).alias("newest"))
         write_table(newest.select(F.unix_micros("newest").alias("micros")), f"{path}/latest")
         micros = session.read.parquet(f"{path}/latest").first().micros
         known = orders.select("order_id", "latest")

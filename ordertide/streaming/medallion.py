@@ -32,6 +32,7 @@ from ordertide.plans.medallion import (
     MedallionRun,
     cluster_version,
     evolve_stored_schema,
+    file_times,
     publish_gold,
     read_gold,
     silver_candidates,
@@ -157,12 +158,13 @@ def run_silver(
         if seen is not None:
             micros = seen.where(F.col("batch_id") < batch_id).agg(F.max(F.unix_micros("latest"))).first()[0]
             before = None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
-        rows = silver_from_bronze(batch, before).select(*SILVER_COLUMNS)
+        times = file_times(silver_candidates(batch))
+        rows = silver_from_bronze(batch, before, times).select(*SILVER_COLUMNS)
         silver = read_if_exists(session, silver_path, SILVER_SCHEMA)
         if silver is not None:
             rows = rows.join(silver.select("order_id"), "order_id", "left_anti").select(*SILVER_COLUMNS)
         append_table(rows, silver_path)
-        latest = silver_candidates(batch).agg(F.max("event_ts").alias("latest"))
+        latest = times.agg(F.max("latest").alias("latest"))
         append_table(latest.select(F.lit(batch_id).cast("long").alias("batch_id"), "latest"), seen_path)
 
     bronze = stream_table(spark, bronze_path, bronze_schema(fields))

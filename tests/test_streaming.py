@@ -76,6 +76,20 @@ def test_one_large_file_loses_nothing(spark, scratch_dir):
     assert silver(spark, scratch_dir).count() == 400
 
 
+def test_lines_stored_together_are_parsed_by_several_tasks(spark, scratch_dir):
+    lines = spark.range(4000).select(
+        F.format_string("%03d.json", F.col("id") % 100).alias("source_file"), (F.col("id") / 100).cast("long").alias("line_no"),
+        F.lit(CLOCK).alias("arrived_at"), F.format_string('{"order_id": "o%d"}', "id").alias("line"),
+    )
+    append_table(lines.coalesce(1), f"{scratch_dir}/landing")
+    arriving = streams.stream_table(spark, f"{scratch_dir}/landing", streams.LINES_SCHEMA)
+    streams.run_bronze(arriving, f"{scratch_dir}/bronze", f"{scratch_dir}/chk", CLOCK)
+    written = spark.read.parquet(f"{scratch_dir}/bronze").groupBy(F.input_file_name()).count().collect()
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(r["count"] for r in written) == 4000
+    assert max(r["count"] for r in written) < 4000 or cores == 1
+
+
 def test_text_files_are_numbered_by_line(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/text")
     with open(f"{scratch_dir}/text/a.json", "w") as fh:
