read_partition_range: the daily catch-up reads its source once

Symptom: Each of the catch-up's daily runs scanned the whole source table to find one day of new versions, so the rows read grew with days times table size.
Evidence: On 0.4 million order versions and 106 runs, 42.7 million rows were read, and these scans took most of the 112 CPU seconds (27 more went to garbage collection).
Fix: When a catch-up has several runs, the versions they need are copied once into a folder for each commit day, and a run reads only the days from its mark to its clock.
Effect: at 1 GB of input CPU 2102 -> 888 s, shuffle 0.44 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 13.46 -> 0.40 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 36 -> 50 MB; at 6 GB of input CPU 4062 -> 1311 s, shuffle 2.49 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 80.76 -> 2.16 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 42 -> 235 MB; with hot keys, at 1 GB of input CPU 1714 -> 840 s, shuffle 0.44 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 13.41 -> 0.40 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 36 -> 50 MB.

@@ -137,6 +137,19 @@ def _as_of(source: DataFrame, t: dt.datetime) -> DataFrame:
     return source.where(F.col("updated_at") <= F.lit(t))
 
 
+def copy_by_commit_day(source: DataFrame, after: dt.datetime, until: dt.datetime) -> DataFrame:
+    """The versions committed in ``(after, until]``, read once and stored in a new folder by ``commit_day`` (UTC)."""
+    spark = source.sparkSession
+    rows = _as_of(extract_after_mark(source, after), until).withColumn("commit_day", utc_date("updated_at"))
+    path = fresh_dir(spark, "commit-days")
+    append_partitioned(rows, path, "commit_day")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _utc_day(t: dt.datetime) -> dt.date:
+    return t.astimezone(UTC).date()
+
+
 CURATED_COLUMNS = SOURCE_COLUMNS + ("event_ts", "event_date", "processed_at")
 
 
@@ -222,15 +235,20 @@ def run_catch_up(
     clock is ``times[k]``; a control row is stored after each successful run.
     After a crash, calling it again resumes: runs already recorded in the
     control table are skipped and the stored mark is used.
+
+    Several runs share one read of the source: its rows are first copied by
+    commit day, and each run reads only the days from its mark to its clock.
     """
     mark = start
     done = last_run(spark, control, job)
     if done is not None:
         last_at, mark = done
         times = [t for t in times if t > last_at]
+    days = copy_by_commit_day(source, mark, max(times)) if len(times) > 1 else None
     runs = []
     for t in times:
-        run = run_incremental_extract(_as_of(source, t), target, mark, t)
+        rows = source if days is None else read_partition_range(days, _utc_day(mark), _utc_day(t), "commit_day")
+        run = run_incremental_extract(_as_of(rows, t), target, mark, t)
         record_control_row(spark, control, job, run, t)
         runs.append(run)
         mark = run.output_mark

@@ -84,3 +84,36 @@ def test_catch_up_resumes_after_interruption(spark, scratch_dir):
     assert [r.rows_written for r in first.runs] == [1, 1]
     assert [r.rows_written for r in rest.runs] == [1] and rest.runs[0].input_mark == t(2, 5)
     assert sorted(r.order_id for r in extract.read_curated_orders(spark, f"{scratch_dir}/o").collect()) == [1, 2, 3]
+
+
+def test_catch_up_reads_the_source_once_and_equals_single_runs(spark, scratch_dir):
+    from decimal import Decimal
+
+    late = dt.timedelta(microseconds=1)
+    versions = [
+        (1, "5.00", " paid ", t(1), t(2)), (1, "5.00", " paid ", t(1), t(2)), (1, "6.00", "shipped", t(1), t(2) + late),
+        (2, "1.00", None, t(1), t(3) - late), (2, None, "paid", t(1), t(3) - late), (None, "3.00", "paid", t(1), t(3)),
+        (3, "-1.00", "paid", t(1), t(3)), (4, "2.00", "paid", t(1), t(6, 12)), (5, "2.00", "paid", t(1), None),
+        (6, "2.00", "paid", t(1), t(1)), (7, "2.00", "paid", t(1), t(20)),
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(o, 1, Decimal(a) if a else None, s, c, u) for o, a, s, c, u in versions]
+    src = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), SCHEMA)
+    start, times = t(1), [t(d) for d in range(2, 9)]
+    done = extract.run_catch_up(spark, src, f"{scratch_dir}/o", f"{scratch_dir}/c", "job", start, times)
+    assert read.value == len(versions)
+
+    mark, want = start, []
+    for at in times:
+        run = extract.run_incremental_extract(src.where(src.updated_at <= at), f"{scratch_dir}/single", mark, at)
+        want.append((run.input_mark, run.output_mark, run.rows_written))
+        mark = run.output_mark
+    assert [(r.input_mark, r.output_mark, r.rows_written) for r in done.runs] == want
+    assert [n for *_, n in want] == [1, 2, 0, 0, 0, 1, 0]
+    stored = [sorted(map(str, extract.read_curated_orders(spark, f"{scratch_dir}/{x}").collect())) for x in ("o", "single")]
+    assert stored[0] == stored[1]
