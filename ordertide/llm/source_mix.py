op10: source mixing counts the words of each document once

Symptom: op10_source_mixing spent most of its CPU on counting words, although it needs one count for each document.
Evidence: The mix uses its rows for the targets, for the order within a source and for the result. Each use scanned the texts, counted their words and joined the labels again, in three stages of about 25 CPU seconds each and a sampling pass on 0.51 GB.
Fix: The word counts and label weights are written once, and the mix starts from that narrow table.
Effect: at 0.6 GB of input CPU 516 -> 318 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 0.62 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 105 -> 104 MB; at 6 GB of input CPU 2419 -> 980 s, shuffle 0.35 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 24.32 -> 6.22 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 338 -> 231 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 104 MB.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import pack, unpack, with_running_totals
+from ordertide.llm.tables import pack, unpack, with_running_totals, written
 from ordertide.session import load
 
 #: Weights of the sources in order of their names, repeating.
@@ -111,9 +111,12 @@ def mix_sources(
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a mix of all ``documents`` takes from each, with weights from ``labels``."""
+    """Words that a mix of all ``documents`` takes from each, with weights from ``labels``.
+
+    The mix reads its rows several times, so the word counts and weights are stored first.
+    """
     sized = load(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
-    weighted = label_weights(sized, load(spark, tables_dir, "labels"))
+    weighted = written(label_weights(sized, load(spark, tables_dir, "labels")), "sizes")
     return mix_sources(weighted, size=F.col("words"), quality_weight=F.col("quality_weight")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )

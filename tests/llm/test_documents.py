@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.boilerplate_lines import remove_shared_lines
 from ordertide.llm.curve_shards import curve_position, shard_along_curve, write_shards
-from ordertide.llm.source_mix import mix_sources, word_count
+from ordertide.llm.source_mix import document_mix, label_weights, mix_sources, word_count
 from ordertide.llm.syncmers import fingerprint, likeness, with_next
 from ordertide.llm.url_lists import judge_captures
 
@@ -110,6 +110,22 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0), size=F.lit(1), quality_weight=F.lit(1.0)).count() == 0
 
 
+def test_mix_of_documents_reads_their_texts_once(spark, scratch_dir):
+    rows = ODD + [(10 + i, "w " * (i % 7), f"s{i % 3}", "x", "y") for i in range(60)]
+    marks = [(1, 1, 0), (2, 0, 0), (2, 1, 1), (12, 1, 0), (12, 1, 0), (13, None, None), (None, 1, 0), (99, 1, 0)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame(marks, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    mixed = document_mix(spark, scratch_dir)
+    assert not [f for f in mixed.inputFiles() if "/documents.parquet/" in f]
+
+    docs, labels = (spark.read.parquet(f"{scratch_dir}/{t}.parquet") for t in ("documents", "labels"))
+    weighted = label_weights(docs, labels)
+    want = mix_sources(weighted, size=word_count(F.col("text")), quality_weight=F.col("quality_weight"))
+    columns = ["doc_id", "size", "source_size", "target", "copies"]
+    found = [sorted(map(str, df.select(*columns).collect())) for df in (mixed, want)]
+    assert len(found[0]) == len(rows) and found[0] == found[1]
+
+
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     changes = spark.createDataFrame(
