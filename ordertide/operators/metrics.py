drill_down_metrics: orders are shuffled twice, not once per drill level

Symptom: drill_down_metrics shuffled many times the size of its input, as every order was sent once for each of the four drill levels.
Evidence: On 0.6 million lines the rollup with distinct orders wrote 1.6 million rows, 53 of 58 MB, in its first shuffle.
Fix: Lines are summed per order and full key first. A window over each order marks where it starts a new group at each level, so that all levels are plain sums over the full keys.
Effect: at 1 GB of input CPU 243 -> 283 s, shuffle 0.56 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 303 -> 118 MB; at 6 GB of input CPU 1293 -> 660 s, shuffle 2.32 -> 2.28 GB, spill 1.70 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 64 -> 16 s, peak JVM execution memory of a task 1074 -> 336 MB; with hot keys, at 1 GB of input CPU 286 -> 240 s, shuffle 0.49 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 269 -> 120 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.columns import mean_of
@@ -135,20 +135,30 @@ def drill_down_metrics(lines: DataFrame, levels: Sequence[str] = DASHBOARD_KEYS[
     ``grouping_level`` is the number of leading ``levels`` grouped (0 is the
     grand total).  Distinct orders are counted per group, so an order spanning
     groups counts once at each coarser level.
+
+    Lines are first summed per order and full key.  At each level an order is
+    then counted on the first of its rows in the group only, so that all levels
+    are sums over the full keys and no order is shuffled once per level.
     """
     levels = list(levels)
-    agg = valid_sales_lines(lines).rollup(*levels).agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("amount").alias("total_revenue"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.grouping_id(*levels).alias("_gid"),
+    orders = (
+        valid_sales_lines(lines)
+        .groupBy(F.col("order_id").alias("_order"), *levels)
+        .agg(F.sum("amount").alias("_revenue"), F.count(F.lit(1)).alias("_rows"))
     )
-    return agg.select(
-        (F.lit(len(levels)) - F.bit_count("_gid")).cast("int").alias("grouping_level"),
+    counts = {
+        f"_orders_{n}": F.row_number().over(Window.partitionBy("_order", *levels[:n]).orderBy(*levels[n:])) == 1
+        for n in range(len(levels))
+    } | {f"_orders_{len(levels)}": F.lit(True)}
+    sums = [F.sum(c).alias(c) for c in ("_revenue", "_rows", *counts)]
+    finest = orders.withColumns({c: first.cast("bigint") for c, first in counts.items()}).groupBy(*levels).agg(*sums)
+    level = (F.lit(len(levels)) - F.bit_count(F.grouping_id(*levels))).cast("int")
+    return finest.rollup(*levels).agg(*sums, level.alias("grouping_level")).select(
+        "grouping_level",
         *levels,
-        F.col("order_count").cast("bigint").alias("order_count"),
-        F.col("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
-        mean_of("total_revenue", "_rows").alias("avg_line_amount"),
+        F.get(F.array(*counts), "grouping_level").alias("order_count"),
+        F.col("_revenue").cast("decimal(28,2)").alias("total_revenue"),
+        mean_of("_revenue", "_rows").alias("avg_line_amount"),
     )
 
 
